@@ -97,6 +97,7 @@ def clicks_with_cached_catalog(spark: SparkSession, clicks: DataFrame, catalog:
     join a broadcast hash join once the cached size is known to be small;
     ``uncache_catalog`` releases it.
     """
+    uncache_catalog(spark, cached_name)
     catalog.createOrReplaceTempView(cached_name + "_source")
     spark.sql(f"CACHE TABLE {cached_name} AS SELECT ppid, cid FROM {cached_name}_source")
     clicks.createOrReplaceTempView(clicks_view)
@@ -111,6 +112,7 @@ def clicks_with_cached_catalog(spark: SparkSession, clicks: DataFrame, catalog:
 
 def uncache_catalog(spark: SparkSession, cached_name: str = "product_catalog_cached") -> None:
     spark.sql(f"UNCACHE TABLE IF EXISTS {cached_name}")
+    spark.catalog.dropTempView(cached_name)
 
 
 def clicks_on_known_products(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
