@@ -1,0 +1,102 @@
+"""Tables kept current by idempotent merges, without a table format.
+
+Two patterns cover the merges of this library:
+
+* ``VersionedTable`` + ``merge_latest_versions``: the table is a sequence of
+  immutable Parquet versions under one folder.  A merge reads the current
+  version and the batch, keeps one row per key by a commutative, idempotent
+  rule (the greatest ``updated_at``, then the greatest value, null lowest),
+  and writes the next version.  Since the rule is a ``max``, the result does
+  not depend on batch order, and merging a batch twice changes nothing.  A
+  crash during a write leaves an incomplete folder without a ``_SUCCESS``
+  marker, which readers skip.
+* ``replace_partitions``: a table partitioned by a load key (a date) where a
+  load replaces whole partitions with dynamic partition overwrite, so
+  reloading a date rewrites only that date and never adds.
+"""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from trafficlab.session import path_exists
+
+_VERSION = re.compile(r"^v(\d{8})$")
+
+
+class VersionedTable:
+    """A folder of numbered Parquet versions ``v00000001, v00000002, ...``.
+
+    Version folders are listed through Hadoop's file system API, so the root may
+    be on any storage Spark can write to.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark, self.root, self.schema = spark, root.rstrip("/"), schema
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(self.root)
+        return jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+    def versions(self) -> list[int]:
+        fs, jpath = self._fs()
+        if not fs.exists(jpath):
+            return []
+        found = []
+        for status in fs.listStatus(jpath):
+            m = _VERSION.match(status.getPath().getName())
+            if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                found.append(int(m.group(1)))
+        return sorted(found)
+
+    def _path(self, version: int) -> str:
+        return f"{self.root}/v{version:08d}"
+
+    def current(self) -> DataFrame:
+        versions = self.versions()
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._path(versions[-1]))
+
+    def commit(self, df: DataFrame) -> int:
+        versions = self.versions()
+        nxt = (versions[-1] + 1) if versions else 1
+        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._path(nxt))
+        return nxt
+
+
+def latest_per_key(df: DataFrame, key: str, time_col: str, value_col: str) -> DataFrame:
+    """One row per ``key``: greatest ``time_col``, then greatest ``value_col`` (null lowest)."""
+    best = F.max(F.struct(time_col, value_col)).alias("_tl_best")
+    return (df.groupBy(key).agg(best)
+              .select(key, F.col(f"_tl_best.{value_col}").alias(value_col),
+                      F.col(f"_tl_best.{time_col}").alias(time_col)))
+
+
+def merge_latest_versions(table: VersionedTable, batch: DataFrame, key: str,
+                          time_col: str, value_col: str) -> int:
+    """Merge ``batch`` into ``table`` keeping the latest version per key; returns the version."""
+    cols = [f.name for f in table.schema.fields]
+    merged = latest_per_key(table.current().select(*cols).unionByName(batch.select(*cols)),
+                            key, time_col, value_col)
+    return table.commit(merged)
+
+
+def replace_partitions(df: DataFrame, root: str, partition_col: str) -> None:
+    """Overwrite only the ``partition_col`` partitions present in ``df``."""
+    (df.write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic")
+       .partitionBy(partition_col)
+       .parquet(root))
+
+
+def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The partitioned table under ``root``, or an empty one before the first load."""
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(root).select(*[f.name for f in schema.fields])
