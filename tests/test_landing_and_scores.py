@@ -81,3 +81,24 @@ def test_top_scores_keep_equal_scores_as_places(spark):
     assert top == [(1, "a", 95), (2, "a", 95)]
     ordered = [(r.pos, r.grp, r.score) for r in scores.sorted_scores(df).orderBy("pos").collect()]
     assert ordered == [(1, "a", 95), (2, "a", 95), (3, "a", 95), (4, "a", 90), (5, "b", 10)]
+
+
+def test_hours_and_days_are_utc_whatever_the_session_zone(spark):
+    from trafficlab.operators import rows, traffic
+    from trafficlab.sources.tables import ACCESS_LOG
+    # Made-up requests just before and after midnight UTC, filed a day late.
+    day = dt.date(2026, 3, 3)
+    data = [("1.1.1.1", "r", day, 1772409600000 - 1, 1, "s", "View"),
+            ("1.1.1.1", "r", day, 1772409600000 + 1, 1, "s", "View")]
+    df = spark.createDataFrame(data, ACCESS_LOG)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        lags = sorted(r.lag_days for r in rows.late_rows(df).collect())
+        hours = sorted(r.hour_start for r in traffic.hourly_site_pv(df).collect())
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        hours_utc = sorted(r.hour_start for r in traffic.hourly_site_pv(df).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert lags == [1, 2]
+    assert len(hours) == 2 and hours == hours_utc

@@ -42,7 +42,8 @@ def late_rows(access: DataFrame) -> DataFrame:
 
     ``lag_days`` is the number of days between the two (at least 1).
     """
-    event_day = F.to_date(F.timestamp_millis("ts_ms"))
+    # UTC calendar day of ts_ms, independent of the session time zone.
+    event_day = F.date_from_unix_date(F.floor(F.col("ts_ms") / 86_400_000).cast("int"))
     lag = F.datediff("event_date", event_day)
     return (access.withColumn("lag_days", lag)
                   .where(F.col("lag_days") > 0))

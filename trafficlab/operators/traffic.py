@@ -85,7 +85,8 @@ FROM access_log GROUP BY event_date, site
 
 def hourly_site_pv(access: DataFrame) -> DataFrame:
     """Rows per site and UTC hour of the request time (not the log date)."""
-    hour = F.date_trunc("hour", F.timestamp_millis("ts_ms")).alias("hour_start")
+    # Epoch arithmetic keeps the hour in UTC whatever the session time zone.
+    hour = F.timestamp_millis(F.col("ts_ms") - F.pmod("ts_ms", F.lit(3_600_000))).alias("hour_start")
     return access.groupBy("site", hour).agg(F.count(F.lit(1)).alias("pv"))
 
 

@@ -18,19 +18,21 @@ from pyspark.sql import SparkSession
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app_name: str = "trafficlab",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+def build_session(master: str | None = "local[*]", app_name: str = "trafficlab",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """A session tuned for this library: AQE on, UTC time, no web UI.
 
-    On a cluster pass ``master=None`` so that the launcher decides, and set
-    ``spark.sql.shuffle.partitions`` to the data size (about 128-256 MB per
-    partition); AQE coalesces what turns out to be small.
+    On a cluster pass ``master=None`` so that the launcher decides, and size
+    ``spark.sql.shuffle.partitions`` to the data (about 128-256 MB per
+    partition) in the launcher's configuration; adaptive execution coalesces
+    partitions that turn out small and splits skewed ones.  A local session
+    gets 8 shuffle partitions unless ``shuffle_partitions`` says otherwise.
     """
     builder = SparkSession.builder.appName(app_name)
+    local = bool(master) and master.startswith("local")
     if master:
         builder = builder.master(master)
     conf = {
-        "spark.sql.shuffle.partitions": str(shuffle_partitions),
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -40,6 +42,8 @@ def build_session(master: str = "local[*]", app_name: str = "trafficlab",
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
+    if shuffle_partitions or local:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions or 8)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
