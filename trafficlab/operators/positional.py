@@ -129,6 +129,13 @@ def zip_slices(left: DataFrame, right: DataFrame, func: Callable, schema: str,
                 .applyInPandas(func, schema))
 
 
+def unique_ids_by_slice(df: DataFrame, order: Sequence, n: int, id_col: str = "uid") -> DataFrame:
+    """Ids ``pos * n + slice`` over ``n`` ordered slices: unique, with gaps when slices differ in size."""
+    sliced = assign_slices(df, order, n)
+    uid = (F.col("pos") * F.lit(n) + F.col("slice")).cast("long").alias(id_col)
+    return sliced.select(*df.columns, uid)
+
+
 def with_partition_positions(df: DataFrame, part_col: str = "partition",
                              pos_col: str = "pos") -> DataFrame:
     """Physical layout: each row's partition and position inside it (no shuffle)."""

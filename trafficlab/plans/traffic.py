@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trafficlab.operators import rows, traffic
+from trafficlab.operators import aggregates, rows, traffic
 from trafficlab.sources.tables import read_table
 
 
@@ -66,6 +66,11 @@ def site_bottom_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.site_bottom_regions(_access(spark, data_dir))
 
 
+def site_region_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every site with a map from each of its (non-null) regions to its visits."""
+    return aggregates.frequency_map(_access(spark, data_dir), "site", "region", "visits")
+
+
 def region_pv_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views and distinct users per region."""
     return traffic.region_pv_uv(_access(spark, data_dir))

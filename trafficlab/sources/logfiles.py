@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlab.sources.landing import ACCESS_FIELDS, check_access_lines
+from trafficlab.sources.landing import ACCESS_FIELDS, USER_FIELDS, check_access_lines, check_user_lines
 
 
 @dataclass
@@ -64,6 +64,12 @@ def read_access_log_files(spark: SparkSession, path: str) -> DataFrame:
     return checked.where(F.col("reason").isNull()).select(*ACCESS_FIELDS)
 
 
+def read_user_log_files(spark: SparkSession, path: str) -> DataFrame:
+    """Valid user-log rows of every line under ``path`` (six space-separated fields)."""
+    checked = check_user_lines(spark.read.text(path))
+    return checked.where(F.col("reason").isNull()).select(*USER_FIELDS)
+
+
 WRITABLE_ACCESS_ROWS_SQL = """
 SELECT ip, NULLIF(region, '') AS region, event_date, ts_ms, user_id, site, action FROM access_log
 WHERE NOT regexp_matches(ip || coalesce(region, '') || site || action, '[\t\n\r]')
