@@ -39,6 +39,11 @@ def split_exact(value, separator: str) -> Column:
 
 
 def strip_line_marks(value) -> Column:
-    """Remove one leading byte-order mark and one trailing carriage return."""
-    no_bom = F.regexp_replace(_col(value), "^\\x{FEFF}", "")
-    return F.regexp_replace(no_bom, "\\r\\z", "")
+    """Remove one leading byte-order mark and one trailing carriage return.
+
+    Plain string functions, no regular expression: this runs once per landed line.
+    """
+    v = _col(value)
+    no_bom = F.when(v.startswith("\ufeff"), F.substring(v, F.lit(2), F.length(v))).otherwise(v)
+    return (F.when(no_bom.endswith("\r"), F.substring(no_bom, F.lit(1), F.length(no_bom) - 1))
+             .otherwise(no_bom))

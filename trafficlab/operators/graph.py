@@ -28,39 +28,55 @@ from pyspark.sql import functions as F
 from trafficlab.session import checkpoint_root
 
 
-def linked_groups(df: DataFrame, node: str, link: str) -> DataFrame:
+def linked_groups(df: DataFrame, node: str, link: str, partitions: int | None = None) -> DataFrame:
     """``node, group_id, size`` for every distinct non-null ``node``.
 
     ``group_id`` is the smallest node of the group; ``size`` its node count.
     Nodes without a non-null ``link`` form groups of one.
+
+    The edges are saved twice, hash-partitioned by node and by link, and the
+    labels stay partitioned by node.  A checkpoint keeps its partitioning, so
+    the per-round joins on those keys read co-partitioned data and only the
+    aggregates' partial results cross a shuffle.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     edges = (df.where(F.col(node).isNotNull() & F.col(link).isNotNull())
                .select(F.col(node).alias("node"), F.col(link).alias("link"))
-               .distinct()
-               .checkpoint(eager=True))
+               .distinct())
+    by_node = edges.repartition(n, "node").checkpoint(eager=True)
+    by_link = edges.repartition(n, "link").checkpoint(eager=True)
     labels = (df.where(F.col(node).isNotNull())
                 .select(F.col(node).alias("node")).distinct()
                 .withColumn("label", F.col("node"))
+                .repartition(n, "node")
                 .checkpoint(eager=True))
     while True:
-        link_min = (edges.join(labels, "node")
-                         .groupBy("link").agg(F.min("label").alias("link_label")))
-        node_min = (edges.join(link_min, "link")
-                         .groupBy("node").agg(F.min("link_label").alias("cand")))
+        link_min = (by_node.join(labels, "node")
+                           .groupBy("link").agg(F.min("label").alias("link_label"))
+                           .repartition(n, "link"))
+        node_min = (by_link.join(link_min, "link")
+                           .groupBy("node").agg(F.min("link_label").alias("cand"))
+                           .repartition(n, "node"))
         stepped = (labels.join(node_min, "node", "left")
-                         .select("node", F.least("label", F.coalesce("cand", "label")).alias("label")))
-        # Pointer jumping over the distinct labels only.
+                         .select("node", F.col("label").alias("before"),
+                                 F.least("label", F.coalesce("cand", "label")).alias("label")))
+        # Pointer jumping: a node labelled v also takes v's label.  Only the
+        # distinct labels look up their own label.
         hops = (stepped.select(F.col("label").alias("node")).distinct()
-                       .join(stepped, "node")
+                       .repartition(n, "node")
+                       .join(stepped.select("node", "label"), "node")
                        .select(F.col("node").alias("label"), F.col("label").alias("hop")))
         jumped = (stepped.join(hops, "label", "left")
-                         .select("node", F.least("label", F.coalesce("hop", "label")).alias("label"))
+                         .select("node", "before",
+                                 F.least("label", F.coalesce("hop", "label")).alias("label"))
+                         .repartition(n, "node")
                          .checkpoint(eager=True))
-        changed = (jumped.alias("n").join(labels.alias("o"), "node")
-                         .where(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+        # The round's own rows say whether anything moved: no second join needed.
+        moved = jumped.where(F.col("label") != F.col("before")).limit(1).count()
+        labels = jumped.select("node", "label")
+        if moved == 0:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (labels.join(sizes, "label")

@@ -15,7 +15,8 @@ fields), ``date`` (not a valid ``yyyy-MM-dd``), ``number`` (a required integer
 is not a plain decimal that fits 64 bits), ``text`` (a required text field is
 empty).  Valid lines become typed rows; invalid ones go to a quarantine output
 with their text and reason.  A file delivered twice repeats its lines with
-identical content, so rows are reduced to one per ``(file_name, line_no)``.
+identical content, so lines are reduced to one per ``(file_name, line_no)``
+before they are parsed.
 """
 
 from __future__ import annotations
@@ -51,10 +52,16 @@ def _first_reason(checks: list[tuple[str, Column]]) -> Column:
     return expr
 
 
+def _split_once(lines: DataFrame, separator: str) -> DataFrame:
+    """Add the stripped line ``_tl_v`` and its fields ``_tl_p``, computed once per line."""
+    stripped = lines.select("*", strip_line_marks("value").alias("_tl_v"))
+    return stripped.select("*", split_exact("_tl_v", separator).alias("_tl_p"))
+
+
 def check_access_lines(lines: DataFrame) -> DataFrame:
     """Add the parsed access fields and ``reason`` (null for a valid line)."""
-    v = strip_line_marks("value")
-    parts = split_exact(v, "\t")
+    parted = _split_once(lines, "\t")
+    v, parts = F.col("_tl_v"), F.col("_tl_p")
     f = [F.get(parts, i) for i in range(7)]
     event_date, ts_ms, uid_text = _date(f[2]), _long(f[3]), f[4]
     user_id = _long(uid_text)
@@ -66,7 +73,7 @@ def check_access_lines(lines: DataFrame) -> DataFrame:
         ("number", ts_ms.isNull() | ~uid_ok),
         ("text", (f[0] == "") | (f[5] == "") | (f[6] == "")),
     ])
-    return lines.select(
+    return parted.select(
         *lines.columns,
         f[0].alias("ip"),
         F.when(f[1] != "", f[1]).alias("region"),
@@ -80,8 +87,8 @@ def check_access_lines(lines: DataFrame) -> DataFrame:
 
 def check_user_lines(lines: DataFrame) -> DataFrame:
     """Add the parsed user-log fields and ``reason`` (null for a valid line)."""
-    v = strip_line_marks("value")
-    parts = split_exact(v, " ")
+    parted = _split_once(lines, " ")
+    v, parts = F.col("_tl_v"), F.col("_tl_p")
     f = [F.get(parts, i) for i in range(6)]
     event_date, ts_ms = _date(f[0]), _long(f[1])
     any_empty = F.exists(parts, lambda x: x == "")
@@ -92,7 +99,7 @@ def check_user_lines(lines: DataFrame) -> DataFrame:
         ("number", ts_ms.isNull()),
         ("text", any_empty),
     ])
-    return lines.select(
+    return parted.select(
         *lines.columns,
         event_date.alias("event_date"),
         ts_ms.alias("ts_ms"),
@@ -107,22 +114,26 @@ _CHECKS = {"access": (check_access_lines, ACCESS_FIELDS),
            "user": (check_user_lines, USER_FIELDS)}
 
 
+def landed_lines(landing: DataFrame, feed: str) -> DataFrame:
+    """The distinct lines of one feed.
+
+    Copies of a line share ``(file_name, line_no)`` and text, so ``distinct``
+    keeps one per line key.  It is a hash aggregate with a map-side combine,
+    and every line is parsed once, after the copies are gone.
+    """
+    return landing.where(F.col("feed") == feed).select(*KEY, "value").distinct()
+
+
 def parse_feed(landing: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
     """(valid typed rows, quarantined lines) of one feed, one row per line key.
 
     Valid rows carry ``file_name, line_no`` and the feed's fields; quarantined
-    rows carry ``file_name, line_no, value, reason``.  Repeated deliveries
-    are reduced with ``dropDuplicates`` on the line key, a partial aggregate
-    that combines copies before the shuffle.
+    rows carry ``file_name, line_no, value, reason``.
     """
     check, fields = _CHECKS[feed]
-    checked = check(landing.where(F.col("feed") == feed).select(*KEY, "value"))
-    valid = (checked.where(F.col("reason").isNull())
-                    .select(*KEY, *fields)
-                    .dropDuplicates(KEY))
-    rejected = (checked.where(F.col("reason").isNotNull())
-                       .select(*KEY, "value", "reason")
-                       .dropDuplicates(KEY))
+    checked = check(landed_lines(landing, feed))
+    valid = checked.where(F.col("reason").isNull()).select(*KEY, *fields)
+    rejected = checked.where(F.col("reason").isNotNull()).select(*KEY, "value", "reason")
     return valid, rejected
 
 
@@ -139,13 +150,11 @@ def read_user_log(landing: DataFrame) -> DataFrame:
 def invalid_lines_report(landing: DataFrame) -> DataFrame:
     """Rejected distinct lines per feed, file and reason."""
     reports = []
-    for feed, (check, _) in _CHECKS.items():
-        checked = check(landing.where(F.col("feed") == feed).select(*KEY, "value"))
-        bad = (checked.where(F.col("reason").isNotNull())
-                      .select(*KEY, "reason").dropDuplicates(KEY))
-        reports.append(bad.groupBy("file_name", "reason")
-                          .agg(F.count(F.lit(1)).alias("n"))
-                          .select(F.lit(feed).alias("feed"), "file_name", "reason", "n"))
+    for feed in _CHECKS:
+        rejected = parse_feed(landing, feed)[1]
+        reports.append(rejected.groupBy("file_name", "reason")
+                               .agg(F.count(F.lit(1)).alias("n"))
+                               .select(F.lit(feed).alias("feed"), "file_name", "reason", "n"))
     return reports[0].unionByName(reports[1])
 
 
