@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 8_000_000
 
 
-def size_checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def size_checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,
+                           rows: int | None = None) -> DataFrame:
     """``F.broadcast(df)`` if ``df`` has at most ``max_rows`` rows, else ``df``.
 
-    The count runs one job over the (dimension-sized) input.  When the bound is
-    exceeded the caller's join stays a shuffle join.
+    Pass ``rows`` when the count is already known; otherwise one job counts the
+    (dimension-sized) input.  When the bound is exceeded the caller's join
+    stays a shuffle join.
     """
-    if df.count() <= max_rows:
+    if (df.count() if rows is None else rows) <= max_rows:
         return F.broadcast(df)
     return df
 

@@ -54,9 +54,18 @@ def catalog_current_merge(spark: SparkSession, data_dir: str, root: str | None =
     return table.current()
 
 
-def load_daily_stats(spark: SparkSession, access: DataFrame, root: str, day) -> None:
-    """Replace the stats of ``day`` (every site of that log date) in the table at ``root``."""
-    fresh = traffic.daily_site_pv_uv(access.where(F.col("event_date") == F.lit(day).cast("date")))
+def load_daily_stats(spark: SparkSession, access: DataFrame, root: str, days: Iterable) -> None:
+    """Replace the stats of every date in ``days`` (all sites of each date) at ``root``.
+
+    One job computes the fresh stats of all given dates and overwrites exactly
+    their partitions; dates not in ``days`` are untouched.  Giving a date twice,
+    or loading it again later, rewrites the same values.
+    """
+    wanted = sorted(set(days))
+    if not wanted:
+        return
+    dates = [F.lit(d).cast("date") for d in wanted]
+    fresh = traffic.daily_site_pv_uv(access.where(F.col("event_date").isin(*dates)))
     upserts.replace_partitions(fresh.select("site", "pv", "uv", "event_date"), root, "event_date")
 
 
@@ -64,13 +73,17 @@ def log_dates(access: DataFrame) -> list:
     return [r[0] for r in access.select("event_date").distinct().orderBy("event_date").collect()]
 
 
-def load_dates(spark: SparkSession, access: DataFrame, root: str, days: Iterable) -> DataFrame:
-    for day in days:
-        load_daily_stats(spark, access, root, day)
+def load_dates(spark: SparkSession, access: DataFrame, root: str, days: Iterable,
+               per_load: int = 1) -> DataFrame:
+    """Load ``days`` in the given order, ``per_load`` dates per job; return the table."""
+    days = list(days)
+    for i in range(0, len(days), per_load):
+        load_daily_stats(spark, access, root, days[i:i + per_load])
     return upserts.read_partitioned(spark, root, DAILY_STATS_SCHEMA)
 
 
 def site_daily_stats_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load every log date of the access log into the daily stats table."""
+    """Load every log date of the access log into the daily stats table in one job."""
     access = read_table(spark, data_dir, "access_log")
-    return load_dates(spark, access, root or work_path(spark, "site_daily_stats"), log_dates(access))
+    days = log_dates(access)
+    return load_dates(spark, access, root or work_path(spark, "site_daily_stats"), days, per_load=len(days) or 1)

@@ -14,7 +14,7 @@ from ``spark.range``, so the work is spread over ``num_partitions`` tasks.
 
 Sites and regions are lists of any length: they are numbered 0..k-1
 (``ordered_index``) and joined back by number, broadcast only when the list is
-known to be small.
+counted and found small.
 """
 
 from __future__ import annotations
@@ -42,10 +42,20 @@ def _pick(seed: int, purpose: str, modulus, *cols) -> Column:
     return F.pmod(_draw(seed, purpose, *cols), F.lit(modulus) if isinstance(modulus, int) else modulus)
 
 
-def _numbered(values: DataFrame, col: str) -> tuple[DataFrame, int]:
-    distinct = values.select(col).where(F.col(col).isNotNull()).distinct()
-    numbered = ordered_index(distinct, [col], "_tl_i")
-    return numbered, numbered.count()
+def _vocabularies(sites: DataFrame, regions: DataFrame) -> tuple[DataFrame, dict]:
+    """Distinct non-null sites and regions numbered from 0 within each kind.
+
+    Both lists are numbered by one ``ordered_index`` pass; their sizes and
+    first indexes come back in one small aggregate (two rows).
+    """
+    vocab = (sites.select(F.lit("site").alias("kind"), F.col("site").alias("value"))
+                  .unionByName(regions.select(F.lit("region").alias("kind"), F.col("region").alias("value")))
+                  .where(F.col("value").isNotNull())
+                  .distinct())
+    numbered = ordered_index(vocab, ["kind", "value"], "_tl_i")
+    spans = {r.kind: (r.first, r.n) for r in
+             numbered.groupBy("kind").agg(F.min("_tl_i").alias("first"), F.count(F.lit(1)).alias("n")).collect()}
+    return numbered, spans
 
 
 def generate_access_log(spark: SparkSession, sites: DataFrame, regions: DataFrame,
@@ -56,10 +66,10 @@ def generate_access_log(spark: SparkSession, sites: DataFrame, regions: DataFram
     ``sites`` and ``regions`` are DataFrames with a ``site`` / ``region``
     column; their distinct non-null values are the vocabularies.
     """
-    site_ix, n_sites = _numbered(sites, "site")
-    region_ix, n_regions = _numbered(regions, "region")
-    if n_sites == 0 or n_regions == 0:
+    vocab, spans = _vocabularies(sites, regions)
+    if "site" not in spans or "region" not in spans:
         raise ValueError("need at least one site and one region to draw from")
+    (first_site, n_sites), (first_region, n_regions) = spans["site"], spans["region"]
     day_start = int(dt.datetime.fromisoformat(date).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     parts = num_partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
@@ -81,7 +91,9 @@ def generate_access_log(spark: SparkSession, sites: DataFrame, regions: DataFram
         _pick(seed, "site", n_sites, "visitor", e).alias("_site_i"),
         F.element_at(actions, (_pick(seed, "action", len(ACTIONS), "visitor", e) + 1).cast("int")).alias("action"),
     )
-    site_names = size_checked_broadcast(site_ix.select(F.col("_tl_i").alias("_site_i"), "site"))
-    region_names = size_checked_broadcast(region_ix.select(F.col("_tl_i").alias("_region_i"), "region"))
+    site_names = size_checked_broadcast(vocab.where(F.col("kind") == "site").select(
+        (F.col("_tl_i") - F.lit(first_site)).alias("_site_i"), F.col("value").alias("site")), rows=n_sites)
+    region_names = size_checked_broadcast(vocab.where(F.col("kind") == "region").select(
+        (F.col("_tl_i") - F.lit(first_region)).alias("_region_i"), F.col("value").alias("region")), rows=n_regions)
     return (events.join(site_names, "_site_i").join(region_names, "_region_i")
                   .select("ip", "region", "event_date", "ts_ms", "user_id", "site", "action"))
