@@ -102,3 +102,19 @@ def test_hours_and_days_are_utc_whatever_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert lags == [1, 2]
     assert len(hours) == 2 and hours == hours_utc
+
+
+def test_batch_append_is_idempotent(spark, sf001, fresh_dir):
+    import os
+    from trafficlab.operators import ingest
+    from trafficlab.sources.tables import read_table
+    lines = read_table(spark, sf001, "landing_lines")
+    table, quarantine = os.path.join(fresh_dir, "access"), os.path.join(fresh_dir, "bad")
+    first = ingest.append_landed(spark, lines.where("line_no % 2 = 0"), "access", table, quarantine)
+    second = ingest.append_landed(spark, lines, "access", table, quarantine)
+    third = ingest.append_landed(spark, lines, "access", table, quarantine)
+    valid, rejected = landing.parse_feed(lines, "access")
+    assert first.valid + second.valid == valid.count() and third.valid == 0 and third.rejected == 0
+    stored = spark.read.parquet(table).select(*valid.columns)
+    assert sorted(map(repr, stored.collect())) == sorted(map(repr, valid.collect()))
+    assert spark.read.parquet(quarantine).count() == rejected.count()

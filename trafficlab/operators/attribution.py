@@ -23,8 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlab.operators.joins import (left_join_keeping_null_keys, null_columns,
-                                        size_checked_broadcast)
+from trafficlab.operators.joins import (DEFAULT_BROADCAST_ROWS, left_join_keeping_null_keys,
+                                        null_columns, size_checked_broadcast)
 from trafficlab.operators.ranking import top_k, top_n_per_group
 
 CLICK_KEY = "pid"
@@ -105,7 +105,7 @@ def clicks_with_cached_catalog(spark: SparkSession, clicks: DataFrame, catalog:
         SELECT /*+ BROADCAST(p) */ c.uid, c.pid, p.ppid, p.cid
         FROM {clicks_view} c JOIN {cached_name} p ON c.pid = p.ppid
         WHERE p.cid IS NOT NULL"""
-    if spark.table(cached_name).count() > 8_000_000:
+    if spark.table(cached_name).count() > DEFAULT_BROADCAST_ROWS:
         query = query.replace("/*+ BROADCAST(p) */", "")
     return spark.sql(query)
 

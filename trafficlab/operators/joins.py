@@ -13,9 +13,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# About 8 million narrow dimension rows (ids and a category) stay well under a
-# few hundred megabytes per executor once broadcast.
-DEFAULT_BROADCAST_ROWS = 8_000_000
+# A broadcast side is sent whole to every executor and held there as a hash
+# table.  Two million narrow dimension rows (two short ids) stay around
+# 100 MB, well under executor memory and the 8 GB broadcast limit.
+DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
 def size_checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trafficlab.operators import ingest
 from trafficlab.sources import landing
 from trafficlab.sources.tables import read_table
 
@@ -12,14 +13,32 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_lines")
 
 
-def read_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed access-log rows from the landed access feed, one per line key."""
-    return landing.read_access_log(_landing(spark, data_dir))
-
-
-def read_user_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed user-log rows from the landed user feed, one per line key."""
-    return landing.read_user_log(_landing(spark, data_dir))
+def read_access_log(spark: SparkSession, data_dir: str, table_root: str | None = None,
+                    quarantine_root: str | None = None) -> DataFrame:
+    """Typed access-log rows from the landed access feed, one per line key.
+
+    With ``table_root`` the new valid rows are also appended there and the
+    rejected lines to ``quarantine_root`` (see ``operators.ingest``).
+    """
+    lines = _landing(spark, data_dir)
+    if table_root:
+        ingest.append_landed(spark, lines, "access", table_root,
+                             quarantine_root or table_root.rstrip("/") + "_quarantine")
+    return landing.read_access_log(lines)
+
+
+def read_user_log(spark: SparkSession, data_dir: str, table_root: str | None = None,
+                  quarantine_root: str | None = None) -> DataFrame:
+    """Typed user-log rows from the landed user feed, one per line key.
+
+    With ``table_root`` the new valid rows are also appended there and the
+    rejected lines to ``quarantine_root``.
+    """
+    lines = _landing(spark, data_dir)
+    if table_root:
+        ingest.append_landed(spark, lines, "user", table_root,
+                             quarantine_root or table_root.rstrip("/") + "_quarantine")
+    return landing.read_user_log(lines)
 
 
 def invalid_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:

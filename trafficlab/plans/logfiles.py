@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from trafficlab.session import work_path
 from trafficlab.sources import logfiles, synthetic
 from trafficlab.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 
 def generate_access_log(spark: SparkSession, data_dir: str, visitors: int | None = None,
                         seed: int = 42, date: str = "2026-03-01",
@@ -33,5 +37,6 @@ def generate_access_log(spark: SparkSession, data_dir: str, visitors: int | None
 def write_access_log(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """Write the stored access log as TSV and return the rows read back."""
     path = out_path or work_path(spark, "access_log_tsv")
-    logfiles.write_access_log(read_table(spark, data_dir, "access_log"), path)
+    report = logfiles.write_access_log(read_table(spark, data_dir, "access_log"), path)
+    log.info("wrote %d access-log rows to %s; %d rejected", report.written, path, report.rejected)
     return logfiles.read_access_log_files(spark, path)
