@@ -1,8 +1,8 @@
-"""Column expressions for splitting text the way the original line jobs did.
+"""Column expressions for splitting lines into tokens and fields.
 
-The original jobs split a line with the JVM's ``String.split(" ")``: every
-single space is a separator, trailing empty tokens are dropped, leading and
-inner empty tokens are kept, and an empty line yields one empty token.
+Lines are tokenized by the rule of Java's ``String.split(" ")``: every single
+space is a separator, trailing empty tokens are dropped, leading and inner
+empty tokens are kept, and an empty line yields one empty token.
 Spark's ``split`` keeps trailing empty tokens, so the rule is rebuilt here from
 built-in functions and stays inside whole-stage code generation.
 """

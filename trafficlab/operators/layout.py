@@ -4,7 +4,7 @@ These are thin on purpose: the storage and shuffle machinery is Spark's.  What
 they add is the choice of the right call and its side conditions.
 
 * ``partition_by_key`` hash-partitions on the key, so every row of a key sits
-  in one partition.  That is the contract of the layout, so a hot key (a site
+  in one partition.  That is the point of the layout, so a hot key (a site
   with a quarter of the rows) makes one large partition; size ``n`` so that the
   hot key's partition still fits a task, or salt the key when co-location is
   not required.

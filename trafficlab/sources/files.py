@@ -9,7 +9,7 @@
   or are dropped (``"drop"``); the check is a filter over whole rows, so it
   holds for every action, counts included.
 * ``from_rows`` and ``from_range`` build small tables from literals; a range
-  includes its end, like a Scala ``a to b``.
+  includes its end (``from_range(1, 5)`` gives 1 to 5).
 """
 
 from __future__ import annotations

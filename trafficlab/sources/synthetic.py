@@ -1,4 +1,4 @@
-"""Synthetic access logs of any size with the classic generator's distributions.
+"""Synthetic access logs of any size with fixed visitor and request distributions.
 
 Every visitor has one client address (four octets from 0 to 222), one region
 and one non-negative 64-bit user id, fixed across its events, and makes 1, 3
