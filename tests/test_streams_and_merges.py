@@ -142,3 +142,23 @@ def test_daily_stats_reload_replaces(spark, sf001, fresh_dir):
     merges.load_dates(spark, access, root, list(reversed(days)) + days[:2])
     got = merges.load_dates(spark, access, root, [days[-1]])
     assert same_rows(got, traffic.daily_site_pv_uv(access).select("event_date", "site", "pv", "uv"))
+
+
+def test_ingest_with_bounded_dedup_state(spark, sf001, fresh_dir):
+    from trafficlab.streaming import jobs
+    files = split_table(spark, sf001, "landing_lines", 2, fresh_dir)
+    src, root = os.path.join(fresh_dir, "src"), os.path.join(fresh_dir, "ingest")
+    deliver(files + files[:1], src, "landing_lines", "all")      # one file delivered twice
+    paths = jobs.IngestPaths(f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint")
+    jobs.ingest_landed_feed(jobs.table_stream(spark, src, "landing_lines"), "user", paths,
+                            redelivery_horizon="3 days")
+    got = jobs.read_ingested(spark, paths.table, ["file_name", "line_no", "event_date", "ts_ms", "user_id",
+                                                  "page_id", "channel", "action"])
+    assert same_rows(got, landing.parse_feed(read_table(spark, sf001, "landing_lines"), "user")[0])
+
+
+def test_empty_stream_gives_empty_counts(spark, fresh_dir):
+    from trafficlab.sources.tables import ACCESS_LOG
+    src = os.path.join(fresh_dir, "src", "access_log.parquet")
+    spark.createDataFrame([], ACCESS_LOG).write.parquet(src)
+    assert streams.stream_site_pv(spark, os.path.join(fresh_dir, "src"), os.path.join(fresh_dir, "pv")).count() == 0

@@ -13,15 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from trafficlab.operators import upserts
-from trafficlab.session import work_path
+from trafficlab.session import path_exists, work_path
 from trafficlab.sources.landing import ACCESS_FIELDS, KEY, USER_FIELDS
 from trafficlab.sources.tables import read_table
 from trafficlab.streaming import jobs
 
-SITE_PV = T.StructType([T.StructField("site", T.StringType()), T.StructField("pv", T.LongType())])
-SITE_UV = T.StructType([T.StructField("site", T.StringType()), T.StructField("uv", T.LongType())])
-PAGE_UV = T.StructType([T.StructField("page_id", T.StringType()), T.StructField("uv", T.LongType())])
-WORD_COUNT = T.StructType([T.StructField("word", T.StringType()), T.StructField("n", T.LongType())])
 REGION_RANKS = T.StructType([T.StructField("site", T.StringType()), T.StructField("rank", T.IntegerType()),
                              T.StructField("region", T.StringType()), T.StructField("visits", T.LongType())])
 
@@ -53,27 +49,39 @@ def ingest_user_log_stream(spark: SparkSession, data_dir: str, root: str | None
     return jobs.read_ingested(spark, paths.table, KEY + USER_FIELDS)
 
 
+def _counts(spark: SparkSession, stream: DataFrame, root: str, keys: list[str], values: list[str]) -> DataFrame:
+    jobs.publish_updates(stream, f"{root}/result", f"{root}/checkpoint")
+    if not path_exists(spark, f"{root}/result"):
+        return spark.createDataFrame([], stream.schema)
+    return jobs.read_latest(spark, f"{root}/result", keys, values)
+
+
 def stream_site_pv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Running page views per site."""
     stream = jobs.site_pv_stream(jobs.table_stream(spark, data_dir, "access_log"))
-    return _running(spark, stream, SITE_PV, _root(spark, "stream_site_pv", root))
+    return _counts(spark, stream, _root(spark, "stream_site_pv", root), ["site"], ["pv"])
 
 
 def stream_site_uv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Running exact count of distinct addresses per site."""
     stream = jobs.site_uv_stream(jobs.table_stream(spark, data_dir, "access_log"))
-    return _running(spark, stream, SITE_UV, _root(spark, "stream_site_uv", root))
+    return _counts(spark, stream, _root(spark, "stream_site_uv", root), ["site"], ["uv"])
 
 
 def stream_page_uv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Running identified visitors per page."""
     stream = jobs.page_uv_stream(jobs.table_stream(spark, data_dir, "user_log"))
-    return _running(spark, stream, PAGE_UV, _root(spark, "stream_page_uv", root))
+    return _counts(spark, stream, _root(spark, "stream_page_uv", root), ["page_id"], ["uv"])
 
 
 def stream_word_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Running token counts."""
     stream = jobs.word_count_stream(jobs.table_stream(spark, data_dir, "text_lines"))
-    return _running(spark, stream, WORD_COUNT, _root(spark, "stream_word_count", root))
+    return _counts(spark, stream, _root(spark, "stream_word_count", root), ["word"], ["n"])
 
 
 def stream_site_top_regions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The current top three regions per site, republished after each batch."""
     stream = jobs.region_visits_stream(jobs.table_stream(spark, data_dir, "access_log"))
     return _running(spark, stream, REGION_RANKS, _root(spark, "stream_site_top_regions", root),
                     transform=jobs.rank_regions)

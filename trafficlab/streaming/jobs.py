@@ -12,10 +12,13 @@ Result tables are published in one of two ways:
 * append-only results (ingested rows, joined clicks, closed windows) use the
   Parquet file sink, whose commit log makes each micro-batch's files visible
   exactly once;
-* running aggregates run in complete mode and ``foreachBatch`` writes each
-  new state as the next version of a ``VersionedTable``; readers always see
-  the latest complete version.  A batch re-run after a failure writes the same
-  rows again as a newer version.
+* running counts run in update mode: each batch writes only the keys it
+  changed, to a folder named by the batch id, and readers take each key's
+  row from its latest batch (``read_latest``).  A trigger costs what the new
+  data touches, not the size of the whole result;
+* rankings, which must be recomputed from all counts, run in complete mode and
+  ``foreachBatch`` writes each new ranking as the next version of a
+  ``VersionedTable``; readers always see the latest complete version.
 
 State lives in the RocksDB state store (set by ``session.build_session``),
 which keeps it on local disk and checkpoints it incrementally, so large
@@ -35,7 +38,8 @@ from trafficlab.functions.users import is_identified
 from trafficlab.operators import traffic, upserts
 from trafficlab.operators.ranking import top_n_per_group
 from trafficlab.session import is_directory
-from trafficlab.sources.landing import ACCESS_FIELDS, KEY, USER_FIELDS, check_access_lines, check_user_lines
+from trafficlab.sources.landing import (ACCESS_FIELDS, KEY, USER_FIELDS, check_access_lines, check_user_lines,
+                                       file_date)
 from trafficlab.sources.tables import SCHEMAS, table_path
 
 
@@ -84,17 +88,29 @@ _FEEDS = {"access": (check_access_lines, ACCESS_FIELDS),
 
 
 def ingest_landed_feed(lines: DataFrame, feed: str, paths: IngestPaths,
-                       available_now: bool = True, wait: bool = True) -> StreamingQuery:
+                       available_now: bool = True, wait: bool = True,
+                       redelivery_horizon: str | None = None) -> StreamingQuery:
     """Parse landed lines of ``feed``; append valid rows and quarantine the rest.
 
     Lines are deduplicated on ``(file_name, line_no)`` with streaming state, so
     a file delivered twice, in the same or a later batch, is ingested once.
+    By default every key ever seen is kept (exact for any redelivery delay).
+    With ``redelivery_horizon`` (say ``"3 days"``) the file's date is the event
+    time and keys are dropped from the state once the watermark passes it, so
+    the state stays bounded; a copy arriving later than that is not caught.
     Each batch's rows are written to a folder named by the batch id with
     overwrite, so a batch re-run after a failure replaces its own output.
     """
     check, fields = _FEEDS[feed]
-    checked = (check(lines.where(F.col("feed") == feed).select(*KEY, "value"))
-               .dropDuplicates(KEY))
+    keyed = lines.where(F.col("feed") == feed).select(*KEY, "value")
+    if redelivery_horizon:
+        keyed = (keyed.withColumn("_tl_day", file_date("file_name").cast("timestamp"))
+                      .withWatermark("_tl_day", redelivery_horizon)
+                      .dropDuplicatesWithinWatermark(KEY)
+                      .drop("_tl_day"))
+    else:
+        keyed = keyed.dropDuplicates(KEY)
+    checked = check(keyed)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -123,6 +139,29 @@ def publish_complete(result: DataFrame, table: upserts.VersionedTable, checkpoin
     return _run(_start(writer, checkpoint, available_now), wait)
 
 
+def publish_updates(result: DataFrame, root: str, checkpoint: str,
+                    available_now: bool = True, wait: bool = True) -> StreamingQuery:
+    """Run aggregate ``result`` in update mode; each batch writes only the keys it changed.
+
+    Batch ``b`` writes its changed rows to ``root/batch=b`` (overwritten if the
+    batch is re-run), so the cost of a trigger follows the new data, not the
+    size of the whole result.  ``read_latest`` assembles the current table.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+
+    writer = result.writeStream.outputMode("update").foreachBatch(write)
+    return _run(_start(writer, checkpoint, available_now), wait)
+
+
+def read_latest(spark: SparkSession, root: str, keys: list[str], values: list[str]) -> DataFrame:
+    """The current value of every key: its row from the latest batch that changed it."""
+    deltas = spark.read.parquet(root)
+    latest = F.max_by(F.struct(*values), "batch").alias("_tl_latest")
+    return (deltas.groupBy(*keys).agg(latest)
+                  .select(*keys, *[F.col(f"_tl_latest.{v}").alias(v) for v in values]))
+
+
 def site_pv_stream(access: DataFrame) -> DataFrame:
     return traffic.site_pv(access)
 
