@@ -33,6 +33,7 @@ CASES = [
     (T.site_top_regions, traffic.TOP_REGIONS_PER_SITE_SQL),
     (T.site_bottom_regions, traffic.BOTTOM_REGIONS_PER_SITE_SQL),
     (T.region_pv_uv, traffic.REGION_VIEWS_AND_USERS_SQL),
+    (T.daily_new_visitors, traffic.DAILY_NEW_VISITORS_SQL),
     (T.top_sites_per_region, traffic.TOP_SITES_PER_REGION_SQL),
     (T.shared_ips, traffic.SHARED_ADDRESSES_SQL),
     (T.dedup_access_log, rows.DISTINCT_ACCESS_ROWS_SQL),

@@ -199,6 +199,24 @@ FROM access_log GROUP BY ip HAVING count(DISTINCT user_id) >= 2
 """
 
 
+def daily_new_visitors(access: DataFrame) -> DataFrame:
+    """Addresses seen on a site for the first time, per site and log date.
+
+    Each (site, ip) pair is reduced to its first log date (a partial
+    aggregate, so a busy address is one row per task), then the first dates
+    are counted.  Summed over dates, ``new_visitors`` equals the site's UV.
+    """
+    first_seen = access.groupBy("site", "ip").agg(F.min("event_date").alias("event_date"))
+    return first_seen.groupBy("site", "event_date").agg(F.count(F.lit(1)).alias("new_visitors"))
+
+
+DAILY_NEW_VISITORS_SQL = """
+SELECT site, event_date, count(*) AS new_visitors FROM (
+  SELECT site, ip, min(event_date) AS event_date FROM access_log GROUP BY site, ip)
+GROUP BY site, event_date
+"""
+
+
 # --- user log ----------------------------------------------------------------
 
 def known_user_log(user_log: DataFrame) -> DataFrame:

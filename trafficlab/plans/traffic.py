@@ -71,6 +71,11 @@ def site_region_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.frequency_map(_access(spark, data_dir), "site", "region", "visits")
 
 
+def daily_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses new to each site, per log date."""
+    return traffic.daily_new_visitors(_access(spark, data_dir))
+
+
 def region_pv_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views and distinct users per region."""
     return traffic.region_pv_uv(_access(spark, data_dir))
