@@ -6,6 +6,7 @@ import math
 import os
 from collections import Counter
 
+import pytest
 from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
@@ -106,7 +107,9 @@ def test_tsv_round_trip_and_rejects(spark, fresh_dir):
     back = sorted(map(repr, logfiles.read_access_log_files(spark, path).collect()))
     expected = sorted(map(repr, df.limit(3).withColumn("region", F.expr("nullif(region, '')")).collect()))
     assert back == expected
-    logfiles.write_access_log(df.limit(1), path)
+    with pytest.raises(Exception):
+        logfiles.write_access_log(df.limit(1), path)
+    logfiles.write_access_log(df.limit(1), path, replace=True)
     assert logfiles.read_access_log_files(spark, path).count() == 1
 
 

@@ -162,3 +162,12 @@ def test_empty_stream_gives_empty_counts(spark, fresh_dir):
     src = os.path.join(fresh_dir, "src", "access_log.parquet")
     spark.createDataFrame([], ACCESS_LOG).write.parquet(src)
     assert streams.stream_site_pv(spark, os.path.join(fresh_dir, "src"), os.path.join(fresh_dir, "pv")).count() == 0
+
+
+def test_write_once_keeps_the_first_folder(spark, fresh_dir):
+    from trafficlab.operators import upserts
+    target = os.path.join(fresh_dir, "t", "batch=0")
+    assert upserts.write_once(spark.range(3), target)
+    assert not upserts.write_once(spark.range(5), target)
+    assert spark.read.parquet(target).count() == 3
+    assert spark.read.parquet(os.path.join(fresh_dir, "t")).count() == 3

@@ -5,8 +5,8 @@
 
 On a cluster, submit it with ``spark-submit -m trafficlab`` or call ``main``
 from a small driver script; the master then comes from the launcher.  The
-result is written as Parquet (or CSV / JSON with ``--format``), replacing what
-was at ``--output``.  Jobs that keep state (streams, merged tables) take
+result is written as Parquet (or CSV / JSON with ``--format``) to ``--output``,
+which must not exist unless ``--replace`` is given.  Jobs that keep state (streams, merged tables) take
 ``--state`` for their working folder; without it they use a fresh folder
 under ``spark.checkpoint.dir``.
 """
@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--input", help="folder holding <table>.parquet inputs")
     parser.add_argument("--output", help="folder to write the result to (replaced)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    parser.add_argument("--replace", action="store_true", help="replace an existing --output folder")
     parser.add_argument("--state", help="working folder of stateful jobs (streams, merges)")
     parser.add_argument("--master", default=None, help="Spark master; the launcher's when omitted")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -63,7 +64,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.state and "root" in inspect.signature(job).parameters:
         kwargs["root"] = args.state
     result = job(spark, args.input, **kwargs)
-    writer = result.write.mode("overwrite")
+    writer = result.write.mode("overwrite" if args.replace else "errorifexists")
     if args.format == "csv":
         writer = writer.option("header", "true")
     writer.format(args.format).save(args.output)

@@ -1,33 +1,49 @@
-"""Tables kept current by idempotent merges, without a table format.
-
-Two patterns cover the merges of this library:
-
-* ``VersionedTable`` + ``merge_latest_versions``: the table is a sequence of
-  immutable Parquet versions under one folder.  A merge reads the current
-  version and the batch, keeps one row per key by a commutative, idempotent
-  rule (the greatest ``updated_at``, then the greatest value, null lowest),
-  and writes the next version.  Since the rule is a ``max``, the result does
-  not depend on batch order, and merging a batch twice changes nothing.  A
-  crash during a write leaves an incomplete folder without a ``_SUCCESS``
-  marker, which readers skip.
-* ``replace_partitions``: a table partitioned by a load key (a date) where a
-  load replaces whole partitions with dynamic partition overwrite, so
-  reloading a date rewrites only that date and never adds.
+"""Tables kept current by idempotent merges, without a table format and without deletes.
+
+Every folder is written once: a write goes to a fresh attempt folder under
+``_attempts`` (hidden from Spark's readers by its leading underscore) and is
+then renamed into place; a folder that is already in place is kept.  So a
+crashed write never leaves a half-written folder where readers look, and no
+code here removes files.
+
+* ``VersionedTable``: a table as a sequence of immutable Parquet versions
+  ``v00000001, v00000002, ...``; readers take the highest.
+* ``merge_latest_versions``: the next version keeps one row per key by a
+  commutative, idempotent rule (the greatest ``updated_at``, then the greatest
+  value, null lowest), so batch order and repeated batches do not matter.
+* ``replace_keys``: the next version takes the batch's rows for the keys the
+  batch holds and keeps the other rows, so reloading a day replaces it.
 """
 
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trafficlab.session import path_exists
+from trafficlab.session import move_into_place, path_exists
 
 _VERSION = re.compile(r"^v(\d{8})$")
 
 
+def write_once(df: DataFrame, target: str, fmt: str = "parquet") -> bool:
+    """Write ``df`` to folder ``target`` unless it exists; True if this call wrote it."""
+    spark = df.sparkSession
+    if path_exists(spark, target):
+        return False
+    parent, name = target.rstrip("/").rsplit("/", 1)
+    attempt = f"{parent}/_attempts/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.format(fmt).save(attempt)
+    if move_into_place(spark, attempt, target):
+        return True
+    if not path_exists(spark, target):
+        raise OSError(f"could not move {attempt} to {target}")
+    return False
+
+
 class VersionedTable:
     """A folder of numbered Parquet versions ``v00000001, v00000002, ...``.
 
@@ -50,7 +66,7 @@ class VersionedTable:
         found = []
         for status in fs.listStatus(jpath):
             m = _VERSION.match(status.getPath().getName())
-            if m and fs.exists(status.getPath().suffix("/_SUCCESS")):
+            if m:
                 found.append(int(m.group(1)))
         return sorted(found)
 
@@ -64,10 +80,13 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(self._path(versions[-1]))
 
     def commit(self, df: DataFrame) -> int:
-        versions = self.versions()
-        nxt = (versions[-1] + 1) if versions else 1
-        df.select(*[f.name for f in self.schema.fields]).write.mode("overwrite").parquet(self._path(nxt))
-        return nxt
+        """Write ``df`` as the next version; returns its number."""
+        data = df.select(*[f.name for f in self.schema.fields])
+        while True:
+            versions = self.versions()
+            nxt = (versions[-1] + 1) if versions else 1
+            if write_once(data, self._path(nxt)):
+                return nxt
 
 
 def latest_per_key(df: DataFrame, key: str, time_col: str, value_col: str) -> DataFrame:
@@ -87,16 +106,9 @@ def merge_latest_versions(table: VersionedTable, batch: DataFrame, key: str,
     return table.commit(merged)
 
 
-def replace_partitions(df: DataFrame, root: str, partition_col: str) -> None:
-    """Overwrite only the ``partition_col`` partitions present in ``df``."""
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(partition_col)
-       .parquet(root))
-
-
-def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The partitioned table under ``root``, or an empty one before the first load."""
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root).select(*[f.name for f in schema.fields])
+def replace_keys(table: VersionedTable, batch: DataFrame, keys: list[str]) -> int:
+    """Next version: the batch's rows, plus the current rows whose keys the batch lacks."""
+    cols = [f.name for f in table.schema.fields]
+    fresh = batch.select(*cols)
+    kept = table.current().select(*cols).join(fresh.select(*keys).distinct(), keys, "left_anti")
+    return table.commit(kept.unionByName(fresh))

@@ -51,7 +51,7 @@ def observed_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     observed, obs = layout.observed_counts(_access(spark, data_dir), "access_log_rows",
                                            **layout.row_and_null_counters())
-    traffic.site_pv(observed).write.mode("overwrite").parquet(work_path(spark, "site_pv"))
+    traffic.site_pv(observed).write.parquet(work_path(spark, "site_pv"))
     got = obs.get
     return spark.createDataFrame([(int(got["row_count"]), int(got["null_users"] or 0))],
                                  "row_count bigint, null_users bigint")

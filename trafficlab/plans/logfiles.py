@@ -16,13 +16,13 @@ log = logging.getLogger(__name__)
 
 def generate_access_log(spark: SparkSession, data_dir: str, visitors: int | None = None,
                         seed: int = 42, date: str = "2026-03-01",
-                        out_path: str | None = None) -> DataFrame:
+                        out_path: str | None = None, replace: bool = False) -> DataFrame:
     """A synthetic log drawing sites and regions from the stored access log.
 
     The visitor count defaults to the number of distinct users of the stored
     log, so the synthetic log has about its size.  The log is written as TSV
-    to ``out_path`` (a fresh work folder if not given), replacing what was
-    there, and the written files are read back.
+    to ``out_path`` (a fresh work folder if not given; replaced only with
+    ``replace=True``) and the written files are read back.
     """
     access = read_table(spark, data_dir, "access_log")
     if visitors is None:
@@ -30,13 +30,14 @@ def generate_access_log(spark: SparkSession, data_dir: str, visitors: int | None
     generated = synthetic.generate_access_log(spark, access.select("site"), access.select("region"),
                                               visitors, seed, date)
     path = out_path or work_path(spark, "generated_access_log")
-    logfiles.write_access_log(generated, path)
+    logfiles.write_access_log(generated, path, replace)
     return logfiles.read_access_log_files(spark, path)
 
 
-def write_access_log(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def write_access_log(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                     replace: bool = False) -> DataFrame:
     """Write the stored access log as TSV and return the rows read back."""
     path = out_path or work_path(spark, "access_log_tsv")
-    report = logfiles.write_access_log(read_table(spark, data_dir, "access_log"), path)
+    report = logfiles.write_access_log(read_table(spark, data_dir, "access_log"), path, replace)
     log.info("wrote %d access-log rows to %s; %d rejected", report.written, path, report.rejected)
     return logfiles.read_access_log_files(spark, path)

@@ -54,19 +54,24 @@ def catalog_current_merge(spark: SparkSession, data_dir: str, root: str | None =
     return table.current()
 
 
-def load_daily_stats(spark: SparkSession, access: DataFrame, root: str, days: Iterable) -> None:
-    """Replace the stats of every date in ``days`` (all sites of each date) at ``root``.
+def daily_stats_table(spark: SparkSession, root: str) -> upserts.VersionedTable:
+    return upserts.VersionedTable(spark, root, DAILY_STATS_SCHEMA)
 
-    One job computes the fresh stats of all given dates and overwrites exactly
-    their partitions; dates not in ``days`` are untouched.  Giving a date twice,
-    or loading it again later, rewrites the same values.
+
+def load_daily_stats(spark: SparkSession, access: DataFrame, table: upserts.VersionedTable,
+                     days: Iterable) -> None:
+    """Replace the stats of every (date, site) of ``days`` with fresh values.
+
+    One job computes the fresh stats of all given dates and merges them by
+    (event_date, site); rows of other dates are kept.  Giving a date twice, or
+    loading it again later, gives the same values.
     """
     wanted = sorted(set(days))
     if not wanted:
         return
     dates = [F.lit(d).cast("date") for d in wanted]
     fresh = traffic.daily_site_pv_uv(access.where(F.col("event_date").isin(*dates)))
-    upserts.replace_partitions(fresh.select("site", "pv", "uv", "event_date"), root, "event_date")
+    upserts.replace_keys(table, fresh, ["event_date", "site"])
 
 
 def log_dates(access: DataFrame) -> list:
@@ -76,10 +81,11 @@ def log_dates(access: DataFrame) -> list:
 def load_dates(spark: SparkSession, access: DataFrame, root: str, days: Iterable,
                per_load: int = 1) -> DataFrame:
     """Load ``days`` in the given order, ``per_load`` dates per job; return the table."""
+    table = daily_stats_table(spark, root)
     days = list(days)
     for i in range(0, len(days), per_load):
-        load_daily_stats(spark, access, root, days[i:i + per_load])
-    return upserts.read_partitioned(spark, root, DAILY_STATS_SCHEMA)
+        load_daily_stats(spark, access, table, days[i:i + per_load])
+    return table.current()
 
 
 def site_daily_stats_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -45,15 +45,19 @@ def access_log_lines(access: DataFrame) -> DataFrame:
     return access.select(line.alias("value"), _unwritable(ACCESS_FIELDS).alias("_tl_reject"))
 
 
-def write_access_log(access: DataFrame, path: str) -> WriteReport:
-    """Write ``access`` as TSV part files under ``path``, replacing its contents."""
+def write_access_log(access: DataFrame, path: str, replace: bool = False) -> WriteReport:
+    """Write ``access`` as TSV part files under ``path``.
+
+    An existing ``path`` is an error unless ``replace`` is set, in which case
+    its contents are replaced: the caller decides that data may be removed.
+    """
     obs = Observation("access_log_write")
     lines = access_log_lines(access).observe(
         obs,
         F.sum(F.when(F.col("_tl_reject"), 0).otherwise(1)).cast("long").alias("written"),
         F.sum(F.when(F.col("_tl_reject"), 1).otherwise(0)).cast("long").alias("rejected"))
     (lines.where(~F.col("_tl_reject")).select("value")
-          .write.mode("overwrite").option("lineSep", "\n").text(path))
+          .write.mode("overwrite" if replace else "errorifexists").option("lineSep", "\n").text(path))
     got = obs.get
     return WriteReport(path, int(got.get("written") or 0), int(got.get("rejected") or 0))
 

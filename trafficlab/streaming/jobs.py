@@ -13,7 +13,7 @@ Result tables are published in one of two ways:
   Parquet file sink, whose commit log makes each micro-batch's files visible
   exactly once;
 * running counts run in update mode: each batch writes only the keys it
-  changed, to a folder named by the batch id, and readers take each key's
+  changed, once, to a folder named by the batch id, and readers take each key's
   row from its latest batch (``read_latest``).  A trigger costs what the new
   data touches, not the size of the whole result;
 * rankings, which must be recomputed from all counts, run in complete mode and
@@ -98,8 +98,9 @@ def ingest_landed_feed(lines: DataFrame, feed: str, paths: IngestPaths,
     With ``redelivery_horizon`` (say ``"3 days"``) the file's date is the event
     time and keys are dropped from the state once the watermark passes it, so
     the state stays bounded; a copy arriving later than that is not caught.
-    Each batch's rows are written to a folder named by the batch id with
-    overwrite, so a batch re-run after a failure replaces its own output.
+    Each batch's rows are written once to a folder named by the batch id; a
+    batch re-run after a failure finds its folder in place and writes nothing
+    (the re-run has the same offsets and state, so the same rows).
     """
     check, fields = _FEEDS[feed]
     keyed = lines.where(F.col("feed") == feed).select(*KEY, "value")
@@ -114,10 +115,10 @@ def ingest_landed_feed(lines: DataFrame, feed: str, paths: IngestPaths,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        (batch.where(F.col("reason").isNull()).select(*KEY, *fields)
-              .write.mode("overwrite").parquet(f"{paths.table}/batch={batch_id}"))
-        (batch.where(F.col("reason").isNotNull()).select(*KEY, "value", "reason")
-              .write.mode("overwrite").parquet(f"{paths.quarantine}/batch={batch_id}"))
+        upserts.write_once(batch.where(F.col("reason").isNull()).select(*KEY, *fields),
+                           f"{paths.table}/batch={batch_id}")
+        upserts.write_once(batch.where(F.col("reason").isNotNull()).select(*KEY, "value", "reason"),
+                           f"{paths.quarantine}/batch={batch_id}")
         batch.unpersist()
 
     return _run(_start(checked.writeStream.foreachBatch(write), paths.checkpoint, available_now), wait)
@@ -143,12 +144,13 @@ def publish_updates(result: DataFrame, root: str, checkpoint: str,
                     available_now: bool = True, wait: bool = True) -> StreamingQuery:
     """Run aggregate ``result`` in update mode; each batch writes only the keys it changed.
 
-    Batch ``b`` writes its changed rows to ``root/batch=b`` (overwritten if the
-    batch is re-run), so the cost of a trigger follows the new data, not the
-    size of the whole result.  ``read_latest`` assembles the current table.
+    Batch ``b`` writes its changed rows once to ``root/batch=b`` (a re-run of
+    the batch finds it in place), so the cost of a trigger follows the new
+    data, not the size of the whole result.  ``read_latest`` assembles the
+    current table.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+        upserts.write_once(batch, f"{root}/batch={batch_id}")
 
     writer = result.writeStream.outputMode("update").foreachBatch(write)
     return _run(_start(writer, checkpoint, available_now), wait)
