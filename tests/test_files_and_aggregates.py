@@ -94,3 +94,9 @@ def test_user_log_files_round_trip(spark, fresh_dir):
           "2026-03-02 1772409600000 null 7 shop View\nevent_date ts user page channel action  \n")
     got = logfiles.read_user_log_files(spark, fresh_dir + "/u.log").collect()
     assert [(r.user_id, r.page_id) for r in got] == [("null", "7")]
+
+
+def test_checkpoint_root_is_stable(spark):
+    from trafficlab.session import checkpoint_root
+    first = checkpoint_root(spark)
+    assert checkpoint_root(spark) == first == spark.sparkContext.getCheckpointDir().rstrip("/")

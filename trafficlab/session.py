@@ -56,23 +56,24 @@ def build_session(master: str | None = "local[*]", app_name: str = "trafficlab",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and work tables.
 
-    Reads ``spark.checkpoint.dir`` from the session.  If it is unset and the
-    master is local, a fresh private folder is created and registered both as
-    the setting and as the SparkContext checkpoint directory.  On a cluster an
-    unset value is an error: a machine-local folder would not survive the loss
-    of an executor.
+    Spark registers ``spark.checkpoint.dir`` as the context's checkpoint
+    directory at start-up (under a unique sub-folder), and that folder is used
+    as it is.  Only when no directory is set and the master is local is a
+    fresh private folder created and registered, which is the situation of a
+    test or a laptop run.  On a cluster an unset value is an error: a
+    machine-local folder would not survive the loss of an executor.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    current = sc.getCheckpointDir()
     if not current:
-        current = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
-    if not current:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_DIR_KEY} to a shared folder (HDFS, S3, ...) before running this job")
-        current = tempfile.mkdtemp(prefix="trafficlab-checkpoints-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, current)
-    sc.setCheckpointDir(current)
+        configured = spark.conf.get(CHECKPOINT_DIR_KEY, None) or sc.getConf().get(CHECKPOINT_DIR_KEY, None)
+        if not configured:
+            if not sc.master.startswith("local"):
+                raise RuntimeError(
+                    f"set {CHECKPOINT_DIR_KEY} to a shared folder (HDFS, S3, ...) before running this job")
+            configured = tempfile.mkdtemp(prefix="trafficlab-checkpoints-")
+        sc.setCheckpointDir(configured)
+        current = sc.getCheckpointDir()
     return current.rstrip("/")
 
 
