@@ -173,3 +173,14 @@ def test_approx_distinct_within_bounds(spark, sf001, data_root):
         assert max(errors) <= 0.15
         assert sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
         assert all(abs(est[s] - exact[s]) / exact[s] <= 0.05 for s in exact if exact[s] < 100)
+
+
+def test_approx_page_uv_within_bounds(spark, sf001):
+    from trafficlab.functions.users import is_identified
+    from trafficlab.plans import sketches as jobs
+    known = read_table(spark, sf001, "user_log").where(is_identified("user_id"))
+    exact = {r.page_id: r.uv for r in known.groupBy("page_id").agg(F.countDistinct("user_id").alias("uv")).collect()}
+    est = {r.page_id: r.uv_est for r in jobs.approx_page_uv(spark, sf001).collect()}
+    assert set(est) == set(exact)
+    errors = [abs(est[p] - exact[p]) / exact[p] for p in exact]
+    assert max(errors) <= 0.15 and sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)

@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from trafficlab.operators import positional
 
 
+def single_space_split(line):
+    """Split at every space, drop trailing empty tokens; an empty line is one empty token."""
+    if line == "":
+        return [""]
+    parts = line.split(" ")
+    while parts and parts[-1] == "":
+        parts.pop()
+    return parts
+
+
 def numbers(spark, n, parts=3):
     return spark.range(0, n, 1, parts).select(F.col("id").alias("v"))
 
@@ -80,3 +90,35 @@ def test_unique_ids_and_partition_positions(spark):
     per_part = pos.groupBy("partition").agg(F.min("pos").alias("lo"), F.max("pos").alias("hi"),
                                             F.count(F.lit(1)).alias("n")).collect()
     assert all(r.lo == 0 and r.hi == r.n - 1 for r in per_part)
+
+
+def test_zip_ordered_rows_on_the_table_matches_plain_pairing(spark, sf001):
+    from trafficlab.plans import text
+    from trafficlab.sources.tables import read_table
+    rows = [(r.file_name, r.line_no, r.value) for r in read_table(spark, sf001, "text_lines").collect()]
+    by_position = sorted(rows, key=lambda r: (r[0].encode(), r[1]))
+    by_text = sorted(rows, key=lambda r: (r[2].encode(), r[0].encode(), r[1]))
+    expected = [(i, a[0], a[1], b[0], b[1]) for i, (a, b) in enumerate(zip(by_position, by_text))]
+    got = sorted((r.idx, r.left_file_name, r.left_line_no, r.right_file_name, r.right_line_no)
+                 for r in text.zip_ordered_rows(spark, sf001).collect())
+    assert got == expected
+
+
+def test_zip_slices_on_the_table_matches_plain_slicing(spark, sf001):
+    from trafficlab.plans import text
+    from trafficlab.sources.tables import read_table
+    lines = sorted(((r.file_name.encode(), r.line_no, r.value) for r in
+                    read_table(spark, sf001, "text_lines").collect()))
+    toks = [t for _, _, v in lines for t in single_space_split(v)]
+    n = positional.slice_count_for(len(toks))
+
+    def cut(total):
+        return [((i + 1) * n - 1) // total for i in range(total)]
+
+    line_sizes, tok_sizes = {}, {}
+    for s in cut(len(lines)):
+        line_sizes[s] = line_sizes.get(s, 0) + 1
+    for s in cut(len(toks)):
+        tok_sizes[s] = tok_sizes.get(s, 0) + 1
+    got = {r.slice: (r.lines, r.tokens) for r in text.zip_slices(spark, sf001).collect()}
+    assert got == {s: (line_sizes.get(s, 0), tok_sizes.get(s, 0)) for s in set(line_sizes) | set(tok_sizes)}
