@@ -12,8 +12,8 @@ jumping, all as DataFrame joins and aggregates:
 3. pointer jumping: a user whose label is ``v`` also takes ``v``'s label, which
    halves the remaining distance each round;
 4. the labels are checkpointed (lineage stays one round deep, and a lost
-   executor re-reads the saved round) and the round repeats until no label
-   changes.
+   executor re-reads the saved round) while an observation on the same pass
+   counts the labels that moved; the round repeats until none moved.
 
 Rounds grow with the logarithm of the longest chain, not with the data size.
 Repeated rows collapse into one edge, so a crawler with a tenth of all rows
@@ -22,7 +22,9 @@ is one edge like any other user.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trafficlab.session import checkpoint_root
@@ -46,7 +48,7 @@ def linked_groups(df: DataFrame, node: str, link: str, partitions: int | None =
                .select(F.col(node).alias("node"), F.col(link).alias("link"))
                .distinct())
     by_node = edges.repartition(n, "node").checkpoint(eager=True)
-    by_link = edges.repartition(n, "link").checkpoint(eager=True)
+    by_link = by_node.repartition(n, "link").checkpoint(eager=True)
     labels = (df.where(F.col(node).isNotNull())
                 .select(F.col(node).alias("node")).distinct()
                 .withColumn("label", F.col("node"))
@@ -71,12 +73,13 @@ def linked_groups(df: DataFrame, node: str, link: str, partitions: int | None =
         jumped = (stepped.join(hops, "label", "left")
                          .select("node", "before",
                                  F.least("label", F.coalesce("hop", "label")).alias("label"))
-                         .repartition(n, "node")
-                         .checkpoint(eager=True))
-        # The round's own rows say whether anything moved: no second join needed.
-        moved = jumped.where(F.col("label") != F.col("before")).limit(1).count()
+                         .repartition(n, "node"))
+        # The round's own pass counts the labels that moved: no second job needed.
+        moves = Observation(f"linked_groups_moves_{uuid.uuid4().hex[:8]}")
+        jumped = jumped.observe(moves, F.sum(F.when(F.col("label") != F.col("before"), 1)
+                                              .otherwise(0)).alias("moved")).checkpoint(eager=True)
         labels = jumped.select("node", "label")
-        if moved == 0:
+        if not moves.get.get("moved"):
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return (labels.join(sizes, "label")
