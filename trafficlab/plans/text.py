@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trafficlab.functions.hashing import uniform_from_key
-from trafficlab.operators import positional, words
+from trafficlab.operators import positional, sampling, words
 from trafficlab.sources.tables import read_table
 
 LINE_ORDER = ["file_name", "line_no"]
@@ -49,8 +48,7 @@ def map_partitions_suffix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_text_lines_repeatable(spark: SparkSession, data_dir: str) -> DataFrame:
     """A one-percent sample of lines, fixed by the seed, independent of layout."""
-    lines = _lines(spark, data_dir)
-    return lines.where(uniform_from_key(42, "file_name", "line_no") < 0.01)
+    return sampling.repeatable_sample(_lines(spark, data_dir), LINE_ORDER, 0.01, 42)
 
 
 def index_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
