@@ -82,7 +82,9 @@ def observed_counts(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFr
 
     The counters are filled by the first action on the returned DataFrame and
     read with ``observation.get``; a new Observation per call means a re-run
-    never adds to earlier values.
+    never adds to earlier values.  Keep the observed DataFrame in the action's
+    final stage (no shuffle after it): Spark applies final-stage task updates
+    once, while a map stage re-run after a lost executor could add twice.
     """
     obs = Observation(name)
     return df.observe(obs, *[m.alias(k) for k, m in metrics.items()]), obs

@@ -6,7 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trafficlab.operators import layout, sampling, traffic
+from trafficlab.operators import layout, sampling
 from trafficlab.session import work_path
 from trafficlab.sources.tables import read_table
 
@@ -43,15 +43,18 @@ def checkpoint_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.checkpoint_table(_access(spark, data_dir))
 
 
-def observed_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row and null-user counts collected while the site page views are written.
+def observed_row_count(spark: SparkSession, data_dir: str, archive_path: str | None = None) -> DataFrame:
+    """Row and null-user counts collected while the access log is archived.
 
-    The page-view report is written to a fresh folder under the checkpoint
-    root; the counters are filled by that same pass over the access log.
+    The pass that fills the counters writes a copy of the log partitioned by
+    log date to ``archive_path`` (a fresh folder under the checkpoint root if
+    not given).  That write has no shuffle, so the counters sit in the job's
+    final stage, where Spark applies each task's update once even if tasks
+    are retried; counters before a shuffle could count a re-run map task twice.
     """
     observed, obs = layout.observed_counts(_access(spark, data_dir), "access_log_rows",
                                            **layout.row_and_null_counters())
-    traffic.site_pv(observed).write.parquet(work_path(spark, "site_pv"))
+    observed.write.partitionBy("event_date").parquet(archive_path or work_path(spark, "access_log_archive"))
     got = obs.get
     return spark.createDataFrame([(int(got["row_count"]), int(got["null_users"] or 0))],
                                  "row_count bigint, null_users bigint")
