@@ -40,23 +40,45 @@ def union_find_groups(pairs):
     return {u: (min(ms), len(ms)) for ms in members.values() for u in ms}
 
 
-def test_linked_groups_small_chain(spark):
+@pytest.mark.parametrize("hot_rows", [None, 1])
+def test_linked_groups_small_chain(spark, hot_rows):
     pairs = [(5, "a"), (3, "a"), (3, "b"), (9, "b"), (9, "b"), (1, "c"), (7, None), (None, "a"),
              (20, "d"), (21, "e"), (22, "e"), (20, "e")]
     df = spark.createDataFrame(pairs, "user_id bigint, ip string")
-    got = {r.user_id: (r.group_id, r.size) for r in graph.shared_address_groups(df).collect()}
+    got = {r.user_id: (r.group_id, r.size)
+           for r in graph.shared_address_groups(df, hot_rows=hot_rows).collect()}
     assert got == union_find_groups([p for p in pairs if p[0] is not None])
     assert got[9] == (3, 3) and got[7] == (7, 1) and got[22] == (20, 3)
 
 
-def test_linked_groups_match_brute_force_on_table(spark, sf001):
+@pytest.mark.parametrize("hot_rows", [None, 2])
+def test_linked_groups_match_brute_force_on_table(spark, sf001, hot_rows):
     access = read_table(spark, sf001, "access_log")
     pairs = [(r.user_id, r.ip) for r in access.select("user_id", "ip").where(F.col("user_id").isNotNull())
              .distinct().collect()]
-    got = {r.user_id: (r.group_id, r.size) for r in graph.shared_address_groups(access).collect()}
+    got = {r.user_id: (r.group_id, r.size)
+           for r in graph.shared_address_groups(access, hot_rows=hot_rows).collect()}
     assert got == union_find_groups(pairs)
 
 
+def test_linked_groups_with_a_gateway_address_and_a_crawler(spark):
+    # One address is shared by a third of the users (a gateway), and one user
+    # id is seen from a third of the addresses (a crawler); the rest are
+    # pairs and chains.
+    pairs = [(u, "gw") for u in range(100, 160)]
+    pairs += [(7, f"c{i}") for i in range(60)]
+    pairs += [(200 + i, f"c{i}") for i in range(0, 60, 7)]
+    pairs += [(300 + i, f"x{i}") for i in range(40)] + [(300 + i, f"x{i + 1}") for i in range(0, 40, 2)]
+    pairs += [(400, None), (None, "gw"), (150, "gw"), (7, "c3")]
+    df = spark.createDataFrame(pairs, "user_id bigint, ip string")
+    expected = union_find_groups([p for p in pairs if p[0] is not None])
+    for hot_rows in (None, 20):
+        got = {r.user_id: (r.group_id, r.size)
+               for r in graph.shared_address_groups(df, hot_rows=hot_rows).collect()}
+        assert got == expected
+    assert expected[159] == (100, 60) and expected[207] == (7, 10) and expected[400] == (400, 1)
+
+
 def sites_and_regions(spark):
     sites = spark.createDataFrame([(f"s{i}.example",) for i in range(7)] + [(None,)], "site string")
     regions = spark.createDataFrame([(f"r{i}",) for i in range(33)] + [("r1",)], "region string")

@@ -17,55 +17,130 @@ jumping, all as DataFrame joins and aggregates:
 
 Rounds grow with the logarithm of the longest chain, not with the data size.
 Repeated rows collapse into one edge, so a crawler with a tenth of all rows
-is one edge like any other user.
+is one edge per address like any other user.
+
+Hot keys.  Steps 1 and 2 join the edges with one label per key without a
+shuffle, because the edges are saved partitioned by that key.  A key with a
+large share of all edges (a carrier gateway address shared by millions of
+users, or one crawler id seen from millions of addresses) would then put that
+share into one partition and one task every round.  So keys with more than
+``hot_rows`` edges are found once; their edges are saved partitioned by the
+*other* end instead, and take their labels from a broadcast copy of the hot
+keys' labels.  At most ``HOT_KEYS_PER_PARTITION`` times the partition count
+keys can be hot, which bounds every broadcast here.
 """
 
 from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from trafficlab.operators.layout import checkpoint_partitioned
 from trafficlab.session import checkpoint_root
 
+# A key is hot when it holds more than 1 / (this × partitions) of all edges,
+# so at most this many keys per partition are hot.
+HOT_KEYS_PER_PARTITION = 4
+# Keys with at most this many edges are never treated as hot.
+MIN_HOT_ROWS = 10_000
+
+
+def _observation(name: str) -> Observation:
+    return Observation(f"{name}_{uuid.uuid4().hex[:8]}")
+
 
-def linked_groups(df: DataFrame, node: str, link: str, partitions: int | None = None) -> DataFrame:
+def _hot_keys(edges: DataFrame, key: str, hot_rows: int) -> tuple[DataFrame, int]:
+    """The keys of ``edges`` with more than ``hot_rows`` edges, saved, and their count."""
+    seen = _observation(f"hot_{key}")
+    hot = (edges.groupBy(key).agg(F.count(F.lit(1)).alias("_tl_deg"))
+                .where(F.col("_tl_deg") > hot_rows)
+                .select(key, F.lit(True).alias(f"{key}_hot"))
+                .observe(seen, F.count(F.lit(1)).alias("keys"))
+                .checkpoint(eager=True))
+    return hot, int(seen.get.get("keys") or 0)
+
+
+def linked_groups(df: DataFrame, node: str, link: str, partitions: int | None = None,
+                  hot_rows: int | None = None) -> DataFrame:
     """``node, group_id, size`` for every distinct non-null ``node``.
 
     ``group_id`` is the smallest node of the group; ``size`` its node count.
     Nodes without a non-null ``link`` form groups of one.
 
     The edges are saved twice, hash-partitioned by node and by link, and the
-    labels stay partitioned by node.  A checkpoint keeps its partitioning, so
-    the per-round joins on those keys read co-partitioned data and only the
-    aggregates' partial results cross a shuffle.
+    saved copies keep that partitioning, so the per-round joins on those keys
+    shuffle only the labels and the aggregates' partial results, never the
+    edges.  ``hot_rows`` overrides the
+    edge count above which a key is handled as hot (see the module notes).
     """
     spark = df.sparkSession
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counted = _observation("linked_groups_edges")
     edges = (df.where(F.col(node).isNotNull() & F.col(link).isNotNull())
                .select(F.col(node).alias("node"), F.col(link).alias("link"))
-               .distinct())
-    by_node = edges.repartition(n, "node").checkpoint(eager=True)
-    by_link = by_node.repartition(n, "link").checkpoint(eager=True)
+               .distinct()
+               .observe(counted, F.count(F.lit(1)).alias("edges"))
+               .checkpoint(eager=True))
+    total = int(counted.get.get("edges") or 0)
+    if hot_rows is None:
+        hot_rows = max(MIN_HOT_ROWS, total // (HOT_KEYS_PER_PARTITION * n))
+    hot_nodes, n_hot_nodes = _hot_keys(edges, "node", hot_rows)
+    hot_links, n_hot_links = _hot_keys(edges, "link", hot_rows)
+
+    # Each edge is saved where its end is not hot: by node when the node is
+    # cold (steps 1) or the link is hot (step 2), by link when the link is
+    # cold (step 2) or the node is hot (step 1).  A hot key's edges are thus
+    # spread by their other end, which holds at most one edge per hot key.
+    flagged = edges
+    if n_hot_nodes:
+        flagged = flagged.join(F.broadcast(hot_nodes), "node", "left")
+    else:
+        flagged = flagged.withColumn("node_hot", F.lit(None).cast("boolean"))
+    if n_hot_links:
+        flagged = flagged.join(F.broadcast(hot_links), "link", "left")
+    else:
+        flagged = flagged.withColumn("link_hot", F.lit(None).cast("boolean"))
+    flagged = flagged.select("node", "link", F.coalesce("node_hot", F.lit(False)).alias("node_hot"),
+                             F.coalesce("link_hot", F.lit(False)).alias("link_hot"))
+    by_node = checkpoint_partitioned(flagged.where(~F.col("node_hot") | F.col("link_hot")), n, "node")
+    by_link = checkpoint_partitioned(flagged.where(~F.col("link_hot") | F.col("node_hot")), n, "link")
     labels = (df.where(F.col(node).isNotNull())
                 .select(F.col(node).alias("node")).distinct()
                 .withColumn("label", F.col("node"))
                 .repartition(n, "node")
                 .checkpoint(eager=True))
     while True:
-        link_min = (by_node.join(labels, "node")
-                           .groupBy("link").agg(F.min("label").alias("link_label"))
-                           .repartition(n, "link"))
-        node_min = (by_link.join(link_min, "link")
-                           .groupBy("node").agg(F.min("link_label").alias("cand"))
-                           .repartition(n, "node"))
+        link_labels = (by_node.where(~F.col("node_hot")).join(labels, "node")
+                              .select("link", "label"))
+        if n_hot_nodes:
+            hot_node_labels = labels.join(F.broadcast(hot_nodes), "node").select("node", "label")
+            link_labels = link_labels.unionByName(
+                by_link.where(F.col("node_hot")).join(F.broadcast(hot_node_labels), "node")
+                       .select("link", "label"))
+        link_min = (link_labels.groupBy("link").agg(F.min("label").alias("link_label"))
+                               .repartition(n, "link"))
+        node_cands = (by_link.where(~F.col("link_hot")).join(link_min, "link")
+                             .select("node", "link_label"))
+        if n_hot_links:
+            hot_link_min = link_min.join(F.broadcast(hot_links), "link").select("link", "link_label")
+            node_cands = node_cands.unionByName(
+                by_node.where(F.col("link_hot")).join(F.broadcast(hot_link_min), "link")
+                       .select("node", "link_label"))
+        node_min = (node_cands.groupBy("node").agg(F.min("link_label").alias("cand"))
+                              .repartition(n, "node"))
+        # Both the jump and its lookup read the stepped labels: keep them for
+        # the round instead of running the round's aggregates twice.
         stepped = (labels.join(node_min, "node", "left")
                          .select("node", F.col("label").alias("before"),
-                                 F.least("label", F.coalesce("cand", "label")).alias("label")))
+                                 F.least("label", F.coalesce("cand", "label")).alias("label"))
+                         .persist(StorageLevel.MEMORY_AND_DISK))
         # Pointer jumping: a node labelled v also takes v's label.  Only the
-        # distinct labels look up their own label.
+        # distinct labels look up their own label.  The join on the label is a
+        # shuffle join, so adaptive execution splits a giant group's partition.
         hops = (stepped.select(F.col("label").alias("node")).distinct()
                        .repartition(n, "node")
                        .join(stepped.select("node", "label"), "node")
@@ -75,9 +150,10 @@ def linked_groups(df: DataFrame, node: str, link: str, partitions: int | None =
                                  F.least("label", F.coalesce("hop", "label")).alias("label"))
                          .repartition(n, "node"))
         # The round's own pass counts the labels that moved: no second job needed.
-        moves = Observation(f"linked_groups_moves_{uuid.uuid4().hex[:8]}")
+        moves = _observation("linked_groups_moves")
         jumped = jumped.observe(moves, F.sum(F.when(F.col("label") != F.col("before"), 1)
                                               .otherwise(0)).alias("moved")).checkpoint(eager=True)
+        stepped.unpersist()
         labels = jumped.select("node", "label")
         if not moves.get.get("moved"):
             break
@@ -86,6 +162,6 @@ def linked_groups(df: DataFrame, node: str, link: str, partitions: int | None =
                   .select(F.col("node").alias(node), F.col("label").alias("group_id"), "size"))
 
 
-def shared_address_groups(access: DataFrame) -> DataFrame:
+def shared_address_groups(access: DataFrame, hot_rows: int | None = None) -> DataFrame:
     """Users linked through shared client addresses: user_id, group_id, size."""
-    return linked_groups(access, "user_id", "ip")
+    return linked_groups(access, "user_id", "ip", hot_rows=hot_rows)

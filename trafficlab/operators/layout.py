@@ -12,7 +12,8 @@ they add is the choice of the right call and its side conditions.
   with ``coalesce``, which merges partitions without a shuffle.
 * ``persist_table`` takes a storage level by name.
 * ``checkpoint_table`` writes to the session's checkpoint folder and returns the
-  new DataFrame that reads the saved copy.
+  new DataFrame that reads the saved copy; ``checkpoint_partitioned`` also
+  keeps a hash partitioning that later joins can rely on.
 * ``observed_counts`` fills counters during a pass that another action makes.
 """
 
@@ -77,6 +78,27 @@ def checkpoint_table(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def checkpoint_partitioned(df: DataFrame, n: int, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` into ``n`` partitions and checkpoint it.
+
+    The saved copy keeps its partitioning, so later joins and aggregates on
+    ``keys`` with ``n`` partitions read it without another shuffle.  Spark
+    records a checkpoint's partitioning only when the saving plan ran without
+    adaptive execution, so adaptive execution is switched off for this one
+    save; the plan being saved ends in the explicit repartition, which
+    adaptive execution would keep as it is anyway.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        return df.repartition(n, *keys).checkpoint(eager=True)
+    finally:
+        spark.conf.set(key, before)
+
+
 def observed_counts(df: DataFrame, name: str, **metrics: Column) -> tuple[DataFrame, Observation]:
     """Attach named aggregate counters to ``df``.
 
