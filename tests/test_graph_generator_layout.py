@@ -40,24 +40,24 @@ def union_find_groups(pairs):
     return {u: (min(ms), len(ms)) for ms in members.values() for u in ms}
 
 
-@pytest.mark.parametrize("hot_rows", [None, 1])
-def test_linked_groups_small_chain(spark, hot_rows):
+@pytest.mark.parametrize("hot_rows,in_place", [(None, None), (1, None), (None, True), (1, True)])
+def test_linked_groups_small_chain(spark, hot_rows, in_place):
     pairs = [(5, "a"), (3, "a"), (3, "b"), (9, "b"), (9, "b"), (1, "c"), (7, None), (None, "a"),
              (20, "d"), (21, "e"), (22, "e"), (20, "e")]
     df = spark.createDataFrame(pairs, "user_id bigint, ip string")
     got = {r.user_id: (r.group_id, r.size)
-           for r in graph.shared_address_groups(df, hot_rows=hot_rows).collect()}
+           for r in graph.shared_address_groups(df, hot_rows=hot_rows, in_place=in_place).collect()}
     assert got == union_find_groups([p for p in pairs if p[0] is not None])
     assert got[9] == (3, 3) and got[7] == (7, 1) and got[22] == (20, 3)
 
 
-@pytest.mark.parametrize("hot_rows", [None, 2])
-def test_linked_groups_match_brute_force_on_table(spark, sf001, hot_rows):
+@pytest.mark.parametrize("hot_rows,in_place", [(None, None), (2, True)])
+def test_linked_groups_match_brute_force_on_table(spark, sf001, hot_rows, in_place):
     access = read_table(spark, sf001, "access_log")
     pairs = [(r.user_id, r.ip) for r in access.select("user_id", "ip").where(F.col("user_id").isNotNull())
              .distinct().collect()]
     got = {r.user_id: (r.group_id, r.size)
-           for r in graph.shared_address_groups(access, hot_rows=hot_rows).collect()}
+           for r in graph.shared_address_groups(access, hot_rows=hot_rows, in_place=in_place).collect()}
     assert got == union_find_groups(pairs)
 
 
@@ -72,9 +72,9 @@ def test_linked_groups_with_a_gateway_address_and_a_crawler(spark):
     pairs += [(400, None), (None, "gw"), (150, "gw"), (7, "c3")]
     df = spark.createDataFrame(pairs, "user_id bigint, ip string")
     expected = union_find_groups([p for p in pairs if p[0] is not None])
-    for hot_rows in (None, 20):
+    for hot_rows, in_place in ((None, None), (20, None), (20, True)):
         got = {r.user_id: (r.group_id, r.size)
-               for r in graph.shared_address_groups(df, hot_rows=hot_rows).collect()}
+               for r in graph.shared_address_groups(df, hot_rows=hot_rows, in_place=in_place).collect()}
         assert got == expected
     assert expected[159] == (100, 60) and expected[207] == (7, 10) and expected[400] == (400, 1)
 
@@ -206,3 +206,12 @@ def test_approx_page_uv_within_bounds(spark, sf001):
     assert set(est) == set(exact)
     errors = [abs(est[p] - exact[p]) / exact[p] for p in exact]
     assert max(errors) <= 0.15 and sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)
+
+
+def test_checkpoint_partitioned_keeps_its_hash_partitioning(spark, sf001):
+    access = read_table(spark, sf001, "access_log").select("site", "ip")
+    saved = layout.checkpoint_partitioned(access, 8, "site")
+    plan = saved.groupBy("site").agg(F.count_distinct("ip"))._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(site" not in plan
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert sorted(saved.collect()) == sorted(access.collect())

@@ -46,25 +46,41 @@ from trafficlab.session import checkpoint_root
 HOT_KEYS_PER_PARTITION = 4
 # Keys with at most this many edges are never treated as hot.
 MIN_HOT_ROWS = 10_000
+# Up to this many edges the graph is small enough that adaptive execution
+# turns each round's joins into broadcast joins, which beats reading the saved
+# edges in place with sort-merge joins; above it the edges stay where they are.
+SMALL_GRAPH_EDGES = 2_000_000
 
 
 def _observation(name: str) -> Observation:
     return Observation(f"{name}_{uuid.uuid4().hex[:8]}")
 
 
-def _hot_keys(edges: DataFrame, key: str, hot_rows: int) -> tuple[DataFrame, int]:
-    """The keys of ``edges`` with more than ``hot_rows`` edges, saved, and their count."""
-    seen = _observation(f"hot_{key}")
-    hot = (edges.groupBy(key).agg(F.count(F.lit(1)).alias("_tl_deg"))
-                .where(F.col("_tl_deg") > hot_rows)
-                .select(key, F.lit(True).alias(f"{key}_hot"))
-                .observe(seen, F.count(F.lit(1)).alias("keys"))
-                .checkpoint(eager=True))
-    return hot, int(seen.get.get("keys") or 0)
+def _hot_keys(edges: DataFrame, hot_rows: int) -> tuple[DataFrame, int, DataFrame, int]:
+    """The nodes and the links with more than ``hot_rows`` edges, and their counts.
+
+    Both degree aggregates run in one job and are saved together; a row names
+    either a hot node or a hot link, the other column being null.
+    """
+    seen = _observation("hot_keys")
+    types = dict(edges.dtypes)
+
+    def side(key: str, other: str) -> DataFrame:
+        return (edges.groupBy(key).agg(F.count(F.lit(1)).alias("_tl_deg"))
+                     .where(F.col("_tl_deg") > hot_rows)
+                     .select(key, F.lit(None).cast(types[other]).alias(other)))
+
+    hot = (side("node", "link").unionByName(side("link", "node"))
+           .observe(seen, F.count("node").alias("nodes"), F.count("link").alias("links"))
+           .checkpoint(eager=True))
+    got = seen.get
+    hot_nodes = hot.where(F.col("node").isNotNull()).select("node", F.lit(True).alias("node_hot"))
+    hot_links = hot.where(F.col("link").isNotNull()).select("link", F.lit(True).alias("link_hot"))
+    return hot_nodes, int(got.get("nodes") or 0), hot_links, int(got.get("links") or 0)
 
 
 def linked_groups(df: DataFrame, node: str, link: str, partitions: int | None = None,
-                  hot_rows: int | None = None) -> DataFrame:
+                  hot_rows: int | None = None, in_place: bool | None = None) -> DataFrame:
     """``node, group_id, size`` for every distinct non-null ``node``.
 
     ``group_id`` is the smallest node of the group; ``size`` its node count.
@@ -73,8 +89,10 @@ def linked_groups(df: DataFrame, node: str, link: str, partitions: int | None =
     The edges are saved twice, hash-partitioned by node and by link, and the
     saved copies keep that partitioning, so the per-round joins on those keys
     shuffle only the labels and the aggregates' partial results, never the
-    edges.  ``hot_rows`` overrides the
-    edge count above which a key is handled as hot (see the module notes).
+    edges.  A graph of at most ``SMALL_GRAPH_EDGES`` edges is saved without
+    that promise instead, so that adaptive execution can broadcast its sides;
+    ``in_place`` forces either layout.  ``hot_rows`` overrides the edge count
+    above which a key is handled as hot (see the module notes).
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -88,8 +106,7 @@ def linked_groups(df: DataFrame, node: str, link: str, partitions: int | None =
     total = int(counted.get.get("edges") or 0)
     if hot_rows is None:
         hot_rows = max(MIN_HOT_ROWS, total // (HOT_KEYS_PER_PARTITION * n))
-    hot_nodes, n_hot_nodes = _hot_keys(edges, "node", hot_rows)
-    hot_links, n_hot_links = _hot_keys(edges, "link", hot_rows)
+    hot_nodes, n_hot_nodes, hot_links, n_hot_links = _hot_keys(edges, hot_rows)
 
     # Each edge is saved where its end is not hot: by node when the node is
     # cold (steps 1) or the link is hot (step 2), by link when the link is
@@ -106,8 +123,15 @@ def linked_groups(df: DataFrame, node: str, link: str, partitions: int | None =
         flagged = flagged.withColumn("link_hot", F.lit(None).cast("boolean"))
     flagged = flagged.select("node", "link", F.coalesce("node_hot", F.lit(False)).alias("node_hot"),
                              F.coalesce("link_hot", F.lit(False)).alias("link_hot"))
-    by_node = checkpoint_partitioned(flagged.where(~F.col("node_hot") | F.col("link_hot")), n, "node")
-    by_link = checkpoint_partitioned(flagged.where(~F.col("link_hot") | F.col("node_hot")), n, "link")
+    if in_place is None:
+        in_place = total > SMALL_GRAPH_EDGES
+    if in_place:
+        save = checkpoint_partitioned
+    else:
+        def save(part: DataFrame, parts: int, key: str) -> DataFrame:
+            return part.repartition(parts, key).checkpoint(eager=True)
+    by_node = save(flagged.where(~F.col("node_hot") | F.col("link_hot")), n, "node")
+    by_link = save(flagged.where(~F.col("link_hot") | F.col("node_hot")), n, "link")
     labels = (df.where(F.col(node).isNotNull())
                 .select(F.col(node).alias("node")).distinct()
                 .withColumn("label", F.col("node"))
@@ -162,6 +186,7 @@ def linked_groups(df: DataFrame, node: str, link: str, partitions: int | None =
                   .select(F.col("node").alias(node), F.col("label").alias("group_id"), "size"))
 
 
-def shared_address_groups(access: DataFrame, hot_rows: int | None = None) -> DataFrame:
+def shared_address_groups(access: DataFrame, hot_rows: int | None = None,
+                          in_place: bool | None = None) -> DataFrame:
     """Users linked through shared client addresses: user_id, group_id, size."""
-    return linked_groups(access, "user_id", "ip", hot_rows=hot_rows)
+    return linked_groups(access, "user_id", "ip", hot_rows=hot_rows, in_place=in_place)
