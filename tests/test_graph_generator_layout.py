@@ -62,9 +62,9 @@ def test_linked_groups_match_brute_force_on_table(spark, sf001, hot_rows, in_pla
 
 
 def test_linked_groups_with_a_gateway_address_and_a_crawler(spark):
-    # One address is shared by a third of the users (a gateway), and one user
-    # id is seen from a third of the addresses (a crawler); the rest are
-    # pairs and chains.
+    # Made-up ids and addresses: one address is shared by a third of the users
+    # (a gateway), and one user id is seen from a third of the addresses (a
+    # crawler); the rest are pairs and chains.
     pairs = [(u, "gw") for u in range(100, 160)]
     pairs += [(7, f"c{i}") for i in range(60)]
     pairs += [(200 + i, f"c{i}") for i in range(0, 60, 7)]
