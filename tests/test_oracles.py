@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from trafficlab.operators import attribution, layout, rows, scores, sets, traffic, words
+from trafficlab.operators import attribution, layout, rows, scores, sessions, sets, traffic, words
 from trafficlab.plans import clicks as C
 from trafficlab.plans import landing as L
 from trafficlab.plans import layout as LY
@@ -34,6 +34,7 @@ CASES = [
     (T.site_bottom_regions, traffic.BOTTOM_REGIONS_PER_SITE_SQL),
     (T.region_pv_uv, traffic.REGION_VIEWS_AND_USERS_SQL),
     (T.daily_new_visitors, traffic.DAILY_NEW_VISITORS_SQL),
+    (T.site_sessions, sessions.SESSIONS_PER_SITE_SQL),
     (T.top_sites_per_region, traffic.TOP_SITES_PER_REGION_SQL),
     (T.shared_ips, traffic.SHARED_ADDRESSES_SQL),
     (T.dedup_access_log, rows.DISTINCT_ACCESS_ROWS_SQL),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trafficlab.operators import aggregates, rows, traffic
+from trafficlab.operators import aggregates, rows, sessions, traffic
 from trafficlab.sources.tables import read_table
 
 
@@ -76,6 +76,11 @@ def daily_new_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.daily_new_visitors(_access(spark, data_dir))
 
 
+def site_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions of identified users per site, split at 30-minute pauses, with their mean size and length."""
+    return sessions.sessions_per_site(_access(spark, data_dir))
+
+
 def region_pv_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views and distinct users per region."""
     return traffic.region_pv_uv(_access(spark, data_dir))
