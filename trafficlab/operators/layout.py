@@ -86,7 +86,9 @@ def checkpoint_partitioned(df: DataFrame, n: int, *keys: str) -> DataFrame:
     records a checkpoint's partitioning only when the saving plan ran without
     adaptive execution, so adaptive execution is switched off for this one
     save; the plan being saved ends in the explicit repartition, which
-    adaptive execution would keep as it is anyway.
+    adaptive execution would keep as it is anyway.  The setting is the
+    session's, so queries that other threads run on the same session during
+    the save are planned without adaptive execution too.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
