@@ -106,7 +106,12 @@ def linked_groups(df: DataFrame, node: str, link: str, partitions: int | None =
     total = int(counted.get.get("edges") or 0)
     if hot_rows is None:
         hot_rows = max(MIN_HOT_ROWS, total // (HOT_KEYS_PER_PARTITION * n))
-    hot_nodes, n_hot_nodes, hot_links, n_hot_links = _hot_keys(edges, hot_rows)
+    if total > hot_rows:
+        hot_nodes, n_hot_nodes, hot_links, n_hot_links = _hot_keys(edges, hot_rows)
+    else:
+        # No key can have more edges than the whole graph: nothing is hot.
+        hot_nodes = hot_links = None
+        n_hot_nodes = n_hot_links = 0
 
     # Each edge is saved where its end is not hot: by node when the node is
     # cold (steps 1) or the link is hot (step 2), by link when the link is
