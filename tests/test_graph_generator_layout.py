@@ -40,7 +40,7 @@ def union_find_groups(pairs):
     return {u: (min(ms), len(ms)) for ms in members.values() for u in ms}
 
 
-@pytest.mark.parametrize("hot_rows,in_place", [(None, None), (1, None), (None, True), (1, True)])
+@pytest.mark.parametrize("hot_rows,in_place", [(None, None), (None, True), (1, True), (2, True)])
 def test_linked_groups_small_chain(spark, hot_rows, in_place):
     pairs = [(5, "a"), (3, "a"), (3, "b"), (9, "b"), (9, "b"), (1, "c"), (7, None), (None, "a"),
              (20, "d"), (21, "e"), (22, "e"), (20, "e")]
@@ -72,7 +72,7 @@ def test_linked_groups_with_a_gateway_address_and_a_crawler(spark):
     pairs += [(400, None), (None, "gw"), (150, "gw"), (7, "c3")]
     df = spark.createDataFrame(pairs, "user_id bigint, ip string")
     expected = union_find_groups([p for p in pairs if p[0] is not None])
-    for hot_rows, in_place in ((None, None), (20, None), (20, True)):
+    for hot_rows, in_place in ((None, None), (None, True), (20, True)):
         got = {r.user_id: (r.group_id, r.size)
                for r in graph.shared_address_groups(df, hot_rows=hot_rows, in_place=in_place).collect()}
         assert got == expected

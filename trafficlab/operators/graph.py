@@ -27,7 +27,14 @@ share into one partition and one task every round.  So keys with more than
 ``hot_rows`` edges are found once; their edges are saved partitioned by the
 *other* end instead, and take their labels from a broadcast copy of the hot
 keys' labels.  At most ``HOT_KEYS_PER_PARTITION`` times the partition count
-keys can be hot, which bounds every broadcast here.
+keys can be hot, which bounds every broadcast here.  Graphs small enough to
+reshuffle freely skip this: all their joins are shuffle joins.
+
+A giant group (every user behind one gateway) makes its label hot in the
+pointer jump and the final size join.  Both sides of those joins come from
+shuffles, so adaptive execution's skew-join handling splits that partition
+once it passes ``spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes``;
+an explicit split of hot labels was measured at more than twice the run time.
 """
 
 from __future__ import annotations
@@ -89,10 +96,11 @@ def linked_groups(df: DataFrame, node: str, link: str, partitions: int | None =
     The edges are saved twice, hash-partitioned by node and by link, and the
     saved copies keep that partitioning, so the per-round joins on those keys
     shuffle only the labels and the aggregates' partial results, never the
-    edges.  A graph of at most ``SMALL_GRAPH_EDGES`` edges is saved without
-    that promise instead, so that adaptive execution can broadcast its sides;
-    ``in_place`` forces either layout.  ``hot_rows`` overrides the edge count
-    above which a key is handled as hot (see the module notes).
+    edges.  Hot keys are then split out (see the module notes).
+    A graph of at most ``SMALL_GRAPH_EDGES`` edges is saved without that
+    promise instead: adaptive execution broadcasts its sides, and at that size
+    no key can overload a task.  ``in_place`` forces either layout;
+    ``hot_rows`` overrides the edge count above which a key is hot.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -104,14 +112,13 @@ def linked_groups(df: DataFrame, node: str, link: str, partitions: int | None =
                .observe(counted, F.count(F.lit(1)).alias("edges"))
                .checkpoint(eager=True))
     total = int(counted.get.get("edges") or 0)
-    if hot_rows is None:
-        hot_rows = max(MIN_HOT_ROWS, total // (HOT_KEYS_PER_PARTITION * n))
-    if total > hot_rows:
-        hot_nodes, n_hot_nodes, hot_links, n_hot_links = _hot_keys(edges, hot_rows)
-    else:
-        # No key can have more edges than the whole graph: nothing is hot.
-        hot_nodes = hot_links = None
-        n_hot_nodes = n_hot_links = 0
+    if in_place is None:
+        in_place = total > SMALL_GRAPH_EDGES
+    edge_cut = hot_rows or max(MIN_HOT_ROWS, total // (HOT_KEYS_PER_PARTITION * n))
+    hot_nodes = hot_links = None
+    n_hot_nodes = n_hot_links = 0
+    if in_place and total > edge_cut:
+        hot_nodes, n_hot_nodes, hot_links, n_hot_links = _hot_keys(edges, edge_cut)
 
     # Each edge is saved where its end is not hot: by node when the node is
     # cold (steps 1) or the link is hot (step 2), by link when the link is
@@ -128,8 +135,6 @@ def linked_groups(df: DataFrame, node: str, link: str, partitions: int | None =
         flagged = flagged.withColumn("link_hot", F.lit(None).cast("boolean"))
     flagged = flagged.select("node", "link", F.coalesce("node_hot", F.lit(False)).alias("node_hot"),
                              F.coalesce("link_hot", F.lit(False)).alias("link_hot"))
-    if in_place is None:
-        in_place = total > SMALL_GRAPH_EDGES
     if in_place:
         save = checkpoint_partitioned
     else:
@@ -168,8 +173,9 @@ def linked_groups(df: DataFrame, node: str, link: str, partitions: int | None =
                                  F.least("label", F.coalesce("cand", "label")).alias("label"))
                          .persist(StorageLevel.MEMORY_AND_DISK))
         # Pointer jumping: a node labelled v also takes v's label.  Only the
-        # distinct labels look up their own label.  The join on the label is a
-        # shuffle join, so adaptive execution splits a giant group's partition.
+        # distinct labels look up their own label.  Both sides of the join on
+        # the label come from shuffles, so adaptive execution splits the
+        # partition of a giant group once it passes the skew threshold.
         hops = (stepped.select(F.col("label").alias("node")).distinct()
                        .repartition(n, "node")
                        .join(stepped.select("node", "label"), "node")
