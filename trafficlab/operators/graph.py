@@ -31,8 +31,8 @@ keys can be hot, which bounds every broadcast here.  Graphs small enough to
 reshuffle freely skip this: all their joins are shuffle joins.
 
 A giant group (every user behind one gateway) makes its label hot in the
-pointer jump and the final size join.  Both sides of those joins come from
-shuffles, so adaptive execution's skew-join handling splits that partition
+pointer jump and the final size join.  Both sides of those joins are shuffled
+on the label, so adaptive execution's skew-join handling splits that partition
 once it passes ``spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes``;
 an explicit split of hot labels was measured at more than twice the run time.
 """
@@ -176,10 +176,14 @@ def linked_groups(df: DataFrame, node: str, link: str, partitions: int | None =
         # distinct labels look up their own label.  Both sides of the join on
         # the label come from shuffles, so adaptive execution splits the
         # partition of a giant group once it passes the skew threshold.
+        # The lookup's key is written as coalesce(node, label), which equals
+        # node (never null here) but is not a plain alias of it, so Spark
+        # shuffles both sides of the label join instead of reusing the node
+        # partitioning; only then can adaptive execution split a giant group.
         hops = (stepped.select(F.col("label").alias("node")).distinct()
                        .repartition(n, "node")
                        .join(stepped.select("node", "label"), "node")
-                       .select(F.col("node").alias("label"), F.col("label").alias("hop")))
+                       .select(F.coalesce("node", "label").alias("label"), F.col("label").alias("hop")))
         jumped = (stepped.join(hops, "label", "left")
                          .select("node", "before",
                                  F.least("label", F.coalesce("hop", "label")).alias("label"))
