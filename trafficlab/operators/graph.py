@@ -121,7 +121,7 @@ def linked_groups(df: DataFrame, node: str, link: str, partitions: int | None =
         hot_nodes, n_hot_nodes, hot_links, n_hot_links = _hot_keys(edges, edge_cut)
 
     # Each edge is saved where its end is not hot: by node when the node is
-    # cold (steps 1) or the link is hot (step 2), by link when the link is
+    # cold (step 1) or the link is hot (step 2), by link when the link is
     # cold (step 2) or the node is hot (step 1).  A hot key's edges are thus
     # spread by their other end, which holds at most one edge per hot key.
     flagged = edges
