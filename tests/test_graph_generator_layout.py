@@ -215,3 +215,11 @@ def test_checkpoint_partitioned_keeps_its_hash_partitioning(spark, sf001):
     assert "hashpartitioning(site" not in plan
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
     assert sorted(saved.collect()) == sorted(access.collect())
+
+
+def test_checkpoint_partitioned_restores_the_setting_when_the_save_fails(spark):
+    failing = spark.range(10).select(F.raise_error(F.lit("made-up failure for the test")).alias("x"),
+                                     F.col("id"))
+    with pytest.raises(Exception, match="made-up failure"):
+        layout.checkpoint_partitioned(failing, 4, "id")
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
