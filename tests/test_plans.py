@@ -9,6 +9,7 @@ single-partition exchange of full inputs in positional jobs.
 
 from __future__ import annotations
 
+import re
 import inspect
 
 import pytest
@@ -84,3 +85,12 @@ def test_positions_never_gather_rows_in_one_partition(spark, sf0001, job):
     for i in singles:
         assert any("keys=[_tl_part" in line for line in lines[i + 1:i + 3])
     assert "RangePartitioning" in plan(job(spark, sf0001)) or "Scan ExistingRDD" in "\n".join(lines)
+
+
+def test_sessions_order_requests_per_bucket_and_aggregate_partially(spark, sf0001):
+    p = plan(traffic.site_sessions(spark, sf0001))
+    assert "ReadSchema: struct<ts_ms:bigint,user_id:bigint,site:string>" in p
+    # The window is partitioned by site, visitor and time bucket, never by visitor alone.
+    assert re.search(r"Window \[.*\], \[_s#\d+, _v#\d+L, _b#\d+L\]", p)
+    assert "partial_count" in p and "partial_sum" in p
+    assert not any(node in p for node in PYTHON_NODES)
