@@ -97,3 +97,14 @@ def test_matches_direct_computation_on_table(spark, sf001):
     for site in want:
         assert got[site][:3] == want[site][:3]
         assert got[site][3:] == pytest.approx(want[site][3:], rel=1e-12)
+
+
+def test_sessions_by_client_address(spark, sf001):
+    access = read_table(spark, sf001, "access_log")
+    triples = [(r.site, r.ip, r.ts_ms) for r in access.select("site", "ip", "ts_ms").collect()]
+    got = as_dict(sessions.sessions_per_site(access, visitor="ip"))
+    want = brute_force(triples)
+    assert got.keys() == want.keys()
+    for site in want:
+        assert got[site][:3] == want[site][:3]
+        assert got[site][3:] == pytest.approx(want[site][3:], rel=1e-12)
