@@ -171,3 +171,28 @@ def test_write_once_keeps_the_first_folder(spark, fresh_dir):
     assert not upserts.write_once(spark.range(5), target)
     assert spark.read.parquet(target).count() == 3
     assert spark.read.parquet(os.path.join(fresh_dir, "t")).count() == 3
+
+
+def test_sessions_are_emitted_once_closed(spark, fresh_dir):
+    from trafficlab.sources.tables import ACCESS_LOG
+    import datetime as dt
+    src, root = os.path.join(fresh_dir, "src"), os.path.join(fresh_dir, "sessions")
+    base = 1772409600000  # 2026-03-02 00:00 UTC
+    minute = 60_000
+
+    def batch(tag, visits):
+        # Made-up requests: (user, minute after midnight).
+        rows = [("1.1.1.1", "r", dt.date(2026, 3, 2), base + m * minute, u, "s.example", "View")
+                for u, m in visits]
+        spark.createDataFrame(rows, ACCESS_LOG).coalesce(1).write.parquet(os.path.join(fresh_dir, tag))
+        deliver(glob.glob(os.path.join(fresh_dir, tag, "part-*.parquet")), src, "access_log", tag)
+
+    # user 1: 0, 10, 40 is one session (a pause of exactly 30 minutes stays), 71 starts another
+    batch("b1", [(1, 0), (1, 10), (1, 40), (1, 71), (2, 5), (None, 7)])
+    streams.stream_site_sessions(spark, src, root)
+    batch("b2", [(3, 300)])
+    streams.stream_site_sessions(spark, src, root)
+    batch("b3", [(3, 310)])
+    got = sorted((r.user_id, (r.first_ms - base) // minute, (r.last_ms - base) // minute, r.requests)
+                 for r in streams.stream_site_sessions(spark, src, root).collect())
+    assert got == [(1, 0, 40, 3), (1, 71, 71, 1), (2, 5, 5, 1)]

@@ -18,6 +18,10 @@ from trafficlab.sources.landing import ACCESS_FIELDS, KEY, USER_FIELDS
 from trafficlab.sources.tables import read_table
 from trafficlab.streaming import jobs
 
+SESSIONS = T.StructType([T.StructField("site", T.StringType()), T.StructField("user_id", T.LongType()),
+                         T.StructField("first_ms", T.LongType()), T.StructField("last_ms", T.LongType()),
+                         T.StructField("requests", T.LongType())])
+
 REGION_RANKS = T.StructType([T.StructField("site", T.StringType()), T.StructField("rank", T.IntegerType()),
                              T.StructField("region", T.StringType()), T.StructField("visits", T.LongType())])
 
@@ -103,3 +107,11 @@ def stream_windowed_site_pv(spark: SparkSession, data_dir: str, root: str | None
     jobs.append_to_files(counts, f"{root}/result", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/result").select("site", "window_start", "window_end", "pv")
 
+
+
+def stream_site_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Visit sessions closed so far, split at 30-minute pauses, as the access log streams in."""
+    root = _root(spark, "stream_site_sessions", root)
+    closed = jobs.sessions_stream(jobs.table_stream(spark, data_dir, "access_log"))
+    jobs.append_to_files(closed, f"{root}/result", f"{root}/checkpoint")
+    return spark.read.schema(SESSIONS).parquet(f"{root}/result")

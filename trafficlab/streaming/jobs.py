@@ -36,6 +36,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from trafficlab.functions.text import single_space_tokens
 from trafficlab.functions.users import is_identified
 from trafficlab.operators import traffic, upserts
+from trafficlab.operators.sessions import SESSION_GAP_MS
 from trafficlab.operators.ranking import top_n_per_group
 from trafficlab.session import is_directory
 from trafficlab.sources.landing import (ACCESS_FIELDS, KEY, USER_FIELDS, check_access_lines, check_user_lines,
@@ -222,6 +223,24 @@ def windowed_site_pv_stream(access: DataFrame, window: str = "10 minutes",
                          F.col("window.end").alias("window_end"), "pv")
 
 
+def sessions_stream(access: DataFrame, gap_ms: int = SESSION_GAP_MS, watermark: str = "1 hour") -> DataFrame:
+    """Visit sessions of identified users, each emitted once it is closed.
+
+    A session is closed when the watermark passes its last request plus the
+    gap (append mode), so a session is never reported twice or cut short by a
+    micro-batch boundary.  ``session_window`` joins requests closer than its
+    gap; one more millisecond keeps a pause of exactly ``gap_ms`` inside the
+    session, as in ``operators.sessions``.
+    """
+    timed = (access.where(F.col("user_id").isNotNull())
+                   .select("site", "user_id", "ts_ms", F.timestamp_millis("ts_ms").alias("ts")))
+    closed = (timed.withWatermark("ts", watermark)
+                   .groupBy("site", "user_id", F.session_window("ts", f"{int(gap_ms) + 1} milliseconds"))
+                   .agg(F.min("ts_ms").alias("first_ms"), F.max("ts_ms").alias("last_ms"),
+                        F.count(F.lit(1)).alias("requests")))
+    return closed.select("site", "user_id", "first_ms", "last_ms", "requests")
+
+
 def append_to_files(result: DataFrame, path: str, checkpoint: str,
                     available_now: bool = True, wait: bool = True) -> StreamingQuery:
     writer = result.writeStream.outputMode("append").format("parquet").option("path", path)
