@@ -196,3 +196,30 @@ def test_sessions_are_emitted_once_closed(spark, fresh_dir):
     got = sorted((r.user_id, (r.first_ms - base) // minute, (r.last_ms - base) // minute, r.requests)
                  for r in streams.stream_site_sessions(spark, src, root).collect())
     assert got == [(1, 0, 40, 3), (1, 71, 71, 1), (2, 5, 5, 1)]
+
+
+def test_streamed_sessions_match_the_table_until_the_watermark(spark, sf001, fresh_dir):
+    from collections import defaultdict
+    from trafficlab.operators.sessions import SESSION_GAP_MS
+    rows = read_table(spark, sf001, "access_log").select("site", "user_id", "ts_ms").collect()
+    times = defaultdict(list)
+    for r in rows:
+        if r.user_id is not None:
+            times[(r.site, r.user_id)].append(r.ts_ms)
+    expected = set()
+    for (site, user), ts in times.items():
+        ts.sort()
+        first = prev = ts[0]
+        n = 1
+        for t in ts[1:]:
+            if t - prev > SESSION_GAP_MS:
+                expected.add((site, user, first, prev, n))
+                first, n = t, 0
+            prev, n = t, n + 1
+        expected.add((site, user, first, prev, n))
+    got = {tuple(r) for r in streams.stream_site_sessions(spark, sf001, os.path.join(fresh_dir, "s")).collect()}
+    assert got <= expected
+    watermark = max(r.ts_ms for r in rows) - 3_600_000
+    # Whatever is not out yet is still open: its end lies beyond the watermark.
+    assert all(last + SESSION_GAP_MS + 1 > watermark for _, _, _, last, _ in expected - got)
+    assert len(got) > 0.9 * len(expected)
