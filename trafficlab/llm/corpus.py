@@ -8,11 +8,11 @@ a table may carry any extra columns.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlab.session import work_path
@@ -33,6 +33,16 @@ def id_and_text(docs: DataFrame) -> DataFrame:
                         F.coalesce(F.col("text"), F.lit("")).alias("text")))
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once.
+
+    When Spark merges projections it copies an expression to every place that
+    names it, and inside a lambda that means once per element.  A lambda's own
+    variable is never copied.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared work folder and read it back.
 
