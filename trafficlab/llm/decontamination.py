@@ -77,6 +77,11 @@ def leaked_items(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD
                 .groupBy("doc_id", "item_id").agg(F.max("containment").alias("containment")))
 
 
+def without_leaks(docs: DataFrame, items: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the documents that contain an item; rows without a ``doc_id`` stay."""
+    return docs.join(leaked_items(docs, items, threshold).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+
+
 def leaking_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that contain benchmark items, with their number and the highest containment."""
     return (leaked_items(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))

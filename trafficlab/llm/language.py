@@ -152,6 +152,15 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, lang_pred string, score double, ambiguous boolean")
 
 
+def in_known_languages(docs: DataFrame) -> DataFrame:
+    """``docs`` without the documents whose language cannot be told, and without rows that have no ``doc_id``.
+
+    An ambiguous document is still in one of the known languages and stays.
+    """
+    known = identify(docs, train(docs)).where(F.col("lang_pred") != UNKNOWN).select("doc_id").distinct()
+    return docs.join(known, "doc_id", "left_semi").select(*docs.columns)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, learned from the labelled ones that are not held out."""
     docs = read(spark, data_dir, "documents")

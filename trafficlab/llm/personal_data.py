@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlab.llm.corpus import id_and_text, read, saved
+from trafficlab.llm.corpus import id_and_text, let, read, saved
 from trafficlab.operators.joins import size_checked_broadcast
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -86,14 +86,17 @@ def _entities(text: Column) -> Column:
     return F.array_sort(F.concat(*named))
 
 
-def _nearby_words(text: Column, entity: Column) -> Column:
-    """Whole words of three letters or more beside an entity."""
+def _nearby_words(text: Column, entities: Column, entity: Column) -> Column:
+    """Whole words of three letters or more beside an entity, outside of all entities."""
     begin = F.greatest(entity["start"] - NEARBY, F.lit(0))
     before = matches(F.substring(text, begin + 1, entity["start"] - begin), r"(?<=\P{L})\p{L}{3,}+(?=\P{L})")
     after = matches(F.substring(text, entity["end"] + 1, F.lit(NEARBY)), r"(?<=\P{L})\p{L}{3,}+(?=\P{L})")
     moved = lambda found, by: F.transform(found, lambda w: F.struct(
         (w["start"] + by).alias("start"), (w["end"] + by).alias("end"), F.lower(w["value"]).alias("word")))
-    return F.concat(moved(before, begin), moved(after, entity["end"]))
+    around = F.filter(entities, lambda e: (e["start"] < entity["end"] + NEARBY) & (begin < e["end"]))
+    return let(around, lambda close: F.filter(
+        F.concat(moved(before, begin), moved(after, entity["end"])),
+        lambda w: ~F.exists(close, lambda e: (e["start"] < w["end"]) & (w["start"] < e["end"]))))
 
 
 def _revealing(beside: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -122,16 +125,13 @@ def personal_spans(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """
     own = F.translate("text", _EDGE + _JOINT, _OTHER + _OTHER)
     texts = id_and_text(docs).withColumn("text", own)
-    found = saved(texts.withColumn("entities", _entities(F.col("text")))
-                       .select("doc_id", "entities", F.when(F.size("entities") > 0, F.transform(
-                           "entities", lambda e: F.struct(e["entity"].alias("entity"),
-                                                          _nearby_words(F.col("text"), e).alias("words")))).alias("near")),
-                  "entities")
-    beside = (found.where(F.col("near").isNotNull()).select("doc_id", "entities", F.explode("near").alias("near"))
-                   .select("doc_id", "entities", "near.entity", F.explode("near.words").alias("w"))
-                   # A part of another entity is marked already.
-                   .where(~F.exists("entities", lambda e: (e["start"] < F.col("w.end")) & (F.col("w.start") < e["end"])))
-                   .select("doc_id", "entity", "w.*"))
+    text = F.col("text")
+    found = saved(texts.select("doc_id", let(_entities(text), lambda entities: F.struct(
+        entities.alias("entities"), F.transform(entities, lambda e: F.struct(
+            e["entity"].alias("entity"), _nearby_words(text, entities, e).alias("words"))).alias("near"))).alias("found")),
+        "entities").select("doc_id", "found.*")
+    beside = (found.select("doc_id", F.explode("near").alias("near"))
+                   .select("doc_id", "near.entity", F.explode("near.words").alias("w")).select("doc_id", "entity", "w.*"))
     beside = saved(beside, "beside-entities")
     words = (beside.join(size_checked_broadcast(saved(_revealing(beside, texts, threshold), "revealing")),
                          ["entity", "word"])
