@@ -32,8 +32,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficlab.llm.components import connected_groups
 from trafficlab.llm.corpus import id_and_text, read, saved, text_slices, utf8_buffer
-from trafficlab.operators.graph import linked_groups
 from trafficlab.operators.joins import size_checked_broadcast
 
 WORDS = 5
@@ -359,9 +359,7 @@ def similar_groups(docs: DataFrame, link: Callable[..., DataFrame] = links) -> D
     sets = saved(facts.where("n_shingles > 0").groupBy("set_id")
                       .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles")), "shingle-sets")
     size = facts.agg(F.sum("n_shingles").alias("total"), F.count("doc_id").alias("documents")).first()
-    found = saved(link(texts, sets, size.total or 0, size.documents), "similar")
-    stars = found.unionByName(found.select(F.col("other").alias("doc_id"), "other"))
-    groups = (linked_groups(stars, "doc_id", "other").select("doc_id", F.col("group_id").alias("component")))
+    groups = connected_groups(link(texts, sets, size.total or 0, size.documents), "doc_id", "other")
     heads = (sets.select("set_id", F.col("doc_id")).join(groups, "doc_id", "left")
                  .select("set_id", F.coalesce("component", "doc_id").alias("component")))
     return (facts.join(heads, "set_id", "left")
