@@ -49,7 +49,7 @@ def _near_candidates(distinct: DataFrame) -> DataFrame:
 
 
 def _deletion_keys(lines: DataFrame) -> DataFrame:
-    """``doc_id, line_no, length, rest1, rest2, slot, whole``: each line without one of its words.
+    """``doc_id, line_no, key, replaced, whole``: each line without one of its words, as a hash.
 
     The hash of a word sequence is a sum of hashes of (word, position), so all
     variants of a line follow from running sums over its words.  A variant is
@@ -69,12 +69,12 @@ def _deletion_keys(lines: DataFrame) -> DataFrame:
            + F.sum(term(seed, F.col("at") - 1)).over(line)
            - F.sum(term(seed, F.col("at") - 1)).over(upto)).alias(f"rest{seed}") for seed in (1, 2)],
         *[F.sum(term(seed, F.col("at"))).over(line).alias(f"all{seed}") for seed in (1, 2)])
-    key = lambda length, sums_of, slot, whole: F.struct(
-        length.alias("length"), F.col(f"{sums_of}1").alias("rest1"), F.col(f"{sums_of}2").alias("rest2"),
-        slot.alias("slot"), F.lit(whole).alias("whole"))
-    variants = [key(F.col("length"), "rest", F.col("at"), False),
-                key(F.col("length") - 1, "rest", F.lit(-1), False)]
-    whole = key(F.col("length"), "all", F.lit(-1), True)
+    key = lambda length, sums_of, slot, replaced, whole: F.struct(
+        F.xxhash64(length, f"{sums_of}1", f"{sums_of}2", slot).alias("key"),
+        F.lit(replaced).alias("replaced"), F.lit(whole).alias("whole"))
+    variants = [key(F.col("length"), "rest", F.col("at"), True, False),
+                key(F.col("length") - 1, "rest", F.lit(-1), False, False)]
+    whole = key(F.col("length"), "all", F.lit(-1), False, True)
     return (sums.select("doc_id", "line_no", F.explode(
                 F.when(F.col("at") == 0, F.array(*variants, whole)).otherwise(F.array(*variants))).alias("key"))
                 .select("doc_id", "line_no", "key.*"))
@@ -99,16 +99,15 @@ def _near_repeats(texts: DataFrame, distinct: DataFrame) -> DataFrame:
                   .where(F.array_contains("wanted", F.col("line_no")))
                   .select("doc_id", "line_no", F.split(F.trim("line"), " ").alias("words")))
     lines = saved(split, "near-lines")
-    keys = _deletion_keys(lines)
-    of = ["length", "rest1", "rest2", "slot"]
+    keys = saved(_deletion_keys(lines), "deletion-keys")
     place = F.struct("doc_id", "line_no")
-    groups = (keys.groupBy(*of).agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"),
+    groups = (keys.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("first"),
                                     F.min(F.when(F.col("whole"), place)).alias("first_whole"),
                                     F.min(F.when(~F.col("whole"), place)).alias("first_variant"))
                   .where("n > 1"))
-    earlier = (F.when(F.col("slot") >= 0, F.col("first"))
+    earlier = (F.when(F.col("replaced"), F.col("first"))
                 .when(F.col("whole"), F.col("first_variant")).otherwise(F.col("first_whole")))
-    pairs = (keys.join(groups, of).withColumn("earlier", earlier).where(F.col("earlier") < place)
+    pairs = (keys.join(groups, "key").withColumn("earlier", earlier).where(F.col("earlier") < place)
                  .select("doc_id", "line_no", "earlier").distinct())
     sources = lines.select(place.alias("earlier"), F.col("words").alias("earlier_words"))
     return (pairs.join(lines, ["doc_id", "line_no"]).join(sources, "earlier")
