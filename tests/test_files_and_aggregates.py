@@ -43,21 +43,22 @@ def test_literal_tables(spark):
     assert df.collect()[0].name == "a"
 
 
-def pairs(spark):
-    # Made-up surname pairs, each with value 1.
-    return spark.createDataFrame([("赵", 1), ("张", 1), ("赵", 1), ("李", 1), (None, 1)], "k string, v int")
+def visits(spark):
+    # Made-up page visits with their seconds: unequal values, one repeated row, one without a page.
+    return spark.createDataFrame([("home", 40), ("cart", 7), ("cart", 7), ("home", 2), (None, 9), ("help", 0)],
+                                 "k string, v int")
 
 
 def test_keyed_aggregates(spark):
-    df = pairs(spark)
+    df = visits(spark)
     assert {r.k: r.total for r in aggregates.sum_by_key(df, "k", "v").collect()} == \
-        {"赵": 2, "张": 1, "李": 1, None: 1}
-    assert {r.k: r.n for r in aggregates.count_by_key(df, "k").collect()} == {"赵": 2, "张": 1, "李": 1, None: 1}
-    assert {(r.k, r.v): r.n for r in aggregates.count_by_value(df).collect()}[("赵", 1)] == 2
+        {"home": 42, "cart": 14, None: 9, "help": 0}
+    assert {r.k: r.n for r in aggregates.count_by_key(df, "k").collect()} == {"home": 2, "cart": 2, None: 1, "help": 1}
+    assert {(r.k, r.v): r.n for r in aggregates.count_by_value(df).collect()}[("cart", 7)] == 2
     lists = {r.k: list(r["values"]) for r in aggregates.group_values(df, "k", "v").collect()}
-    assert lists["赵"] == [1, 1]
-    assert aggregates.count_rows(df).first().n == 5
-    assert aggregates.distinct_rows(df).count() == 4
+    assert lists["home"] == [2, 40] and lists["cart"] == [7, 7]
+    assert aggregates.count_rows(df).first().n == 6
+    assert aggregates.distinct_rows(df).count() == 5
 
 
 def test_group_values_keeps_nulls_first(spark):

@@ -40,24 +40,24 @@ def union_find_groups(pairs):
     return {u: (min(ms), len(ms)) for ms in members.values() for u in ms}
 
 
-@pytest.mark.parametrize("hot_rows,in_place", [(None, None), (None, True), (1, True), (2, True)])
-def test_linked_groups_small_chain(spark, hot_rows, in_place):
+@pytest.mark.parametrize("hot_rows", [None, 1, 2])
+def test_linked_groups_small_chain(spark, hot_rows):
     pairs = [(5, "a"), (3, "a"), (3, "b"), (9, "b"), (9, "b"), (1, "c"), (7, None), (None, "a"),
              (20, "d"), (21, "e"), (22, "e"), (20, "e")]
     df = spark.createDataFrame(pairs, "user_id bigint, ip string")
     got = {r.user_id: (r.group_id, r.size)
-           for r in graph.shared_address_groups(df, hot_rows=hot_rows, in_place=in_place).collect()}
+           for r in graph.shared_address_groups(df, hot_rows=hot_rows).collect()}
     assert got == union_find_groups([p for p in pairs if p[0] is not None])
     assert got[9] == (3, 3) and got[7] == (7, 1) and got[22] == (20, 3)
 
 
-@pytest.mark.parametrize("hot_rows,in_place", [(None, None), (2, True)])
-def test_linked_groups_match_brute_force_on_table(spark, sf001, hot_rows, in_place):
+@pytest.mark.parametrize("hot_rows", [None, 2])
+def test_linked_groups_match_brute_force_on_table(spark, sf001, hot_rows):
     access = read_table(spark, sf001, "access_log")
     pairs = [(r.user_id, r.ip) for r in access.select("user_id", "ip").where(F.col("user_id").isNotNull())
              .distinct().collect()]
     got = {r.user_id: (r.group_id, r.size)
-           for r in graph.shared_address_groups(access, hot_rows=hot_rows, in_place=in_place).collect()}
+           for r in graph.shared_address_groups(access, hot_rows=hot_rows).collect()}
     assert got == union_find_groups(pairs)
 
 
@@ -72,9 +72,9 @@ def test_linked_groups_with_a_gateway_address_and_a_crawler(spark):
     pairs += [(400, None), (None, "gw"), (150, "gw"), (7, "c3")]
     df = spark.createDataFrame(pairs, "user_id bigint, ip string")
     expected = union_find_groups([p for p in pairs if p[0] is not None])
-    for hot_rows, in_place in ((None, None), (None, True), (20, True)):
+    for hot_rows in (None, 20):
         got = {r.user_id: (r.group_id, r.size)
-               for r in graph.shared_address_groups(df, hot_rows=hot_rows, in_place=in_place).collect()}
+               for r in graph.shared_address_groups(df, hot_rows=hot_rows).collect()}
         assert got == expected
     assert expected[159] == (100, 60) and expected[207] == (7, 10) and expected[400] == (400, 1)
 
@@ -197,12 +197,14 @@ def test_approx_distinct_within_bounds(spark, sf001, data_root):
         assert all(abs(est[s] - exact[s]) / exact[s] <= 0.05 for s in exact if exact[s] < 100)
 
 
-def test_approx_page_uv_within_bounds(spark, sf001):
+@pytest.mark.parametrize("sf", ["sf0.01", "sf0.1"])
+def test_approx_page_uv_within_bounds(spark, data_root, sf):
     from trafficlab.functions.users import is_identified
     from trafficlab.plans import sketches as jobs
-    known = read_table(spark, sf001, "user_log").where(is_identified("user_id"))
+    folder = os.path.join(data_root, sf)
+    known = read_table(spark, folder, "user_log").where(is_identified("user_id"))
     exact = {r.page_id: r.uv for r in known.groupBy("page_id").agg(F.countDistinct("user_id").alias("uv")).collect()}
-    est = {r.page_id: r.uv_est for r in jobs.approx_page_uv(spark, sf001).collect()}
+    est = {r.page_id: r.uv_est for r in jobs.approx_page_uv(spark, folder).collect()}
     assert set(est) == set(exact)
     errors = [abs(est[p] - exact[p]) / exact[p] for p in exact]
     assert max(errors) <= 0.15 and sum(e <= 0.05 for e in errors) >= 0.95 * len(errors)

@@ -110,7 +110,7 @@ def test_zip_slices_on_the_table_matches_plain_slicing(spark, sf001):
     lines = sorted(((r.file_name.encode(), r.line_no, r.value) for r in
                     read_table(spark, sf001, "text_lines").collect()))
     toks = [t for _, _, v in lines for t in single_space_split(v)]
-    n = positional.slice_count_for(len(toks))
+    n = text.SLICES
 
     def cut(total):
         return [((i + 1) * n - 1) // total for i in range(total)]

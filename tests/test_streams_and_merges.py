@@ -135,26 +135,61 @@ def test_catalog_merge_ignores_order_and_repeats(spark, sf001, fresh_dir):
     assert same_rows(after.select("ppid", "cid", "updated_at"), attribution.latest_category(catalog))
 
 
-def test_daily_stats_reload_replaces(spark, sf001, fresh_dir):
+def test_overlapping_merges_keep_both_writers_rows(spark, fresh_dir):
+    import datetime as dt
+    table = merges.current_category_table(spark, os.path.join(fresh_dir, "current"))
+    # Made-up products, one from each of two writers.
+    row = lambda product: spark.createDataFrame([(product, "c", dt.datetime(2026, 3, 1))], merges.CURRENT_CATEGORY_SCHEMA)
+    calls = []
+
+    def slow_merge(current):
+        calls.append(1)
+        if len(calls) == 1:      # another writer finishes while this one is still at work
+            merges.merge_catalog_batch(table, row("other"))
+        return current.unionByName(row("own"))
+
+    assert table.update(slow_merge) == 2
+    assert sorted(r.ppid for r in table.current().collect()) == ["other", "own"]
+
+
+def test_daily_stats_reload_replaces_only_its_date(spark, sf001, fresh_dir):
+    from trafficlab.operators import upserts
     access = read_table(spark, sf001, "access_log")
-    days = merges.log_dates(access)
+    days = merges.log_dates(access)[:4]
     root = os.path.join(fresh_dir, "stats")
-    merges.load_dates(spark, access, root, list(reversed(days)) + days[:2])
-    got = merges.load_dates(spark, access, root, [days[-1]])
-    assert same_rows(got, traffic.daily_site_pv_uv(access).select("event_date", "site", "pv", "uv"))
+    merges.load_dates(access, root, list(reversed(days)) + days[:1])
+    versions = {day: upserts.VersionedTable(spark, f"{root}/{day}", merges.DAILY_STATS_SCHEMA).versions() for day in days}
+    assert versions == {days[0]: [1, 2], **{day: [1] for day in days[1:]}}
+    got = upserts.read_parts(spark, root, [str(day) for day in days], merges.DAILY_STATS_SCHEMA)
+    assert same_rows(got, traffic.daily_site_pv_uv(access.where(F.col("event_date").isin(days)))
+                     .select("event_date", "site", "pv", "uv"))
 
 
-def test_ingest_with_bounded_dedup_state(spark, sf001, fresh_dir):
-    from trafficlab.streaming import jobs
-    files = split_table(spark, sf001, "landing_lines", 2, fresh_dir)
+def test_late_first_deliveries_are_ingested(spark, fresh_dir):
+    from trafficlab.sources.tables import LANDING_LINES
     src, root = os.path.join(fresh_dir, "src"), os.path.join(fresh_dir, "ingest")
-    deliver(files + files[:1], src, "landing_lines", "all")      # one file delivered twice
-    paths = jobs.IngestPaths(f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint")
-    jobs.ingest_landed_feed(jobs.table_stream(spark, src, "landing_lines"), "user", paths,
-                            redelivery_horizon="3 days")
-    got = jobs.read_ingested(spark, paths.table, ["file_name", "line_no", "event_date", "ts_ms", "user_id",
-                                                  "page_id", "channel", "action"])
-    assert same_rows(got, landing.parse_feed(read_table(spark, sf001, "landing_lines"), "user")[0])
+    # Made-up lines of two files; the older file arrives a week after the newer one.
+    for tag, day in (("new", "2026-03-10"), ("old", "2026-03-03"), ("again", "2026-03-03")):
+        rows = [(f"logs/user/{day}/a.log", n, "user", f"{day} 177240960000{n} {n} 7 shop View" if n < 4 else "short")
+                for n in range(1, 5)]
+        spark.createDataFrame(rows, LANDING_LINES).coalesce(1).write.parquet(os.path.join(fresh_dir, tag))
+        deliver(glob.glob(os.path.join(fresh_dir, tag, "part-*.parquet")), src, "landing_lines", tag)
+        got = streams.ingest_user_log_stream(spark, src, root)
+    assert sorted((r.file_name[10:20], r.line_no) for r in got.collect()) == \
+        [(day, n) for day in ("2026-03-03", "2026-03-10") for n in (1, 2, 3)]
+    assert spark.read.parquet(f"{root}/quarantine").count() == 2
+
+
+def test_windows_of_one_delivery_hold_every_row(spark, sf001, fresh_dir):
+    got = streams.stream_windowed_site_pv(spark, sf001, os.path.join(fresh_dir, "w"))
+    assert got.agg(F.sum("pv")).first()[0] == read_table(spark, sf001, "access_log").count()
+
+
+def test_command_line_runs_a_job_to_a_written_table(spark, sf001, fresh_dir):
+    from trafficlab.cli import main
+    out = os.path.join(fresh_dir, "out")
+    assert main(["site_pv", "--input", sf001, "--output", out]) == 0
+    assert same_rows(spark.read.parquet(out), traffic.site_pv(read_table(spark, sf001, "access_log")))
 
 
 def test_empty_stream_gives_empty_counts(spark, fresh_dir):

@@ -101,11 +101,11 @@ def test_frequent_words_guarantees(spark, sf001):
         assert abs(est - exact[w]) <= 0.005 * total
 
 
-def test_frequent_words_small_capacity_still_bounded(spark):
+def test_frequent_words_leave_out_the_long_tail(spark):
     # Made-up skewed token stream: one dominant word and a long tail.
     rows = [("hot",)] * 500 + [(f"w{i}",) for i in range(1500)] + [("warm",)] * 120
     toks = spark.createDataFrame(rows, "word string").repartition(4)
-    got = {r.word: r.n_est for r in sketches.frequent_words(toks, support=0.05, capacity=50).collect()}
+    got = {r.word: r.n_est for r in sketches.frequent_words(toks, support=0.05).collect()}
     total = len(rows)
-    assert "hot" in got and abs(got["hot"] - 500) <= total / 51 * 1
+    assert "hot" in got and abs(got["hot"] - 500) <= total / 50
     assert all(w in ("hot", "warm") for w in got)

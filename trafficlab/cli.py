@@ -3,8 +3,8 @@
     python -m trafficlab site_pv --input /data/tables --output /data/reports/site_pv
     python -m trafficlab --list
 
-On a cluster, submit it with ``spark-submit -m trafficlab`` or call ``main``
-from a small driver script; the master then comes from the launcher.  The
+On a cluster, submit the script ``run_job.py`` with ``spark-submit``; the
+master then comes from the launcher.  The
 result is written as Parquet (or CSV / JSON with ``--format``) to ``--output``,
 which must not exist unless ``--replace`` is given.  Jobs that keep state (streams, merged tables) take
 ``--state`` for their working folder; without it they use a fresh folder

@@ -1,11 +1,12 @@
-"""Batch ingestion of landed lines into append-only tables, safe to rerun.
+"""Ingestion of landed lines into append-only tables, safe to rerun.
 
 Valid rows go to the feed's table and rejected lines to its quarantine table,
 both partitioned by the date in the landed file's path.  Before appending,
 the batch's line keys are compared with the keys already stored for the same
 file dates only (partition pruning), so rerunning a batch, or receiving a
 file again, adds nothing twice while the comparison reads a few partitions,
-not the whole table.
+not the whole table.  The streaming jobs append every micro-batch in the same
+way, so batch and stream can feed one table.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ def _only_new(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
     present = F.col(DATE_COL).isin(*[d for d in dates if d is not None])
     if None in dates:
         present = present | F.col(DATE_COL).isNull()
-    stored = spark.read.parquet(root).where(present).select(*KEY)
+    # The declared schema also reads a table that has no row yet.
+    stored = spark.read.schema(dated.schema).parquet(root).where(present).select(*KEY)
     return dated.join(stored, KEY, "left_anti")
 
 

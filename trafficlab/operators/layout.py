@@ -42,7 +42,7 @@ def partition_by_key(df: DataFrame, n: int, *keys: str) -> DataFrame:
 
 
 def partition_count(df: DataFrame) -> int:
-    """Number of partitions of ``df``'s plan (no job is run)."""
+    """Number of partitions of ``df``.  If its plan has a shuffle, adaptive execution runs it to tell."""
     return df.rdd.getNumPartitions()
 
 
@@ -51,9 +51,7 @@ def resize_partitions(df: DataFrame, n: int) -> tuple[DataFrame, int]:
 
     Returns the resized DataFrame and its partition count.
     """
-    current = partition_count(df)
-    resized = df.repartition(n) if n > current else df.coalesce(n)
-    return resized, partition_count(resized)
+    return (df.repartition(n) if n > partition_count(df) else df.coalesce(n)), n
 
 
 def persist_table(df: DataFrame, level: str = "memory_and_disk") -> DataFrame:

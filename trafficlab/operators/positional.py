@@ -23,7 +23,6 @@ row ``j`` lies in slice ``((j + 1) * n - 1) div N`` at position
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -111,11 +110,6 @@ def zip_ordered(left: DataFrame, left_order: Sequence, right: DataFrame, right_o
     return lp.join(rp, "idx")
 
 
-def slice_count_for(rows: int, rows_per_slice: int = 1_000_000, minimum: int = 8) -> int:
-    """Enough slices that one slice holds at most ``rows_per_slice`` rows."""
-    return max(minimum, math.ceil(rows / rows_per_slice))
-
-
 def zip_slices(left: DataFrame, right: DataFrame, func: Callable, schema: str,
                slice_col: str = "slice") -> DataFrame:
     """Apply ``func(left_slice, right_slice)`` to same-numbered slices.

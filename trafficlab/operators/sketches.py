@@ -1,46 +1,25 @@
 """Approximate answers in bounded memory: distinct counts and frequent words.
 
-``approx_distinct_per_key`` is Spark's HyperLogLog++ aggregate.  Its buffer is
-a fixed array of registers per group, merged across tasks, so memory does not
-grow with the number of distinct values and repeated rows change nothing.
-Small cardinalities are counted by the sketch's linear-counting range, which
-is nearly exact.
-
-``frequent_words`` finds heavy hitters with Misra-Gries summaries (Metwally et
-al. and Agarwal et al., "Mergeable summaries", 2012):
-
-1. Spark tokenizes the lines (JVM side) and hands each partition to
-   ``mapInArrow`` as Arrow batches;
-2. per partition, each batch's exact value counts are merged into a summary of
-   at most ``capacity`` counters: counts are added, then the
-   ``capacity + 1``-th largest count is subtracted and counters at or below 0
-   are dropped.  A counter never over-counts and under-counts by at most
-   ``n / (capacity + 1)`` for ``n`` tokens seen;
-3. the per-partition summaries (at most ``capacity`` rows each, plus a row with
-   the partition's token total) are summed per word by a normal aggregate.
-   The summed error is at most ``T / (capacity + 1)`` for ``T`` tokens.
-
-Words whose summed estimate reaches ``(support - 1 / (capacity + 1)) * T`` are
-reported: every word with a true count of at least ``support * T`` is among
-them, and no reported word has a true count below that bound minus the error.
+Both use Spark's own sketches, which are merged across tasks like any partial
+aggregate, so memory does not grow with the number of distinct values.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from trafficlab.session import checkpoint_root
+# 2 ** 12 registers: a standard error of about 1.6 %, and exact counts for small groups.
+LOG_REGISTERS = 12
+TRACKED_WORDS = 8192
 
-DEFAULT_RSD = 0.02
 
-
-def approx_distinct_per_key(df: DataFrame, keys, value: str, out: str = "uv_est",
-                            rsd: float = DEFAULT_RSD) -> DataFrame:
+def approx_distinct_per_key(df: DataFrame, keys, value: str, out: str = "uv_est") -> DataFrame:
     """Estimated distinct non-null ``value`` per key, as a double."""
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).cast("double").alias(out))
+    # The sketch ignores empty strings, so every value gets a first letter.
+    sketch = F.hll_sketch_agg(F.concat(F.lit("v"), F.col(value).cast("string")), LOG_REGISTERS)
+    return df.groupBy(*keys).agg(F.hll_sketch_estimate(sketch).cast("double").alias(out))
 
 
 APPROX_SITE_UV_EXACT_SQL = """
@@ -52,66 +31,18 @@ SELECT page_id, CAST(count(DISTINCT user_id) AS DOUBLE) AS uv_est FROM user_log
 WHERE user_id IS NOT NULL AND NOT contains(user_id, 'null') GROUP BY page_id
 """
 
-_SUMMARY_SCHEMA = T.StructType([
-    T.StructField("word", T.StringType()),
-    T.StructField("n", T.LongType()),
-])
-
-
-def misra_gries_partition(capacity: int, column: str = "word"):
-    """A ``mapInArrow`` function: one bounded summary per partition.
-
-    Emits ``(word, estimate)`` rows and one ``(null, tokens seen)`` row.
-    """
-    def run(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        words, counts = pa.array([], pa.string()), np.zeros(0, dtype=np.int64)
-        total = 0
-        for batch in batches:
-            col = pc.drop_null(batch.column(batch.schema.get_field_index(column)))
-            total += len(col)
-            if len(col) == 0:
-                continue
-            vc = pc.value_counts(col)
-            merged = pa.table({
-                "word": pa.concat_arrays([words, vc.field("values")]),
-                "n": pa.concat_arrays([pa.array(counts), vc.field("counts").cast(pa.int64())]),
-            }).group_by("word").aggregate([("n", "sum")])
-            words = merged.column("word").combine_chunks()
-            counts = merged.column("n_sum").to_numpy()
-            if len(counts) > capacity:
-                cut = np.partition(counts, len(counts) - capacity - 1)[len(counts) - capacity - 1]
-                keep = counts > cut
-                words = words.filter(pa.array(keep))
-                counts = counts[keep] - cut
-        yield pa.RecordBatch.from_arrays(
-            [pa.concat_arrays([words, pa.array([None], pa.string())]),
-             pa.array(np.append(counts, total), pa.int64())],
-            names=["word", "n"])
-    return run
-
 
-def frequent_words(words: DataFrame, support: float = 0.01, capacity: int = 1000,
-                   column: str = "word") -> DataFrame:
-    """Words with an estimated share of at least ``support`` of all tokens.
+def frequent_words(words: DataFrame, support: float = 0.01, column: str = "word") -> DataFrame:
+    """``word, n_est`` of the words that make up at least ``support`` of all tokens.
 
-    ``words`` has one row per token in ``column``.  Returns ``word, n_est``.
-    The summed summaries are checkpointed once (they are small: at most
-    ``capacity`` rows per input partition), so the token total and the
-    estimates come from the same single pass over the input.
+    ``words`` has one row per token.  Fewer than ``2 / support`` words can hold
+    half that share, so asking the sketch for as many loses none.  Estimates are
+    off by a few tokens in ``TRACKED_WORDS`` at most; a word that misses the
+    share by no more than that may be reported too.
     """
-    checkpoint_root(words.sparkSession)
-    summaries = (words.select(column)
-                      .mapInArrow(misra_gries_partition(capacity, column), _SUMMARY_SCHEMA)
-                      .groupBy("word").agg(F.sum("n").alias("n_est"))
-                      .checkpoint(eager=True))
-    total_row = summaries.where(F.col("word").isNull()).select("n_est").first()
-    total = total_row[0] if total_row else 0
-    if not total:
-        return summaries.where(F.lit(False)).select("word", "n_est")
-    threshold = (support - 1.0 / (capacity + 1)) * total
-    return (summaries.where(F.col("word").isNotNull() & (F.col("n_est") >= threshold))
-                     .select("word", F.col("n_est").cast("long").alias("n_est")))
+    most = int(2 / support)
+    top = words.where(F.col(column).isNotNull()).agg(
+        F.expr(f"approx_top_k({column}, {most}, {TRACKED_WORDS})").alias("top"), F.count(column).alias("total"))
+    return (top.select("total", F.explode("top").alias("w"))
+               .where(F.col("w.count") >= (support - 4 / TRACKED_WORDS) * F.col("total"))
+               .select(F.col("w.item").alias("word"), F.col("w.count").cast("long").alias("n_est")))

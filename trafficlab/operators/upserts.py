@@ -11,14 +11,15 @@ code here removes files.
 * ``merge_latest_versions``: the next version keeps one row per key by a
   commutative, idempotent rule (the greatest ``updated_at``, then the greatest
   value, null lowest), so batch order and repeated batches do not matter.
-* ``replace_keys``: the next version takes the batch's rows for the keys the
-  batch holds and keeps the other rows, so reloading a day replaces it.
+* ``read_parts``: a table of independent parts (one per day), each a
+  ``VersionedTable`` of its own, so a load rewrites only its own part.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,20 +74,29 @@ class VersionedTable:
     def _path(self, version: int) -> str:
         return f"{self.root}/v{version:08d}"
 
-    def current(self) -> DataFrame:
-        versions = self.versions()
-        if not versions:
+    def _read(self, version: int | None) -> DataFrame:
+        if version is None:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._path(versions[-1]))
+        return self.spark.read.schema(self.schema).parquet(self._path(version))
 
-    def commit(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version; returns its number."""
-        data = df.select(*[f.name for f in self.schema.fields])
+    def current(self) -> DataFrame:
+        return self._read(max(self.versions(), default=None))
+
+    def update(self, change: Callable[[DataFrame], DataFrame]) -> int:
+        """Write ``change(current rows)`` as the next version; returns its number.
+
+        When another writer takes that number first, the change is applied
+        again to what it wrote, so no writer's rows are lost.
+        """
+        columns = [f.name for f in self.schema.fields]
         while True:
-            versions = self.versions()
-            nxt = (versions[-1] + 1) if versions else 1
-            if write_once(data, self._path(nxt)):
-                return nxt
+            latest = max(self.versions(), default=None)
+            if write_once(change(self._read(latest)).select(*columns), self._path((latest or 0) + 1)):
+                return (latest or 0) + 1
+
+    def commit(self, df: DataFrame) -> int:
+        """Write ``df`` as the next version, whatever the table holds; returns its number."""
+        return self.update(lambda current: df)
 
 
 def latest_per_key(df: DataFrame, key: str, time_col: str, value_col: str) -> DataFrame:
@@ -101,14 +111,15 @@ def merge_latest_versions(table: VersionedTable, batch: DataFrame, key: str,
                           time_col: str, value_col: str) -> int:
     """Merge ``batch`` into ``table`` keeping the latest version per key; returns the version."""
     cols = [f.name for f in table.schema.fields]
-    merged = latest_per_key(table.current().select(*cols).unionByName(batch.select(*cols)),
-                            key, time_col, value_col)
-    return table.commit(merged)
+    return table.update(lambda current: latest_per_key(
+        current.select(*cols).unionByName(batch.select(*cols)), key, time_col, value_col))
 
 
-def replace_keys(table: VersionedTable, batch: DataFrame, keys: list[str]) -> int:
-    """Next version: the batch's rows, plus the current rows whose keys the batch lacks."""
-    cols = [f.name for f in table.schema.fields]
-    fresh = batch.select(*cols)
-    kept = table.current().select(*cols).join(fresh.select(*keys).distinct(), keys, "left_anti")
-    return table.commit(kept.unionByName(fresh))
+
+def read_parts(spark: SparkSession, root: str, parts: list[str], schema: T.StructType) -> DataFrame:
+    """The current rows of several versioned tables under ``root``, read as one table."""
+    paths = []
+    for part in parts:
+        table = VersionedTable(spark, f"{root}/{part}", schema)
+        paths += [table._path(v) for v in table.versions()[-1:]]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlab.operators import ingest
+from trafficlab.session import work_path
 from trafficlab.sources import landing
 from trafficlab.sources.tables import read_table
 
@@ -17,13 +18,12 @@ def read_access_log(spark: SparkSession, data_dir: str, table_root: str | None =
                     quarantine_root: str | None = None) -> DataFrame:
     """Typed access-log rows from the landed access feed, one per line key.
 
-    With ``table_root`` the new valid rows are also appended there and the
-    rejected lines to ``quarantine_root`` (see ``operators.ingest``).
+    New valid rows are appended to ``table_root`` and rejected lines to
+    ``quarantine_root`` (see ``operators.ingest``), by default in the work folder.
     """
     lines = _landing(spark, data_dir)
-    if table_root:
-        ingest.append_landed(spark, lines, "access", table_root,
-                             quarantine_root or table_root.rstrip("/") + "_quarantine")
+    table_root = table_root or work_path(spark, "access_log")
+    ingest.append_landed(spark, lines, "access", table_root, quarantine_root or table_root.rstrip("/") + "_quarantine")
     return landing.read_access_log(lines)
 
 
@@ -31,13 +31,12 @@ def read_user_log(spark: SparkSession, data_dir: str, table_root: str | None = N
                   quarantine_root: str | None = None) -> DataFrame:
     """Typed user-log rows from the landed user feed, one per line key.
 
-    With ``table_root`` the new valid rows are also appended there and the
-    rejected lines to ``quarantine_root``.
+    New valid rows are appended to ``table_root`` and rejected lines to
+    ``quarantine_root``, by default in the work folder.
     """
     lines = _landing(spark, data_dir)
-    if table_root:
-        ingest.append_landed(spark, lines, "user", table_root,
-                             quarantine_root or table_root.rstrip("/") + "_quarantine")
+    table_root = table_root or work_path(spark, "user_log")
+    ingest.append_landed(spark, lines, "user", table_root, quarantine_root or table_root.rstrip("/") + "_quarantine")
     return landing.read_user_log(lines)
 
 

@@ -41,8 +41,12 @@ def catalog_batches(catalog: DataFrame, period: str = "month") -> dict:
     Only the list of periods reaches the driver; each batch stays a lazy filter.
     """
     start = F.date_trunc(period, "updated_at")
-    periods = [r[0] for r in catalog.select(start).distinct().orderBy(1).collect()]
-    return {p: catalog.where(start == F.lit(p)) for p in periods}
+    periods = [tuple(r) for r in catalog.select(start, start + F.expr(f"INTERVAL 1 {period}")).distinct()
+                                        .orderBy(1).collect()]
+    at = F.col("updated_at")
+    # Plain comparisons with the bounds let the scan skip the other periods.
+    return {p: catalog.where(at.isNull() if p is None else (at >= F.lit(p)) & (at < F.lit(after)))
+            for p, after in periods}
 
 
 def catalog_current_merge(spark: SparkSession, data_dir: str, root: str | None = None,
@@ -54,42 +58,24 @@ def catalog_current_merge(spark: SparkSession, data_dir: str, root: str | None =
     return table.current()
 
 
-def daily_stats_table(spark: SparkSession, root: str) -> upserts.VersionedTable:
-    return upserts.VersionedTable(spark, root, DAILY_STATS_SCHEMA)
-
-
-def load_daily_stats(spark: SparkSession, access: DataFrame, table: upserts.VersionedTable,
-                     days: Iterable) -> None:
-    """Replace the stats of every (date, site) of ``days`` with fresh values.
-
-    One job computes the fresh stats of all given dates and merges them by
-    (event_date, site); rows of other dates are kept.  Giving a date twice, or
-    loading it again later, gives the same values.
-    """
-    wanted = sorted(set(days))
-    if not wanted:
-        return
-    dates = [F.lit(d).cast("date") for d in wanted]
-    fresh = traffic.daily_site_pv_uv(access.where(F.col("event_date").isin(*dates)))
-    upserts.replace_keys(table, fresh, ["event_date", "site"])
-
-
 def log_dates(access: DataFrame) -> list:
     return [r[0] for r in access.select("event_date").distinct().orderBy("event_date").collect()]
 
 
-def load_dates(spark: SparkSession, access: DataFrame, root: str, days: Iterable,
-               per_load: int = 1) -> DataFrame:
-    """Load ``days`` in the given order, ``per_load`` dates per job; return the table."""
-    table = daily_stats_table(spark, root)
-    days = list(days)
-    for i in range(0, len(days), per_load):
-        load_daily_stats(spark, access, table, days[i:i + per_load])
-    return table.current()
+def load_dates(access: DataFrame, root: str, days: Iterable) -> None:
+    """Replace the stats of each date of ``days``, one at a time, leaving all other dates as they are.
+
+    Every date is a part of its own under ``root``, so a load costs what its
+    date holds, and loading a date again gives the same values.
+    """
+    for day in days:
+        fresh = traffic.daily_site_pv_uv(access.where(F.col("event_date").eqNullSafe(F.lit(day).cast("date"))))
+        upserts.VersionedTable(access.sparkSession, f"{root}/{day}", DAILY_STATS_SCHEMA).commit(fresh)
 
 
 def site_daily_stats_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load every log date of the access log into the daily stats table in one job."""
-    access = read_table(spark, data_dir, "access_log")
+    """Load the access log into the daily stats table, one log date at a time."""
+    access, root = read_table(spark, data_dir, "access_log"), root or work_path(spark, "site_daily_stats")
     days = log_dates(access)
-    return load_dates(spark, access, root or work_path(spark, "site_daily_stats"), days, per_load=len(days) or 1)
+    load_dates(access, root, days)
+    return upserts.read_parts(spark, root, [str(day) for day in days], DAILY_STATS_SCHEMA)

@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from trafficlab.operators import upserts
 from trafficlab.session import path_exists, work_path
-from trafficlab.sources.landing import ACCESS_FIELDS, KEY, USER_FIELDS
 from trafficlab.sources.tables import read_table
 from trafficlab.streaming import jobs
 
@@ -42,7 +41,7 @@ def ingest_landing_stream(spark: SparkSession, data_dir: str, root: str | None =
     root = _root(spark, "ingest_access", root)
     paths = jobs.IngestPaths(f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint")
     jobs.ingest_landed_feed(jobs.table_stream(spark, data_dir, "landing_lines"), "access", paths)
-    return jobs.read_ingested(spark, paths.table, KEY + ACCESS_FIELDS)
+    return jobs.read_ingested(spark, paths.table, "access")
 
 
 def ingest_user_log_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -50,7 +49,7 @@ def ingest_user_log_stream(spark: SparkSession, data_dir: str, root: str | None
     root = _root(spark, "ingest_user", root)
     paths = jobs.IngestPaths(f"{root}/table", f"{root}/quarantine", f"{root}/checkpoint")
     jobs.ingest_landed_feed(jobs.table_stream(spark, data_dir, "landing_lines"), "user", paths)
-    return jobs.read_ingested(spark, paths.table, KEY + USER_FIELDS)
+    return jobs.read_ingested(spark, paths.table, "user")
 
 
 def _counts(spark: SparkSession, stream: DataFrame, root: str, keys: list[str], values: list[str]) -> DataFrame:
@@ -101,12 +100,10 @@ def stream_click_categories(spark: SparkSession, data_dir: str, root: str | None
 
 
 def stream_windowed_site_pv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Closed ten-minute windows of views per site, with a one-hour watermark."""
-    root = _root(spark, "stream_windowed_site_pv", root)
+    """Ten-minute windows of views per site, open ones included; rows over an hour late are dropped."""
     counts = jobs.windowed_site_pv_stream(jobs.table_stream(spark, data_dir, "access_log"))
-    jobs.append_to_files(counts, f"{root}/result", f"{root}/checkpoint")
-    return spark.read.parquet(f"{root}/result").select("site", "window_start", "window_end", "pv")
-
+    return _counts(spark, counts, _root(spark, "stream_windowed_site_pv", root),
+                   ["site", "window_start", "window_end"], ["pv"])
 
 
 def stream_site_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

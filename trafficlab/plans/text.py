@@ -10,6 +10,7 @@ from trafficlab.operators import positional, sampling, words
 from trafficlab.sources.tables import read_table
 
 LINE_ORDER = ["file_name", "line_no"]
+SLICES = 8
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,19 +59,19 @@ def index_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_in_slice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slice (of 8) and position within the slice of every ordered line."""
-    sliced = positional.assign_slices(_lines(spark, data_dir), LINE_ORDER, 8)
+    sliced = positional.assign_slices(_lines(spark, data_dir), LINE_ORDER, SLICES)
     return sliced.select("file_name", "line_no", "slice", "pos")
 
 
 def slice_heads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first line of each non-empty slice (of 8)."""
-    heads = positional.slice_heads(_lines(spark, data_dir), LINE_ORDER, 8)
+    heads = positional.slice_heads(_lines(spark, data_dir), LINE_ORDER, SLICES)
     return heads.select("slice", "file_name", "line_no", "value")
 
 
 def slice_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ordered line labelled ``slice|text``."""
-    return positional.slice_labels(_lines(spark, data_dir), LINE_ORDER, "value", 8)
+    return positional.slice_labels(_lines(spark, data_dir), LINE_ORDER, "value", SLICES)
 
 
 def zip_ordered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,31 +99,28 @@ SLICE_SUMMARY_SCHEMA = T.StructType([
 
 
 def summarize_slice_pair(lines, toks):
-    """User function of ``zip_slices``: sizes and first items of one slice pair."""
+    """User function of ``zip_slices``: one row from the summaries of a pair of slices."""
     import pandas as pd
-    frame = lines if len(lines) else toks
-    slice_no = int(frame["slice"].iloc[0]) if len(frame) else -1
-    first_line = lines.sort_values("pos")["value"].iloc[0] if len(lines) else None
-    first_token = toks.sort_values("pos")["word"].iloc[0] if len(toks) else None
-    return pd.DataFrame([{"slice": slice_no, "lines": len(lines), "tokens": len(toks),
-                          "first_line": first_line, "first_token": first_token}])
+    pair = {"slice": int((lines if len(lines) else toks)["slice"].iloc[0])}
+    for side, count, first in ((lines, "lines", "first_line"), (toks, "tokens", "first_token")):
+        pair |= {count: int(side["n"].iloc[0]) if len(side) else 0, first: side["first"].iloc[0] if len(side) else None}
+    return pd.DataFrame([pair])[["slice", "lines", "tokens", "first_line", "first_token"]]
 
 
 def zip_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine same-numbered slices of the ordered lines and of their tokens.
 
     Lines are sliced in file and line order, tokens in file, line and place
-    order, into the same number of slices; slice sizes differ between the two.
-    The user function summarizes each pair.  The slice count grows with the
-    input so that no slice exceeds about a million rows.
+    order, into eight slices each; slice sizes differ between the two.  Spark
+    summarizes every slice, and the user function gets one row per side.
     """
     lines = _lines(spark, data_dir)
     toks = words.tokenize_lines(lines)
-    n = positional.slice_count_for(toks.count())
-    left = positional.assign_slices(lines, LINE_ORDER, n)
-    right = positional.assign_slices(toks, ["file_name", "line_no", "pos"], n, pos_col="tpos")
-    right = right.select("slice", F.col("tpos").alias("pos"), "word")
-    return positional.zip_slices(left.select("slice", "pos", "value"), right,
+    left = positional.assign_slices(lines, LINE_ORDER, SLICES)
+    right = positional.assign_slices(toks, ["file_name", "line_no", "pos"], SLICES, pos_col="tpos")
+    summary = lambda side, pos, value: side.groupBy("slice").agg(
+        F.count(F.lit(1)).alias("n"), F.min_by(value, pos).alias("first"))
+    return positional.zip_slices(summary(left, "pos", "value"), summary(right, "tpos", "word"),
                                  summarize_slice_pair, SLICE_SUMMARY_SCHEMA)
 
 

@@ -118,4 +118,10 @@ def move_into_place(spark: SparkSession, source: str, target: str) -> bool:
     if fs.exists(dst):
         return False
     fs.mkdirs(dst.getParent())
-    return bool(fs.rename(src, dst))
+    moved = bool(fs.rename(src, dst))
+    # If ``target`` appeared meanwhile, some file systems move the source into it: take it out again.
+    nested = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst, src.getName())
+    if moved and fs.exists(nested):
+        fs.rename(nested, src)
+        return False
+    return moved

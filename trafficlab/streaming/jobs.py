@@ -9,7 +9,7 @@ checkpoint, so no input row is lost or counted twice.
 
 Result tables are published in one of two ways:
 
-* append-only results (ingested rows, joined clicks, closed windows) use the
+* append-only results (joined clicks, closed sessions) use the
   Parquet file sink, whose commit log makes each micro-batch's files visible
   exactly once;
 * running counts run in update mode: each batch writes only the keys it
@@ -35,13 +35,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trafficlab.functions.text import single_space_tokens
 from trafficlab.functions.users import is_identified
-from trafficlab.operators import traffic, upserts
+from trafficlab.operators import ingest, traffic, upserts
 from trafficlab.operators.sessions import SESSION_GAP_MS
 from trafficlab.operators.ranking import top_n_per_group
 from trafficlab.session import is_directory
-from trafficlab.sources.landing import (ACCESS_FIELDS, KEY, USER_FIELDS, check_access_lines, check_user_lines,
-                                       file_date)
-from trafficlab.sources.tables import SCHEMAS, table_path
+from trafficlab.sources.landing import parse_feed
+from trafficlab.sources.tables import LANDING_LINES, SCHEMAS, table_path
 
 
 def table_stream(spark: SparkSession, source: str, name: str,
@@ -84,49 +83,27 @@ class IngestPaths:
     checkpoint: str
 
 
-_FEEDS = {"access": (check_access_lines, ACCESS_FIELDS),
-          "user": (check_user_lines, USER_FIELDS)}
-
-
 def ingest_landed_feed(lines: DataFrame, feed: str, paths: IngestPaths,
-                       available_now: bool = True, wait: bool = True,
-                       redelivery_horizon: str | None = None) -> StreamingQuery:
+                       available_now: bool = True, wait: bool = True) -> StreamingQuery:
     """Parse landed lines of ``feed``; append valid rows and quarantine the rest.
 
-    Lines are deduplicated on ``(file_name, line_no)`` with streaming state, so
-    a file delivered twice, in the same or a later batch, is ingested once.
-    By default every key ever seen is kept (exact for any redelivery delay).
-    With ``redelivery_horizon`` (say ``"3 days"``) the file's date is the event
-    time and keys are dropped from the state once the watermark passes it, so
-    the state stays bounded; a copy arriving later than that is not caught.
-    Each batch's rows are written once to a folder named by the batch id; a
-    batch re-run after a failure finds its folder in place and writes nothing
-    (the re-run has the same offsets and state, so the same rows).
+    Each batch is compared with the lines already stored for the same file
+    dates, so a line is stored once however often and however late its file
+    arrives, and the stream keeps no state of its own.  A batch that is run
+    again after a failure appends only what is missing.
     """
-    check, fields = _FEEDS[feed]
-    keyed = lines.where(F.col("feed") == feed).select(*KEY, "value")
-    if redelivery_horizon:
-        keyed = (keyed.withColumn("_tl_day", file_date("file_name").cast("timestamp"))
-                      .withWatermark("_tl_day", redelivery_horizon)
-                      .dropDuplicatesWithinWatermark(KEY)
-                      .drop("_tl_day"))
-    else:
-        keyed = keyed.dropDuplicates(KEY)
-    checked = check(keyed)
-
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        upserts.write_once(batch.where(F.col("reason").isNull()).select(*KEY, *fields),
-                           f"{paths.table}/batch={batch_id}")
-        upserts.write_once(batch.where(F.col("reason").isNotNull()).select(*KEY, "value", "reason"),
-                           f"{paths.quarantine}/batch={batch_id}")
+        ingest.append_landed(batch.sparkSession, batch, feed, paths.table, paths.quarantine)
         batch.unpersist()
 
-    return _run(_start(checked.writeStream.foreachBatch(write), paths.checkpoint, available_now), wait)
+    return _run(_start(lines.writeStream.foreachBatch(write), paths.checkpoint, available_now), wait)
 
 
-def read_ingested(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(root).select(*columns)
+def read_ingested(spark: SparkSession, root: str, feed: str) -> DataFrame:
+    """The appended rows of ``feed``; no rows if nothing valid has arrived."""
+    rows = parse_feed(spark.createDataFrame([], LANDING_LINES), feed)[0]
+    return spark.read.schema(rows.schema).parquet(root).select(*rows.columns)
 
 
 # --- running aggregates ----------------------------------------------------------------
@@ -213,7 +190,7 @@ def windowed_site_pv_stream(access: DataFrame, window: str = "10 minutes",
                             watermark: str = "1 hour") -> DataFrame:
     """Views per site in event-time windows; rows later than the watermark are dropped.
 
-    A window is emitted once, when the watermark passes its end (append mode).
+    In update mode a window is published as soon as it has rows, and again when it changes.
     """
     timed = access.select("site", F.timestamp_millis("ts_ms").alias("ts"))
     counts = (timed.withWatermark("ts", watermark)
