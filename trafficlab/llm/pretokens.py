@@ -11,11 +11,12 @@ from __future__ import annotations
 
 import re
 from array import array
+from itertools import chain
 
 from tokenizers import Tokenizer
 
-# A worker forgets its words when it holds this many (about 150 bytes each).
-MAX_WORDS = 2_000_000
+# A worker remembers about this many words (about 200 bytes each).
+MAX_WORDS = 600_000
 
 # A space that a visible character follows always starts a new pre-token of a
 # byte-level vocabulary, and the space belongs to that pre-token.
@@ -67,15 +68,16 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Native-order unsigned 32-bit ids of every text."""
-        if len(self.words) > MAX_WORDS:
-            self.words = {"": b""}
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        codes = [list(map(self.words.get, pieces)) for pieces in split]
-        unseen = [k for k, found in enumerate(codes) if None in found]
-        self._learn({word for k in unseen for word, code in zip(split[k], codes[k]) if code is None})
-        for k in unseen:
-            codes[k] = map(self.words.__getitem__, split[k])
-        return [b"".join(found) for found in codes]
+        new = {*chain.from_iterable(split)}.difference(self.words)
+        full = len(self.words) > MAX_WORDS
+        known = len(self.words)
+        self._learn(new)
+        codes = [b"".join(map(self.words.__getitem__, pieces)) for pieces in split]
+        if full:  # the words met first are the frequent ones, so later ones make room again
+            for _ in range(len(self.words) - known):
+                self.words.popitem()
+        return codes
 
 
 _ENCODERS: dict[str, WordEncoder] = {}

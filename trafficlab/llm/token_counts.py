@@ -10,7 +10,6 @@ every document costs one row per block of text, not one per occurrence.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,51 +23,65 @@ from trafficlab.llm.corpus import id_and_text, read, text_slices, tokenizer_path
 from trafficlab.llm.pretokens import space_led_pieces
 
 # A task hands on its frequencies after this many (document, piece) pairs.
-BLOCK_PAIRS = 2_000_000
+BLOCK_PAIRS = 1_500_000
 # Partial sums are handed on when a task holds this many.
-MAX_SUMS = 1_000_000
-
-_FREQUENCIES = "piece string, base long, docs binary, times binary"
-
-
-def _block(docs_of: dict[str, list[int]], times_of: dict[str, list[int]], base: int) -> Iterator[pa.RecordBatch]:
-    pieces = list(docs_of)
-    for start in range(0, len(pieces), 50_000):
-        part = pieces[start:start + 50_000]
-        yield pa.record_batch({
-            "piece": pa.array(part, pa.string()),
-            "base": pa.array(np.full(len(part), base, np.int64)),
-            "docs": pa.array([np.array(docs_of[p], "<u4").tobytes() for p in part], pa.binary()),
-            "times": pa.array([np.array(times_of[p], "<u4").tobytes() for p in part], pa.binary())})
+MAX_SUMS = 500_000
+
+# A piece's use in a document.
+_USE = np.dtype([("doc_id", "<i8"), ("n", "<u4")])
+
+
+class _Block:
+    """How often each piece occurs in each document of a run of texts."""
+
+    def __init__(self):
+        self.pieces: list[str] = []
+        self.number: dict[str, int] = {}
+        self.opening: dict[str, int] = {}
+        self.held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
+        self.pairs = 0
+
+    def _numbers(self, known: dict[str, int], found: list[str], before: str) -> np.ndarray:
+        for piece in set(found).difference(known):
+            known[piece] = len(self.pieces)
+            self.pieces.append(before + piece)
+        return np.fromiter(map(known.__getitem__, found), np.int64, len(found))
+
+    def add(self, doc_ids: np.ndarray, texts: list[str]) -> None:
+        split = [space_led_pieces(text) for text in texts]
+        first = self._numbers(self.opening, [pieces[0] for pieces in split], "")
+        rest = self._numbers(self.number, [piece for pieces in split for piece in pieces[1:]], " ")
+        row = np.r_[np.arange(len(split)), np.repeat(np.arange(len(split)), [len(pieces) - 1 for pieces in split])]
+        pairs, times = np.unique((row << 32) | np.r_[first, rest], return_counts=True)
+        self.held.append((pairs & 0xFFFFFFFF, doc_ids[pairs >> 32], times))
+        self.pairs += len(pairs)
+
+    def rows(self) -> Iterator[pa.RecordBatch]:
+        """One row per piece with its uses, back to back."""
+        number, docs, times = map(np.concatenate, zip(*self.held))
+        order = np.argsort(number, kind="stable")
+        number = number[order]
+        uses = np.empty(len(order), _USE)
+        uses["doc_id"], uses["n"] = docs[order], times[order]
+        cuts = np.flatnonzero(np.r_[True, number[1:] != number[:-1], True])
+        batch = pa.record_batch({
+            "piece": pa.array([self.pieces[i] for i in number[cuts[:-1]].tolist()], pa.string()),
+            "uses": pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [
+                None, pa.py_buffer((_USE.itemsize * cuts).astype(np.int32)), pa.py_buffer(uses)])})
+        for start in range(0, batch.num_rows, 50_000):
+            yield batch.slice(start, 50_000)
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block of documents: each piece with the documents it is in and how often.
-
-    Documents are written as 32-bit distances from the block's first id; an id
-    out of that range starts another block.
-    """
-    docs_of: dict[str, list[int]] = {}
-    times_of: dict[str, list[int]] = {}
-    base, pairs = None, 0
+    """Per block of documents: each piece with the documents it is in and how often."""
+    block = _Block()
     for batch in text_slices(batches):
-        for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-            if base is not None and (pairs > BLOCK_PAIRS or not 0 <= doc_id - base < 2**32):
-                yield from _block(docs_of, times_of, base)
-                docs_of, times_of, base, pairs = {}, {}, None, 0
-            base = doc_id if base is None else base
-            pieces = space_led_pieces(text)
-            counts = Counter(pieces[1:])
-            keyed = [(" " + piece, n) for piece, n in counts.items()] + [(pieces[0], 1)]
-            pairs += len(keyed)
-            for piece, n in keyed:
-                if piece in docs_of:
-                    docs_of[piece].append(doc_id - base)
-                    times_of[piece].append(n)
-                else:
-                    docs_of[piece], times_of[piece] = [doc_id - base], [n]
-    if base is not None:
-        yield from _block(docs_of, times_of, base)
+        block.add(np.array(batch.column("doc_id").to_pylist(), np.int64), batch.column("text").to_pylist())
+        if block.pairs > BLOCK_PAIRS:
+            yield from block.rows()
+            block = _Block()
+    if block.held:
+        yield from block.rows()
 
 
 def _summed(definition: str):
@@ -92,12 +105,10 @@ def _summed(definition: str):
                                                                            add_special_tokens=False)]
             size = np.array([last_size, *sizes], np.int64)[np.cumsum(first)]
             last, last_size = pieces[-1], int(size[-1])
-            docs = np.frombuffer(b"".join(batch["docs"]), "<u4").astype(np.int64)
-            times = np.frombuffer(b"".join(batch["times"]), "<u4").astype(np.int64)
-            per_row = batch["docs"].str.len().to_numpy() // 4
-            held.append(pd.DataFrame({"doc_id": docs + np.repeat(batch["base"].to_numpy(), per_row),
-                                      "n_tokens": times * np.repeat(size, per_row)}))
-            rows += len(docs)
+            uses = np.frombuffer(b"".join(batch["uses"]), _USE)
+            per_row = batch["uses"].str.len().to_numpy() // _USE.itemsize
+            held.append(pd.DataFrame({"doc_id": uses["doc_id"], "n_tokens": uses["n"] * np.repeat(size, per_row)}))
+            rows += len(uses)
             if rows > MAX_SUMS:
                 held = [total()]
                 rows = len(held[0])
@@ -120,7 +131,7 @@ def count_tokens(docs: DataFrame, definition: str, limit: int = 1024) -> DataFra
     document has more than ``limit`` tokens.
     """
     texts = id_and_text(docs)
-    sums = (texts.mapInArrow(_frequencies, _FREQUENCIES)
+    sums = (texts.mapInArrow(_frequencies, "piece string, uses binary")
                  .repartition("piece").sortWithinPartitions("piece")
                  .mapInPandas(_summed(definition), "doc_id long, n_tokens long"))
     lengths = texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
