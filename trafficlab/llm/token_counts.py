@@ -23,7 +23,7 @@ from trafficlab.llm.corpus import id_and_text, read, text_slices, tokenizer_path
 from trafficlab.llm.pretokens import space_led_pieces
 
 # A task hands on its frequencies after this many (document, piece) pairs.
-BLOCK_PAIRS = 1_500_000
+BLOCK_PAIRS = 1_000_000
 # Partial sums are handed on when a task holds this many.
 MAX_SUMS = 500_000
 
