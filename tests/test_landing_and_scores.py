@@ -118,3 +118,12 @@ def test_batch_append_is_idempotent(spark, sf001, fresh_dir):
     stored = spark.read.parquet(table).select(*valid.columns)
     assert sorted(map(repr, stored.collect())) == sorted(map(repr, valid.collect()))
     assert spark.read.parquet(quarantine).count() == rejected.count()
+
+
+def test_invalid_scores_are_quarantined_unchanged(spark, sf001, fresh_dir):
+    from trafficlab.plans import scores as jobs
+    from trafficlab.sources.tables import read_table
+    valid = jobs.parse_class_scores(spark, sf001, f"{fresh_dir}/rejected")
+    rejected, table = spark.read.parquet(f"{fresh_dir}/rejected"), read_table(spark, sf001, "class_scores")
+    assert rejected.count() > 0 and valid.count() + rejected.count() == table.count()
+    assert rejected.exceptAll(table).count() == 0

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlab.operators import scores
+from trafficlab.session import work_path
 from trafficlab.sources.tables import read_table
 
 
@@ -12,9 +13,14 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "class_scores")
 
 
-def parse_class_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid integer scores per class (invalid lines are quarantined)."""
-    return scores.valid_scores(_scores(spark, data_dir))
+def parse_class_scores(spark: SparkSession, data_dir: str, quarantine_root: str | None = None) -> DataFrame:
+    """Valid integer scores per class.
+
+    Invalid rows are appended, unchanged, to ``quarantine_root``, by default in the work folder.
+    """
+    valid, rejected = scores.parse_scores(_scores(spark, data_dir))
+    rejected.write.mode("append").parquet(quarantine_root or work_path(spark, "class_scores_quarantine"))
+    return valid
 
 
 def top_scores_per_class(spark: SparkSession, data_dir: str) -> DataFrame:
