@@ -236,6 +236,16 @@ def test_personal_data_by_pattern_and_by_company(spark):
     assert clean[0] == "Call  at [email] today" and clean[20] == letters[20]
 
 
+def test_revealing_words_far_from_the_entity(spark):
+    # Made-up letters: the surname stands in greeting and signature, the address in between.
+    filler = "we write about the order " * 10
+    letters = {i: f"Dear Kowalski, {filler} box0@mail.test {filler} Yours, Kowalski." for i in range(6)}
+    letters |= {i: f"Dear reader, {filler}. Yours, the shop" for i in range(20, 80)}
+    clean = {r.doc_id: r.text for r in personal_data.sanitised(table(spark, letters)).collect()}
+    assert clean[0] == letters[0].replace("Kowalski", "").replace("box0@mail.test", "[email]")
+    assert clean[20] == letters[20]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA + ", lang string")
     for result in (repeats.without_repeats(none), similar.similar_groups(none), lines.repeated_lines(none),

@@ -1,16 +1,16 @@
 """Finding personal data and the words that give it away.
 
 E-mail addresses, IP addresses, card numbers and phone numbers are found by
-pattern.  They are the protected entities.  A word near an entity may reveal it
-even when the entity itself is masked: if most documents with the word also
-show the entity beside it, reading the word is nearly as good as reading the
+pattern.  They are the protected entities.  A word may reveal an entity even
+when the entity itself is masked: if most documents with the word also show the
+entity, anywhere in the text, reading the word is nearly as good as reading the
 entity.  Over the whole corpus this is measured as the share of the entity's
 information that the word carries,
 
     log(N * n(word, entity) / (n(word) * n(entity))) / log(N / n(entity)),
 
 with ``N`` documents and ``n`` counting documents.  Words that carry more than
-the threshold are marked too, next to every mention of that entity.
+the threshold are marked too, at every place in the documents with that entity.
 
 Everything here is built from SQL functions, so it runs inside Spark's own
 execution without a Python process.
@@ -18,17 +18,16 @@ execution without a Python process.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlab.llm.corpus import id_and_text, let, read, saved
-from trafficlab.operators.joins import size_checked_broadcast
 
 KINDS = ["email", "ip", "card", "phone"]
-# Characters on either side of an entity in which words may reveal it.
-NEARBY = 60
 THRESHOLD = 0.8
-# A word must stand beside the entity in this many documents to be evidence.
+# A word must share this many documents with the entity to be evidence.
 MIN_DOCUMENTS = 3
 
 # Control characters that mark matches; a text's own are replaced first.
@@ -41,13 +40,14 @@ EMAIL = rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = rf"(?<![0-9{_JOINT}])[0-9](?:{_JOINT}?[0-9]){{13,18}}+(?![0-9{_JOINT}])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
+WORD = r"(?<=\P{L})\p{L}{3,}+(?=\P{L})"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 
 _SPAN = "struct<start:int,end:int,value:string>"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """Array of ``start, end, value`` of the pattern's matches, in characters from 0."""
+def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """Array of ``start, end, value`` of the pattern's ``wanted`` matches, in characters from 0."""
     parts = F.split(F.regexp_replace(text, pattern, f"{_EDGE}$0{_EDGE}"), _EDGE)
     begin = F.struct(F.lit(0).alias("at"), F.lit(False).alias("hit"), F.array().cast(f"array<{_SPAN}>").alias("found"))
 
@@ -55,7 +55,7 @@ def matches(text: Column, pattern: str) -> Column:
         end = seen["at"] + F.length(part)
         span = F.struct(seen["at"].alias("start"), end.alias("end"), part.alias("value"))
         return F.struct(end.alias("at"), (~seen["hit"]).alias("hit"),
-                        F.when(seen["hit"], F.array_append(seen["found"], span)).otherwise(seen["found"]).alias("found"))
+                        F.when(seen["hit"] & wanted(part), F.array_append(seen["found"], span)).otherwise(seen["found"]).alias("found"))
 
     return F.aggregate(parts, begin, step, lambda seen: seen["found"])
 
@@ -86,33 +86,52 @@ def _entities(text: Column) -> Column:
     return F.array_sort(F.concat(*named))
 
 
-def _nearby_words(text: Column, entities: Column, entity: Column) -> Column:
-    """Whole words of three letters or more beside an entity, outside of all entities."""
-    begin = F.greatest(entity["start"] - NEARBY, F.lit(0))
-    before = matches(F.substring(text, begin + 1, entity["start"] - begin), r"(?<=\P{L})\p{L}{3,}+(?=\P{L})")
-    after = matches(F.substring(text, entity["end"] + 1, F.lit(NEARBY)), r"(?<=\P{L})\p{L}{3,}+(?=\P{L})")
-    moved = lambda found, by: F.transform(found, lambda w: F.struct(
-        (w["start"] + by).alias("start"), (w["end"] + by).alias("end"), F.lower(w["value"]).alias("word")))
-    around = F.filter(entities, lambda e: (e["start"] < entity["end"] + NEARBY) & (begin < e["end"]))
-    return let(around, lambda close: F.filter(
-        F.concat(moved(before, begin), moved(after, entity["end"])),
-        lambda w: ~F.exists(close, lambda e: (e["start"] < w["end"]) & (w["start"] < e["end"]))))
-
-
-def _revealing(beside: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """``entity, word`` where the word carries more of the entity's information than ``threshold``."""
-    together = (beside.groupBy("entity", "word", "doc_id").agg(F.lit(1).alias("one"))
-                      .groupBy("entity", "word").agg(F.count("one").alias("both")).where(F.col("both") >= MIN_DOCUMENTS))
-    together = saved(together, "words-beside-entities")
-    entities = (beside.select("entity", "doc_id").distinct().groupBy("entity").agg(F.count("doc_id").alias("with_entity")))
-    candidates = size_checked_broadcast(together.select("word").distinct())
-    words = (texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"\P{L}+"))).alias("word"))
-                  .join(candidates, "word").groupBy("word").agg(F.count(F.lit(1)).alias("with_word")))
+def _without_entities(text: Column, entities: Column) -> Column:
+    """The text with every character of an entity replaced, so that all other characters keep their places."""
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept"))
+
+    def step(seen: Column, entity: Column) -> Column:
+        start, end = F.greatest(entity["start"], seen["at"]), F.greatest(entity["end"], seen["at"])
+        return F.struct(end.alias("at"), F.concat(seen["kept"], F.array(
+            F.substring(text, seen["at"] + 1, start - seen["at"]), F.repeat(F.lit(_OTHER), end - start))).alias("kept"))
+
+    return F.aggregate(entities, begin, step, lambda seen: F.concat(
+        F.array_join(seen["kept"], ""), F.substring(text, seen["at"] + 1, F.length(text))))
+
+
+def _words(text: Column) -> Column:
+    """Hashes of the different words of three letters or more, in any case."""
+    long = F.filter(F.split(F.lower(text), r"\P{L}+"), lambda word: F.length(word) >= 3)
+    return F.array_distinct(F.transform(long, lambda word: F.xxhash64(word)))
+
+
+def _carried(both: Column, total: Column) -> Column:
+    """Share of an entity's information that a word carries when they share ``both`` documents."""
+    return (F.log(total * both / (F.col("with_word") * F.col("with_entity"))) / F.log(total / F.col("with_entity")))
+
+
+def _revealing(found: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """``doc_id, revealing``: hashes of the document's words that carry more than ``threshold`` of one of its entities.
+
+    Entities that stand in the same documents share all their counts, so each
+    such set of documents is scored once, however many entities it has.  Words
+    too common to pass even if they stood beside every mention go before any pairing.
+    """
     total = F.lit(float(max(texts.count(), 1)))
-    carried = (F.log(total * F.col("both") / (F.col("with_word") * F.col("with_entity")))
-               / F.log(total / F.col("with_entity")))
-    return (together.join(words, "word").join(entities, "entity")
-                    .where((F.col("with_entity") < total) & (carried > threshold)).select("entity", "word"))
+    mentions = found.select("doc_id", F.explode("entities.entity").alias("entity")).distinct()
+    entities = mentions.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"),
+                                              F.bit_xor(F.xxhash64("doc_id")).alias("places"))
+    entities = (mentions.join(entities.where(F.col("with_entity") < total), "entity")
+                        .select("doc_id", "places", "with_entity").distinct())
+    counts = (texts.select(F.explode(_words(F.col("text"))).alias("word"))
+                   .groupBy("word").agg(F.count(F.lit(1)).alias("with_word")))
+    words = found.select("doc_id", F.explode(_words(F.col("rest"))).alias("word")).distinct().join(counts, "word")
+    pairs = saved(words.join(entities, "doc_id")
+                       .where(_carried(F.least("with_word", "with_entity"), total) > threshold), "words-and-entities")
+    same = ["places", "with_entity", "word", "with_word"]
+    passed = (pairs.groupBy(*same).agg(F.count(F.lit(1)).alias("both"))
+                   .where((F.col("both") >= MIN_DOCUMENTS) & (_carried(F.col("both"), total) > threshold)))
+    return pairs.join(passed, same, "left_semi").groupBy("doc_id").agg(F.collect_set("word").alias("revealing"))
 
 
 def personal_spans(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
@@ -121,24 +140,22 @@ def personal_spans(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     ``entities`` holds ``start, rank, end, kind``, ``words`` holds ``start,
     end``; places count characters from 0 and exclude the end.  A null or empty
     text has neither.  Rows that repeat a ``doc_id`` give a row each, and each
-    has the revealing words of all of them.
+    is searched for the revealing words of all of them.
     """
     own = F.translate("text", _EDGE + _JOINT, _OTHER + _OTHER)
     texts = id_and_text(docs).withColumn("text", own)
     text = F.col("text")
     found = saved(texts.select("doc_id", let(_entities(text), lambda entities: F.struct(
-        entities.alias("entities"), F.transform(entities, lambda e: F.struct(
-            e["entity"].alias("entity"), _nearby_words(text, entities, e).alias("words"))).alias("near"))).alias("found")),
+        entities.alias("entities"),
+        F.when(F.size(entities) > 0, _without_entities(text, entities)).alias("rest"))).alias("found")),
         "entities").select("doc_id", "found.*")
-    beside = (found.select("doc_id", F.explode("near").alias("near"))
-                   .select("doc_id", "near.entity", F.explode("near.words").alias("w")).select("doc_id", "entity", "w.*"))
-    beside = saved(beside, "beside-entities")
-    words = (beside.join(size_checked_broadcast(saved(_revealing(beside, texts, threshold), "revealing")),
-                         ["entity", "word"])
-                   .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("words")))
-    return (found.join(words, "doc_id", "left")
+    revealing = saved(_revealing(found.where(F.col("rest").isNotNull()), texts, threshold), "revealing")
+    words = F.when(F.col("revealing").isNotNull(), F.transform(
+        matches(F.col("rest"), WORD, lambda word: F.array_contains("revealing", F.xxhash64(F.lower(word)))),
+        lambda word: F.struct(word["start"].alias("start"), word["end"].alias("end"))))
+    return (found.join(revealing, "doc_id", "left")
                  .select("doc_id", "entities",
-                         F.coalesce("words", F.array().cast("array<struct<start:int,end:int>>")).alias("words")))
+                         F.coalesce(words, F.array().cast("array<struct<start:int,end:int>>")).alias("words")))
 
 
 def sanitised(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
