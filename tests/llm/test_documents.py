@@ -246,6 +246,14 @@ def test_revealing_words_far_from_the_entity(spark):
     assert clean[20] == letters[20]
 
 
+def test_revealing_words_at_both_ends_of_a_text(spark):
+    # Made-up contacts: the surname is the first or the last word.
+    letters = {i: "Kowalski: box0@mail.test" if i % 2 else "box0@mail.test Kowalski" for i in range(6)}
+    letters |= {i: f"Call back about number {i}" for i in range(20, 80)}
+    clean = {r.doc_id: r.text for r in personal_data.sanitised(table(spark, letters)).collect()}
+    assert (clean[0], clean[1], clean[20]) == ("[email] ", ": [email]", letters[20])
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA + ", lang string")
     for result in (repeats.without_repeats(none), similar.similar_groups(none), lines.repeated_lines(none),

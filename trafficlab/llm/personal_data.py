@@ -40,7 +40,8 @@ EMAIL = rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = rf"(?<![0-9{_JOINT}])[0-9](?:{_JOINT}?[0-9]){{13,18}}+(?![0-9{_JOINT}])"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
-WORD = r"(?<=\P{L})\p{L}{3,}+(?=\P{L})"
+# The start and the end of a text are borders of words too.
+WORD = r"(?<!\p{L})\p{L}{3,}+"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 
 _SPAN = "struct<start:int,end:int,value:string>"
