@@ -254,6 +254,14 @@ def test_revealing_words_at_both_ends_of_a_text(spark):
     assert (clean[0], clean[1], clean[20]) == ("[email] ", ": [email]", letters[20])
 
 
+def test_revealing_words_of_an_entity_in_one_document(spark):
+    # Made-up contacts: every surname and address stands in one or two documents.
+    letters = {1: "Call Kowalski at box1@mail.test", 2: "Call Okafor at box2@mail.test", 3: "Okafor has box2@mail.test"}
+    letters |= {i: f"Call back, he has number {i}" for i in range(20, 80)}
+    clean = {r.doc_id: r.text for r in personal_data.sanitised(table(spark, letters)).collect()}
+    assert [clean[i] for i in (1, 2, 3, 20)] == ["Call  at [email]", "Call  at [email]", " has [email]", letters[20]]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA + ", lang string")
     for result in (repeats.without_repeats(none), similar.similar_groups(none), lines.repeated_lines(none),

@@ -7,10 +7,17 @@ entity, anywhere in the text, reading the word is nearly as good as reading the
 entity.  Over the whole corpus this is measured as the share of the entity's
 information that the word carries,
 
-    log(N * n(word, entity) / (n(word) * n(entity))) / log(N / n(entity)),
+    log(P(entity | word) / P(entity)) / log(1 / P(entity)),
 
-with ``N`` documents and ``n`` counting documents.  Words that carry more than
-the threshold are marked too, at every place in the documents with that entity.
+with ``P(entity) = n(entity) / N`` for ``N`` documents, ``n`` counting documents, and
+
+    P(entity | word) = (n(word, entity) + P(entity)) / (n(word) + 1),
+
+as if one more document had the word and showed the entity as often as any
+other.  This tempers what a few documents say, so entities and words of a single
+document are scored like all others: a word that hardly any other document has
+points to its document, and so to whoever is named there.  Words that carry more
+than the threshold are marked too, at every place in the documents with that entity.
 
 Everything here is built from SQL functions, so it runs inside Spark's own
 execution without a Python process.
@@ -27,8 +34,6 @@ from trafficlab.llm.corpus import id_and_text, let, read, saved
 
 KINDS = ["email", "ip", "card", "phone"]
 THRESHOLD = 0.8
-# A word must share this many documents with the entity to be evidence.
-MIN_DOCUMENTS = 3
 
 # Control characters that mark matches; a text's own are replaced first.
 _EDGE, _JOINT, _OTHER = "\x01", "\x02", "\x03"
@@ -108,7 +113,8 @@ def _words(text: Column) -> Column:
 
 def _carried(both: Column, total: Column) -> Column:
     """Share of an entity's information that a word carries when they share ``both`` documents."""
-    return (F.log(total * both / (F.col("with_word") * F.col("with_entity"))) / F.log(total / F.col("with_entity")))
+    share = F.col("with_entity") / total
+    return F.log((both + share) / (F.col("with_word") + 1) / share) / -F.log(share)
 
 
 def _revealing(found: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -131,7 +137,7 @@ def _revealing(found: DataFrame, texts: DataFrame, threshold: float) -> DataFram
                        .where(_carried(F.least("with_word", "with_entity"), total) > threshold), "words-and-entities")
     same = ["places", "with_entity", "word", "with_word"]
     passed = (pairs.groupBy(*same).agg(F.count(F.lit(1)).alias("both"))
-                   .where((F.col("both") >= MIN_DOCUMENTS) & (_carried(F.col("both"), total) > threshold)))
+                   .where(_carried(F.col("both"), total) > threshold))
     return pairs.join(passed, same, "left_semi").groupBy("doc_id").agg(F.collect_set("word").alias("revealing"))
 
 
