@@ -190,6 +190,15 @@ def test_languages_of_held_out_documents(spark, sf001):
     assert [odd[i] for i in (9001, 9002, 9003, 1)] == ["und"] * 4
 
 
+def test_documents_in_other_languages_go(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text", "lang")
+    other = {-1: "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.",
+             -2: "Все люди рождаются свободными и равными в своем достоинстве и правах.", -3: "12 345"}
+    mixed = docs.unionByName(spark.createDataFrame(list(other.items()), SCHEMA).withColumn("lang", F.lit(None)))
+    kept = {r.doc_id for r in language.in_known_languages(mixed).select("doc_id").collect()}
+    assert kept == {r.doc_id for r in docs.where(F.col("text").rlike(r"\p{L}")).select("doc_id").collect()}
+
+
 def test_nearest_neighbours_recall(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((3000, 32)) + 2 * rng.standard_normal((20, 32))[rng.integers(0, 20, 3000)]

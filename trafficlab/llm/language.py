@@ -6,6 +6,10 @@ text is given the language whose codeword has the smallest loss against the
 classifiers' outputs, where a bit counts by how well its classifier separated
 the training texts; one wrong bit is outvoted by the others.  When the two best
 codewords are nearly as good, the prediction is flagged as ambiguous.
+
+The codewords always name a learned language.  Whether a text is in one at all
+is told by its letter trigrams: a text that is far less likely in every learned
+language than the labelled texts kept out of training is in another language.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trafficlab.llm.corpus import read, text_slices, utf8_buffer
+from trafficlab.llm.corpus import read, saved, text_slices, utf8_buffer
 
 # The classifiers are fitted on at most this many texts of each language, and
 # on at most this many characters of each.  Prediction reads whole texts.
@@ -26,6 +30,10 @@ TEXTS_PER_LANGUAGE = 1_000
 TRAINING_CHARS = 4_000
 TABLE_BITS = 16
 UNKNOWN = "und"
+# A text's surprise counts as if it had this many more letter trigrams of the usual kind, so that short texts vary less.
+USUAL_TRIGRAMS = 30
+# Kept-out texts count as at least this surprising, and a foreign text exceeds them by the margin (natural logarithms).
+LEAST_SURPRISE, MARGIN = 2.0, 1.0
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -82,6 +90,11 @@ class LanguageModel:
         else:
             self.trust = np.ones(1)
         self.trust /= self.trust.sum()
+        self.rarity = -np.log(shares).astype(np.float32)
+        sums = [self.letter_sums(data, np.array([0, len(data)]))
+                for data in (np.frombuffer(text.encode(), np.uint8) for _, text in texts)]
+        means = [float(rarity[0] / count[0]) for rarity, count in sums if count[0]]
+        self.usual = float(np.median(means)) if means else 0.0
 
     def decode(self, outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Language index, score from 0 to 1 and ambiguity for every row of bit outputs."""
@@ -105,6 +118,26 @@ class LanguageModel:
             found[full] = sums / np.sqrt(sizes[full])[:, None]
         return found
 
+    def letter_sums(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Summed rarity of each text's letter trigrams in the language that fits best, and their number."""
+        rarity, count = np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1)
+        sizes = np.diff(offsets) - 2
+        full = np.flatnonzero(sizes > 0)
+        if len(full):
+            low, grams = _LOWER[data], trigrams(data)
+            letter = ((low >= 97) & (low <= 122)) | (low >= 128)
+            inside = letter[:-2] & letter[1:-1] & letter[2:]
+            edges = np.stack([offsets[full], offsets[full] + sizes[full]], 1).ravel()
+            per_text = lambda values: np.add.reduceat(np.append(values, np.float32(0)), edges, dtype=np.float64)[::2]
+            count[full] = per_text(inside.astype(np.float32))
+            rarity[full] = np.min([per_text(table[grams] * inside) for table in self.rarity], 0)
+        return rarity, count
+
+    def surprise(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """How much rarer than usual the letter trigrams of each text are, as a mean of logarithms."""
+        rarity, count = self.letter_sums(data, offsets)
+        return (rarity - self.usual * count) / (count + USUAL_TRIGRAMS)
+
 
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept out of training: the checksum of its id leaves remainder 2."""
@@ -152,13 +185,34 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return texts.mapInArrow(run, "doc_id long, lang_pred string, score double, ambiguous boolean")
 
 
+def surprises(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``doc_id, kept_out, surprise`` of every text with a letter; ``kept_out`` texts are labelled but not trained on."""
+    texts = (docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
+                 .select("doc_id", "text", (F.col("lang").isNotNull() & held_out(F.col("doc_id"))).alias("kept_out")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "kept_out": batch.column("kept_out"),
+                                   "surprise": pa.array(model.surprise(*utf8_buffer(batch.column("text"))))})
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return texts.mapInArrow(run, f"doc_id {kind}, kept_out boolean, surprise double")
+
+
 def in_known_languages(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose language cannot be told, and without rows that have no ``doc_id``.
+    """``docs`` without the documents in no learned language, and without rows that have no ``doc_id``.
 
-    An ambiguous document is still in one of the known languages and stays.
+    A text without a letter is in no language.  Any other goes when it is more
+    surprising, by a margin, than every labelled text kept out of training.
     """
-    known = identify(docs, train(docs)).where(F.col("lang_pred") != UNKNOWN).select("doc_id").distinct()
-    return docs.join(known, "doc_id", "left_semi").select(*docs.columns)
+    model = train(docs)
+    if not model.languages:
+        return docs.limit(0)
+    found = saved(surprises(docs, model), "surprises")
+    worst = found.where("kept_out").agg(F.max("surprise")).first()[0]
+    limit = max(worst or 0.0, LEAST_SURPRISE) + MARGIN
+    return docs.join(found.where(F.col("surprise") <= limit).select("doc_id").distinct(), "doc_id",
+                     "left_semi").select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
