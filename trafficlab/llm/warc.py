@@ -258,7 +258,9 @@ def read_records(index: DataFrame, with_payload: bool = True) -> DataFrame:
     which saves passing the contents on.
     """
     stretch = F.floor(F.col("offset") / STRETCH_BYTES)
-    return (index.select("file", "offset", "length").repartition("file", stretch)
+    # With its number given, the partitions stay as they are: the places are few bytes, what they name is not.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (index.select("file", "offset", "length").repartition(tasks, "file", stretch)
                  .sortWithinPartitions("file", "offset")
                  .mapInArrow(_range_reader(with_payload),
                              "record_id string, url string, record_type string, refers_to string, "
