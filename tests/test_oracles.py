@@ -9,8 +9,9 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from trafficlab.operators import attribution, layout, rows, scores, sessions, sets, traffic, words
+from trafficlab.operators import attribution, journeys, layout, rows, scores, sessions, sets, traffic, words
 from trafficlab.plans import clicks as C
+from trafficlab.plans import journeys as J
 from trafficlab.plans import landing as L
 from trafficlab.plans import layout as LY
 from trafficlab.plans import logfiles as LF
@@ -62,6 +63,9 @@ CASES = [
     (C.category_click_counts, attribution.CLICKS_AND_USERS_PER_CATEGORY_SQL),
     (C.top_clicked_categories, attribution.TOP_TEN_CATEGORIES_SQL),
     (C.top_categories_per_user, attribution.TOP_CATEGORIES_PER_USER_SQL),
+    (J.click_source_sites, journeys.CLICK_SOURCE_SITES_SQL),
+    (J.site_purchase_funnel, journeys.PURCHASE_FUNNEL_SQL),
+    (J.visitor_retention, journeys.VISITOR_RETENTION_SQL),
     (L.read_access_log, landing.PARSED_ACCESS_LINES_SQL),
     (L.read_user_log, landing.PARSED_USER_LINES_SQL),
     (L.invalid_lines_report, landing.REJECTED_LINES_PER_FILE_SQL),

@@ -17,10 +17,10 @@ import argparse
 import inspect
 import sys
 
-from trafficlab.plans import clicks, landing, layout, logfiles, merges, scores, sketches, streams, text
+from trafficlab.plans import clicks, journeys, landing, layout, logfiles, merges, scores, sketches, streams, text
 from trafficlab.plans import traffic, visitors
 
-MODULES = [traffic, clicks, landing, scores, text, visitors, layout, sketches, logfiles, merges, streams]
+MODULES = [traffic, clicks, journeys, landing, scores, text, visitors, layout, sketches, logfiles, merges, streams]
 
 
 def jobs() -> dict:

@@ -3,6 +3,7 @@
 * ``size_checked_broadcast`` broadcasts a side only after counting it; above
   the bound the join is left to Spark's shuffle join, where adaptive execution
   splits skewed partitions.
+* ``join_to_few`` joins many rows to one row per key and splits the hot keys.
 * ``outer_join_null_safe_split`` keeps rows with a null join key out of the
   shuffle: they can never match, and hashing them all to one partition would
   make one task process every null-key row.
@@ -32,6 +33,18 @@ def size_checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS
     return df
 
 
+def join_to_few(many: DataFrame, few: DataFrame, keys: list[str], spread_by: str, copies: int = 16) -> DataFrame:
+    """Inner join of ``many`` with ``few``, which has one row per key.
+
+    Unless Spark finds ``few`` small enough to broadcast, a key's rows in
+    ``many`` go to as many as ``copies`` tasks, by the hash of ``spread_by``,
+    and the key's one row is copied to each.
+    """
+    part = F.pmod(F.xxhash64(spread_by), F.lit(copies)).alias("_part")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)).cast("array<long>")).alias("_part")
+    return many.select("*", part).join(few.select("*", parts), [*keys, "_part"]).drop("_part")
+
+
 def null_columns(df: DataFrame, names_types: list[tuple[str, str]]) -> DataFrame:
     """Add typed null columns."""
     return df.select("*", *[F.lit(None).cast(t).alias(n) for n, t in names_types])
