@@ -13,11 +13,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from trafficlab.session import path_exists
-from trafficlab.sources.landing import KEY, file_date, parse_feed
+from trafficlab.sources.landing import KEY, checked_feed, file_date, rejected_lines, valid_rows
 
 DATE_COL = "file_date"
 
@@ -41,14 +41,22 @@ def _only_new(spark: SparkSession, rows: DataFrame, root: str) -> DataFrame:
     return dated.join(stored, KEY, "left_anti")
 
 
-def append_landed(spark: SparkSession, landing: DataFrame, feed: str, table_root: str,
-                  quarantine_root: str) -> AppendReport:
-    """Parse ``feed`` lines and append the not-yet-stored ones; returns the counts added."""
-    valid, rejected = parse_feed(landing, feed)
+def append_checked(spark: SparkSession, checked: DataFrame, feed: str, table_root: str,
+                   quarantine_root: str) -> AppendReport:
+    """Append the not-yet-stored ones of checked lines; returns the counts added, taken from the writes."""
     counts = []
-    for rows, root in ((valid, table_root), (rejected, quarantine_root)):
-        new = _only_new(spark, rows, root).persist()
-        counts.append(new.count())
-        new.write.mode("append").partitionBy(DATE_COL).parquet(root)
-        new.unpersist()
+    for rows, root in ((valid_rows(checked, feed), table_root), (rejected_lines(checked), quarantine_root)):
+        written = Observation()
+        (_only_new(spark, rows, root).observe(written, F.count(F.lit(1)).alias("n"))
+             .write.mode("append").partitionBy(DATE_COL).parquet(root))
+        counts.append(written.get["n"])
     return AppendReport(*counts)
+
+
+def append_landed(spark: SparkSession, landing: DataFrame, feed: str, table_root: str,
+                  quarantine_root: str) -> AppendReport:
+    """Parse ``feed`` lines once and append the not-yet-stored ones; returns the counts added."""
+    checked = checked_feed(landing, feed).persist()
+    report = append_checked(spark, checked, feed, table_root, quarantine_root)
+    checked.unpersist()
+    return report

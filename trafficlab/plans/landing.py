@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlab.operators import ingest
-from trafficlab.session import work_path
+from trafficlab.session import saved, work_path
 from trafficlab.sources import landing
 from trafficlab.sources.tables import read_table
 
@@ -14,6 +14,15 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_lines")
 
 
+def _landed(spark: SparkSession, data_dir: str, feed: str, name: str, table_root: str | None,
+            quarantine_root: str | None) -> DataFrame:
+    """Parse one feed once, append its rows to both tables, and return the valid ones."""
+    checked = saved(landing.checked_feed(_landing(spark, data_dir), feed), f"{name}_lines")
+    table_root = table_root or work_path(spark, name)
+    ingest.append_checked(spark, checked, feed, table_root, quarantine_root or table_root.rstrip("/") + "_quarantine")
+    return landing.valid_rows(checked, feed)
+
+
 def read_access_log(spark: SparkSession, data_dir: str, table_root: str | None = None,
                     quarantine_root: str | None = None) -> DataFrame:
     """Typed access-log rows from the landed access feed, one per line key.
@@ -21,10 +30,7 @@ def read_access_log(spark: SparkSession, data_dir: str, table_root: str | None =
     New valid rows are appended to ``table_root`` and rejected lines to
     ``quarantine_root`` (see ``operators.ingest``), by default in the work folder.
     """
-    lines = _landing(spark, data_dir)
-    table_root = table_root or work_path(spark, "access_log")
-    ingest.append_landed(spark, lines, "access", table_root, quarantine_root or table_root.rstrip("/") + "_quarantine")
-    return landing.read_access_log(lines)
+    return _landed(spark, data_dir, "access", "access_log", table_root, quarantine_root)
 
 
 def read_user_log(spark: SparkSession, data_dir: str, table_root: str | None = None,
@@ -34,10 +40,7 @@ def read_user_log(spark: SparkSession, data_dir: str, table_root: str | None = N
     New valid rows are appended to ``table_root`` and rejected lines to
     ``quarantine_root``, by default in the work folder.
     """
-    lines = _landing(spark, data_dir)
-    table_root = table_root or work_path(spark, "user_log")
-    ingest.append_landed(spark, lines, "user", table_root, quarantine_root or table_root.rstrip("/") + "_quarantine")
-    return landing.read_user_log(lines)
+    return _landed(spark, data_dir, "user", "user_log", table_root, quarantine_root)
 
 
 def invalid_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:

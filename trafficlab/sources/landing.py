@@ -37,7 +37,7 @@ _INT_RE = "\\A[0-9]+\\z"
 
 def _date(text: Column) -> Column:
     """The date of a ``yyyy-MM-dd`` text, null when it is not a valid date."""
-    return F.when(text.rlike(_DATE_RE), F.try_to_timestamp(text, F.lit("yyyy-MM-dd")).cast("date"))
+    return F.when(text.rlike(_DATE_RE), text.try_cast("date"))
 
 
 def _long(text: Column) -> Column:
@@ -124,17 +124,25 @@ def landed_lines(landing: DataFrame, feed: str) -> DataFrame:
     return landing.where(F.col("feed") == feed).select(*KEY, "value").distinct()
 
 
-def parse_feed(landing: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
-    """(valid typed rows, quarantined lines) of one feed, one row per line key.
+def checked_feed(landing: DataFrame, feed: str) -> DataFrame:
+    """Every distinct line of one feed with its parsed fields, and the ``reason`` if it is invalid."""
+    return _CHECKS[feed][0](landed_lines(landing, feed))
 
-    Valid rows carry ``file_name, line_no`` and the feed's fields; quarantined
-    rows carry ``file_name, line_no, value, reason``.
-    """
-    check, fields = _CHECKS[feed]
-    checked = check(landed_lines(landing, feed))
-    valid = checked.where(F.col("reason").isNull()).select(*KEY, *fields)
-    rejected = checked.where(F.col("reason").isNotNull()).select(*KEY, "value", "reason")
-    return valid, rejected
+
+def valid_rows(checked: DataFrame, feed: str) -> DataFrame:
+    """The typed rows of checked lines: ``file_name, line_no`` and the feed's fields."""
+    return checked.where(F.col("reason").isNull()).select(*KEY, *_CHECKS[feed][1])
+
+
+def rejected_lines(checked: DataFrame) -> DataFrame:
+    """The invalid ones of checked lines: ``file_name, line_no, value, reason``."""
+    return checked.where(F.col("reason").isNotNull()).select(*KEY, "value", "reason")
+
+
+def parse_feed(landing: DataFrame, feed: str) -> tuple[DataFrame, DataFrame]:
+    """(valid typed rows, quarantined lines) of one feed, one row per line key."""
+    checked = checked_feed(landing, feed)
+    return valid_rows(checked, feed), rejected_lines(checked)
 
 
 def read_access_log(landing: DataFrame) -> DataFrame:
