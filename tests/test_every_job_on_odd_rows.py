@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
+
 import pytest
 
 from trafficlab.cli import jobs
 
-JOBS = jobs()
+# Jobs over tables; those that take other files are tested with files of their own.
+JOBS = {name: job for name, job in jobs().items() if "data_dir" in inspect.signature(job).parameters}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))

@@ -20,6 +20,14 @@ def write(path, text):
     return path
 
 
+def test_separated_lines_keep_fields_as_written(spark):
+    lines = ["1, a ", ",", '2,"b"', "x,c", "3", "4,d,e", "", "5,"]
+    schema = T.StructType([T.StructField("n", T.IntegerType()), T.StructField("k", T.StringType())])
+    rows, malformed = files.split_lines(spark.createDataFrame([(v,) for v in lines], "value string"), schema)
+    assert {tuple(r) for r in rows.collect()} == {(1, " a "), (None, ""), (2, '"b"'), (5, "")}
+    assert {r.value for r in malformed.collect()} == {"x,c", "3", "4,d,e", ""}
+
+
 def test_read_lines_strips_crlf(spark, fresh_dir):
     path = write(os.path.join(fresh_dir, "w.txt"), "a b\r\n c\r\n\r\nlast")
     assert [r.value for r in files.read_lines(spark, path).collect()] == ["a b", " c", "", "last"]

@@ -20,6 +20,9 @@ adaptive execution splits partitions of very popular products.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -299,3 +302,17 @@ SELECT uid, CAST(rank AS INTEGER) AS rank, cid, clicks FROM (
   FROM att GROUP BY uid, cid)
 WHERE rank <= 3
 """
+
+
+def user_categories(clicks: DataFrame, catalog: DataFrame) -> DataFrame:
+    """``uid, cid, clicks``: how often each user clicked products of each category.
+
+    A product listed under several categories counts for each; repeated catalog
+    rows change nothing.  Empty and null ids and categories match nothing.
+    """
+    named = lambda *columns: reduce(and_, [F.col(c) != "" for c in columns])
+    per_product = (clicks.where(named("uid", CLICK_KEY)).groupBy("uid", CLICK_KEY)
+                         .agg(F.count(F.lit(1)).alias("n")))
+    listed = catalog.where(named(CATALOG_KEY, "cid")).select(CATALOG_KEY, "cid").distinct()
+    return (per_product.join(size_checked_broadcast(listed), _on())
+                       .groupBy("uid", "cid").agg(F.sum("n").alias("clicks")))

@@ -51,7 +51,8 @@ def latest_before(events: DataFrame, states: DataFrame, key: str, time: str, val
     # At equal times the state comes first, so it counts for the event.
     running = (Window.partitionBy("_key", "_bucket").orderBy("_time", F.col("_event").isNotNull())
                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    within = together.select("_key", "_bucket", "_event", F.last("_state", ignorenulls=True).over(running).alias("_near"))
+    near = F.last("_state", ignorenulls=True).over(running).alias("_near")
+    within = together.select("_key", "_bucket", "_event", near)
     earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = (together.where(F.col("_key").isNotNull()).groupBy("_key", "_bucket").agg(F.max("_state").alias("_last"))
                        .select("_key", "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_far")))
@@ -123,8 +124,9 @@ def steps_reached(events: DataFrame, keys: list[str], time: str, steps: list[Col
 
 def purchase_funnel(access: DataFrame) -> DataFrame:
     """Per site, the users who viewed, then clicked, then bought there."""
-    step = [F.col("action") == action for action in ("View", "Click", "Buy")]
-    steps = steps_reached(access.where(F.col("action").isin("View", "Click", "Buy")), ["site", "user_id"], "ts_ms", step)
+    actions = ["View", "Click", "Buy"]
+    steps = steps_reached(access.where(F.col("action").isin(actions)), ["site", "user_id"], "ts_ms",
+                          [F.col("action") == action for action in actions])
     return steps.groupBy("site").agg(
         *[F.count_if(F.col("steps") >= n).alias(name) for n, name in enumerate(("viewed", "clicked", "bought"), 1)])
 

@@ -83,6 +83,19 @@ FROM access_log GROUP BY event_date, site
 """
 
 
+def daily_traffic_report(access: DataFrame) -> DataFrame:
+    """Page views, distinct addresses and the leading region of every site and log date.
+
+    ``top_region`` has the most rows, the first by code point among equals;
+    null when no row names a region.
+    """
+    key = ["event_date", "site"]
+    regions = (access.where(F.col("region").isNotNull()).groupBy(*key, "region").agg(F.count(F.lit(1)).alias("n"))
+                     .groupBy(*key).agg(F.min(F.struct(-F.col("n"), F.col("region").alias("region"))).alias("top")))
+    return (daily_site_pv_uv(access).join(regions, key, "left")
+            .select(*key, "pv", "uv", F.col("top.region").alias("top_region")))
+
+
 def hourly_site_pv(access: DataFrame) -> DataFrame:
     """Rows per site and UTC hour of the request time (not the log date)."""
     # Epoch arithmetic keeps the hour in UTC whatever the session time zone.

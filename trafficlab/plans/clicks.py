@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from trafficlab.operators import attribution as A
+from trafficlab.session import work_path
+from trafficlab.sources.files import read_lines, split_lines
 from trafficlab.sources.tables import read_table
 
+CLICK_FILE = T.StructType([T.StructField("uid", T.StringType()), T.StructField("pid", T.StringType())])
+CATALOG_FILE = T.StructType([T.StructField("ppid", T.StringType()), T.StructField("cid", T.StringType())])
+
 
 def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return (read_table(spark, data_dir, "product_clicks"),
@@ -76,3 +83,19 @@ def top_clicked_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_categories_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's three most clicked categories."""
     return A.top_categories_per_user(*_inputs(spark, data_dir))
+
+
+def user_categories_from_files(spark: SparkSession, clicks: str, catalog: str,
+                               quarantine_root: str | None = None) -> DataFrame:
+    """The product categories that each user clicked, from two comma-separated files without header.
+
+    ``clicks`` has lines ``uid,pid`` and ``catalog`` lines ``ppid,cid``; either
+    may be a folder.  Malformed lines are appended to ``quarantine_root``, by
+    default in the work folder, with the name of their input.
+    """
+    inputs, quarantine = [], quarantine_root or work_path(spark, "user_categories_quarantine")
+    for name, path, schema in (("clicks", clicks, CLICK_FILE), ("catalog", catalog, CATALOG_FILE)):
+        rows, malformed = split_lines(read_lines(spark, path), schema)
+        malformed.select(F.lit(name).alias("input"), "value").write.mode("append").parquet(quarantine)
+        inputs.append(rows)
+    return A.user_categories(*inputs)

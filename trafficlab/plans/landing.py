@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trafficlab.operators import ingest
+from trafficlab.operators import ingest, traffic
 from trafficlab.session import saved, work_path
 from trafficlab.sources import landing
+from trafficlab.sources.logfiles import read_log_lines
 from trafficlab.sources.tables import read_table
 
 
@@ -46,3 +47,21 @@ def read_user_log(spark: SparkSession, data_dir: str, table_root: str | None = N
 def invalid_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected landed lines per feed, file and reason."""
     return landing.invalid_lines_report(_landing(spark, data_dir))
+
+
+def traffic_report_from_logs(spark: SparkSession, data_dir: str | None = None, logs: str | None = None,
+                             quarantine_root: str | None = None) -> DataFrame:
+    """Page views, unique addresses and leading region per log date and site, from raw access-log lines.
+
+    ``logs`` is a folder of tab-separated log files; without it the lines are
+    the landed ones of ``data_dir``.  Lines are parsed once.  Invalid ones are
+    appended to ``quarantine_root``, by default in the work folder.
+    """
+    if logs:
+        checked = saved(landing.check_access_lines(read_log_lines(spark, logs)), "report_lines")
+        rejected = checked.where("reason IS NOT NULL").select("file_name", "value", "reason")
+    else:
+        checked = saved(landing.checked_feed(_landing(spark, data_dir), "access"), "report_lines")
+        rejected = landing.rejected_lines(checked)
+    rejected.write.mode("append").parquet(quarantine_root or work_path(spark, "report_quarantine"))
+    return traffic.daily_traffic_report(checked.where("reason IS NULL"))

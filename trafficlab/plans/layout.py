@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlab.operators import layout, sampling
 from trafficlab.session import work_path
 from trafficlab.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def _access(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "access_log")
@@ -27,9 +23,9 @@ def partition_by_site(spark: SparkSession, data_dir: str, n: int | None = None)
 
 
 def resize_partitions(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
-    """The access log raised to ``n`` partitions (twice the default if not given)."""
+    """The access log in ``n`` partitions (twice the default if not given); prints their number."""
     resized, count = layout.resize_partitions(_access(spark, data_dir), n or 2 * _default_partitions(spark))
-    log.info("access log resized to %d partitions", count)
+    print(f"access log resized to {count} partitions")
     return resized
 
 

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +9,6 @@ from trafficlab.session import work_path
 from trafficlab.sources import logfiles, synthetic
 from trafficlab.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 
 def generate_access_log(spark: SparkSession, data_dir: str, visitors: int | None = None,
                         seed: int = 42, date: str = "2026-03-01",
@@ -36,8 +32,8 @@ def generate_access_log(spark: SparkSession, data_dir: str, visitors: int | None
 
 def write_access_log(spark: SparkSession, data_dir: str, out_path: str | None = None,
                      replace: bool = False) -> DataFrame:
-    """Write the stored access log as TSV and return the rows read back."""
+    """Write the stored access log as TSV, print how many rows were rejected, and return the rows read back."""
     path = out_path or work_path(spark, "access_log_tsv")
     report = logfiles.write_access_log(read_table(spark, data_dir, "access_log"), path, replace)
-    log.info("wrote %d access-log rows to %s; %d rejected", report.written, path, report.rejected)
+    print(f"wrote {report.written} access-log rows to {path}; {report.rejected} rejected")
     return logfiles.read_access_log_files(spark, path)

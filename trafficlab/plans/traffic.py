@@ -1,34 +1,41 @@
-"""Traffic jobs: each takes a session and the data folder and returns a DataFrame."""
+"""Traffic jobs: each takes a session and the data folder and returns a DataFrame.
+
+Jobs with ``logs`` can read raw log files in place of the stored table: every
+field by its position, lines that do not fit left out.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficlab.operators import aggregates, rows, sessions, traffic
+from trafficlab.sources import logfiles
 from trafficlab.sources.tables import read_table
 
 
-def _access(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_log")
+def _access(spark: SparkSession, data_dir: str | None, logs: str | None = None) -> DataFrame:
+    """The access log: the table of ``data_dir``, or the tab-separated text files under ``logs``."""
+    return logfiles.read_access_log_files(spark, logs) if logs else read_table(spark, data_dir, "access_log")
 
 
-def _user_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "user_log")
+def _user_log(spark: SparkSession, data_dir: str | None, logs: str | None = None) -> DataFrame:
+    """The user log: the table of ``data_dir``, or the space-separated text files under ``logs``."""
+    return logfiles.read_user_log_files(spark, logs) if logs else read_table(spark, data_dir, "user_log")
 
 
-def site_pv(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_pv(spark: SparkSession, data_dir: str | None = None, logs: str | None = None) -> DataFrame:
     """Page views per site."""
-    return traffic.site_pv(_access(spark, data_dir))
+    return traffic.site_pv(_access(spark, data_dir, logs))
 
 
-def site_daily_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_daily_views(spark: SparkSession, data_dir: str | None = None, logs: str | None = None) -> DataFrame:
     """``View`` rows per log date and site."""
-    return traffic.site_daily_views(_access(spark, data_dir))
+    return traffic.site_daily_views(_access(spark, data_dir, logs))
 
 
-def site_uv(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_uv(spark: SparkSession, data_dir: str | None = None, logs: str | None = None) -> DataFrame:
     """Distinct client addresses per site."""
-    return traffic.site_uv(_access(spark, data_dir))
+    return traffic.site_uv(_access(spark, data_dir, logs))
 
 
 def site_pv_uv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,14 +63,14 @@ def site_region_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.site_region_visits(_access(spark, data_dir))
 
 
-def site_top_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_top_regions(spark: SparkSession, data_dir: str | None = None, logs: str | None = None) -> DataFrame:
     """The three most visited regions of every site."""
-    return traffic.site_top_regions(_access(spark, data_dir))
+    return traffic.site_top_regions(_access(spark, data_dir, logs))
 
 
-def site_bottom_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_bottom_regions(spark: SparkSession, data_dir: str | None = None, logs: str | None = None) -> DataFrame:
     """The three least visited regions of every site."""
-    return traffic.site_bottom_regions(_access(spark, data_dir))
+    return traffic.site_bottom_regions(_access(spark, data_dir, logs))
 
 
 def site_region_map(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,9 +138,9 @@ def known_user_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.known_user_log(_user_log(spark, data_dir))
 
 
-def page_uv(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_uv(spark: SparkSession, data_dir: str | None = None, logs: str | None = None) -> DataFrame:
     """Distinct identified visitors per page."""
-    return traffic.page_uv(_user_log(spark, data_dir))
+    return traffic.page_uv(_user_log(spark, data_dir, logs))
 
 
 def page_view_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,12 +8,16 @@
   value of the wrong type) fail the job by default (``on_malformed="fail"``)
   or are dropped (``"drop"``); the check is a filter over whole rows, so it
   holds for every action, counts included.
+* ``split_lines``: the same for plain separated lines without quoting, which
+  keeps every field as written and gives the malformed lines back.
 * ``from_rows`` and ``from_range`` build small tables from literals; a range
   includes its end (``from_range(1, 5)`` gives 1 to 5).
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,6 +50,24 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType, sep: st
     return df.where(kept).drop(_CORRUPT)
 
 
+def split_lines(lines: DataFrame, schema: T.StructType, sep: str = ",") -> tuple[DataFrame, DataFrame]:
+    """(rows of ``schema``, malformed lines) of a ``value`` column, fields taken by position.
+
+    Nothing is trimmed or unquoted; an empty field is the empty text, or null in
+    a column of another type.  A line is malformed if it has too few or too many
+    fields, or one that is not of its column's type.
+    """
+    part = F.split(F.col("value"), re.escape(sep), -1)
+    fields = [F.get("_part", F.lit(i)) for i in range(len(schema.fields))]
+    typed = [text.try_cast(field.dataType).alias(field.name) for text, field in zip(fields, schema.fields)]
+    fits = F.size("_part") == len(schema.fields)
+    for text, value in zip(fields, typed):
+        fits = fits & ((text == "") | value.isNotNull())
+    parted = lines.select("value", part.alias("_part"))
+    fits = F.coalesce(fits, F.lit(False))
+    return parted.where(fits).select(*typed), parted.where(~fits).select("value")
+
+
 def from_rows(spark: SparkSession, rows, schema) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 

@@ -189,6 +189,15 @@ WHERE v <> '' AND len(p) = 7
   AND p[1] <> '' AND p[6] <> '' AND p[7] <> ''
 """
 
+DAILY_REPORT_FROM_LINES_SQL = f"""
+WITH a AS ({PARSED_ACCESS_LINES_SQL}),
+r AS (SELECT event_date, site, region, row_number() OVER (PARTITION BY event_date, site ORDER BY count(*) DESC, region) AS place
+      FROM a WHERE region IS NOT NULL GROUP BY event_date, site, region)
+SELECT a.event_date, a.site, count(*) AS pv, count(DISTINCT ip) AS uv, any_value(r.region) AS top_region
+FROM a LEFT JOIN r ON a.event_date = r.event_date AND a.site = r.site AND r.place = 1
+GROUP BY a.event_date, a.site
+"""
+
 PARSED_USER_LINES_SQL = f"""
 WITH l AS (SELECT DISTINCT file_name, line_no, {_STRIPPED_SQL} AS v FROM landing_lines WHERE feed = 'user'),
 f AS (SELECT file_name, line_no, v, string_split(v, ' ') AS p FROM l)

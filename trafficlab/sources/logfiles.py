@@ -62,15 +62,21 @@ def write_access_log(access: DataFrame, path: str, replace: bool = False) -> Wri
     return WriteReport(path, int(got.get("written") or 0), int(got.get("rejected") or 0))
 
 
+def read_log_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name, value``: every line of the text files under ``path``, folders within it included."""
+    return (spark.read.option("recursiveFileLookup", "true").text(path)
+                 .select(F.col("_metadata.file_path").alias("file_name"), "value"))
+
+
 def read_access_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Valid access rows of every line under ``path`` (empty region, user id → null)."""
-    checked = check_access_lines(spark.read.text(path))
+    checked = check_access_lines(read_log_lines(spark, path))
     return checked.where(F.col("reason").isNull()).select(*ACCESS_FIELDS)
 
 
 def read_user_log_files(spark: SparkSession, path: str) -> DataFrame:
     """Valid user-log rows of every line under ``path`` (six space-separated fields)."""
-    checked = check_user_lines(spark.read.text(path))
+    checked = check_user_lines(read_log_lines(spark, path))
     return checked.where(F.col("reason").isNull()).select(*USER_FIELDS)
 
 
