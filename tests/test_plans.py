@@ -62,7 +62,7 @@ LAZY_JOBS = [fn for module in (traffic, clicks, landing, scores, visitors)
              for name, fn in inspect.getmembers(module, inspect.isfunction)
              if fn.__module__ == module.__name__ and not name.startswith("_")
              and list(inspect.signature(fn).parameters)[:2] == ["spark", "data_dir"]
-             and name not in ("shared_ip_user_groups", "clicks_with_cached_catalog")]
+             and name not in ("shared_ip_user_groups", "clicks_with_cached_catalog", "product_recommendations")]
 LAZY_JOBS += [text.word_count, text.top_words, text.tokenize_lines, text.top_words_per_file,
               text.sample_text_lines_repeatable]
 

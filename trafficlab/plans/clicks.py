@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlab.operators import attribution as A
+from trafficlab.operators import recommend
 from trafficlab.session import work_path
 from trafficlab.sources.files import read_lines, split_lines
 from trafficlab.sources.tables import read_table
@@ -99,3 +100,15 @@ def user_categories_from_files(spark: SparkSession, clicks: str, catalog: str,
         malformed.select(F.lit(name).alias("input"), "value").write.mode("append").parquet(quarantine)
         inputs.append(rows)
     return A.user_categories(*inputs)
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten catalog products to suggest to each user, learned from the clicks before the log's last day.
+
+    The last day is kept out, so that the suggestions can be compared with what
+    users did next.
+    """
+    clicks, catalog = _inputs(spark, data_dir)
+    last_day = clicks.select(F.date_trunc("day", F.max("click_ts"))).first()[0]
+    return recommend.recommend_products(clicks.where(F.col("click_ts") < F.lit(last_day)),
+                                        catalog.select(F.col("ppid").alias("pid")))
