@@ -94,3 +94,22 @@ def test_sessions_order_requests_per_bucket_and_aggregate_partially(spark, sf000
     assert re.search(r"Window \[.*\], \[_s#\d+, _v#\d+L, _b#\d+L\]", p)
     assert "partial_count" in p and "partial_sum" in p
     assert not any(node in p for node in PYTHON_NODES)
+
+
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+def test_outer_and_anti_joins_scan_each_table_once(spark, sf0001, threshold):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        for job in (visitors.visitors_without_clicks, clicks.clicks_left_catalog):
+            assert plan(job(spark, sf0001)).count("FileScan") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_null_keys_are_spread_over_tasks(spark):
+    from pyspark.sql import functions as F
+    from trafficlab.operators.joins import spread_nulls
+    rows = spark.range(0, 9_000, 1, 3).select(F.when(F.col("id") % 3 == 0, F.col("id")).alias("k"))
+    dealt = rows.withColumn("part", spread_nulls("k")).where("k IS NULL").repartition(8, "k", "part")
+    assert max(r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()) < 1_500

@@ -122,3 +122,19 @@ def test_zip_slices_on_the_table_matches_plain_slicing(spark, sf001):
         tok_sizes[s] = tok_sizes.get(s, 0) + 1
     got = {r.slice: (r.lines, r.tokens) for r in text.zip_slices(spark, sf001).collect()}
     assert got == {s: (line_sizes.get(s, 0), tok_sizes.get(s, 0)) for s in set(line_sizes) | set(tok_sizes)}
+
+
+def test_equal_rows_are_spread_over_tasks(spark):
+    from trafficlab.operators.positional import ordered_index_of_repeats
+    # A third of the rows are the same one.
+    rows = spark.range(30_000).select(F.when(F.col("id") % 3 == 0, 50).otherwise(F.col("id") % 100).alias("score"),
+                                      F.when(F.col("id") % 3 == 0, "hot").otherwise("cold").alias("grp"))
+    got = ordered_index_of_repeats(rows, [F.col("score").desc(), "grp"], "pos", start=1, piece=500)
+    held = [r["count"] for r in got.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(held) < 30_000 / 6
+    found = [(r.score, r.grp) for r in got.orderBy("pos").collect()]
+    assert found == sorted(((r.score, r.grp) for r in rows.collect()), key=lambda r: (-r[0], r[1]))
+    assert got.agg(F.min("pos"), F.max("pos"), F.count_distinct("pos")).first()[:] == (1, 30_000, 30_000)
+    assert ordered_index_of_repeats(rows.where("score < 0"), ["score", "grp"]).count() == 0
+    null = ordered_index_of_repeats(rows.select(F.lit(None).cast("int").alias("x")).limit(3), ["x"])
+    assert sorted(r.idx for r in null.collect()) == [0, 1, 2]

@@ -33,6 +33,9 @@ from trafficlab.session import checkpoint_root
 _PART = "_tl_part"
 _LOCAL = "_tl_local"
 _START = "_tl_start"
+_COUNT = "_tl_count"
+
+REPEATS_PER_PIECE = 10_000
 
 
 def _order_cols(order: Sequence) -> list[Column]:
@@ -65,6 +68,36 @@ def ordered_index(df: DataFrame, order: Sequence, idx_col: str = "idx",
         (F.col(_START) + F.col(_LOCAL) + F.lit(start)).alias(idx_col), *df.columns)
 
 
+def ordered_index_of_repeats(df: DataFrame, order: Sequence, idx_col: str = "idx", start: int = 0,
+                             piece: int = REPEATS_PER_PIECE) -> DataFrame:
+    """Like ``ordered_index`` for rows that repeat: equal rows take consecutive positions.
+
+    ``order`` must leave no tie but between equal rows.  A range of the order
+    cannot split equal rows, so a row that makes a third of the table would fill
+    one task.  Here equal rows are counted before anything is shuffled, the
+    distinct rows are put in order with their counts, and each is written out
+    again in pieces of at most ``piece`` rows that any task can take.
+    """
+    columns, spark = df.columns, df.sparkSession
+    checkpoint_root(spark)
+    parts, cols = int(spark.conf.get("spark.sql.shuffle.partitions")), _order_cols(order)
+    placed = (df.groupBy(*columns).agg(F.count(F.lit(1)).alias(_COUNT))
+                .repartitionByRange(parts, *cols).sortWithinPartitions(*cols)
+                .select("*", F.spark_partition_id().alias(_PART), F.monotonically_increasing_id().alias(_LOCAL))
+                .checkpoint(eager=True))
+    before = lambda window: F.coalesce(F.sum(_COUNT).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    # One row per part: the rows in all parts before it.
+    offsets = (placed.groupBy(_PART).agg(F.sum(_COUNT).alias(_COUNT))
+                     .select(_PART, before(Window.orderBy(_PART)).alias(_START)))
+    first = F.col(_START) + before(Window.partitionBy(_PART).orderBy(_LOCAL)) + F.lit(start)
+    pieces = F.explode(F.sequence(F.lit(0).cast("long"), F.col(_COUNT) - 1, F.lit(piece).cast("long")))
+    cut = (placed.join(F.broadcast(offsets), _PART).select(*columns, _COUNT, first.alias(_START))
+                 .select(*columns, _COUNT, _START, pieces.alias(_LOCAL)).repartition(parts))
+    last = F.least(F.col(_COUNT), F.col(_LOCAL) + F.lit(piece)) - 1
+    places = F.sequence(F.col(_START) + F.col(_LOCAL), F.col(_START) + last)
+    return cut.select(F.explode(places).alias(idx_col), *columns)
+
+
 def assign_slices(df: DataFrame, order: Sequence, n: int = 8, slice_col: str = "slice",
                   pos_col: str = "pos", keep_index: bool = False) -> DataFrame:
     """Cut the ordered rows into ``n`` contiguous slices: add slice and position."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficlab.operators.positional import ordered_index
+from trafficlab.operators.positional import ordered_index_of_repeats
 from trafficlab.operators.ranking import top_k, top_n_per_group
 
 _DIGITS = "\\A[0-9]+\\z"
@@ -69,11 +69,11 @@ def sorted_scores(scores: DataFrame) -> DataFrame:
     """Every valid score in one order (score descending, class ascending), pos from 1.
 
     Rows that are equal in (grp, score) are interchangeable, so the order is
-    total for the output.  Positions come from ``ordered_index``, which never
-    moves all rows into one task.
+    total for the output.  Positions come from ``ordered_index_of_repeats``, so
+    one score that a third of the rows have is spread over tasks like any other.
     """
     order = [F.col("score").desc(), F.col("grp").asc()]
-    return ordered_index(valid_scores(scores), order, "pos", start=1).select("pos", "grp", "score")
+    return ordered_index_of_repeats(valid_scores(scores), order, "pos", start=1).select("pos", "grp", "score")
 
 
 SORTED_SCORES_SQL = f"""

@@ -9,8 +9,7 @@ ids are compared as text, the integer rendered in plain decimal.
   millions of requests crosses the shuffle once per map task.
 * ``rows_without_match`` is the multiset difference that keeps every remaining
   left row (unlike ``DataFrame.subtract``, which also removes duplicates).  It
-  is an anti join against the distinct right ids.  Null ids are handled aside:
-  they would all hash to one partition, and a null only matches a null.
+  is an anti join against the distinct right ids (see ``operators.joins``).
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trafficlab.operators.joins import rows_without_match
+
 
 def id_text(user_id: str | Column = "user_id") -> Column:
     """A 64-bit user id as plain decimal text (null stays null)."""
@@ -56,21 +57,6 @@ SELECT uid FROM product_clicks
 """
 
 
-def rows_without_match(left: DataFrame, right: DataFrame, col: str) -> DataFrame:
-    """Rows of ``left`` whose ``col`` does not occur in ``right[col]``; repeats kept.
-
-    Null-safe: a null on the left is removed only if the right holds a null.
-    """
-    rids = right.select(col).where(F.col(col).isNotNull()).distinct()
-    keyed = left.where(F.col(col).isNotNull()).join(rids, col, "left_anti")
-    right_has_null = (right.where(F.col(col).isNull())
-                           .select(F.lit(1).alias("_tl_null")).limit(1))
-    unkeyed = (left.where(F.col(col).isNull()).withColumn("_tl_null", F.lit(1))
-                   .join(F.broadcast(right_has_null), "_tl_null", "left_anti")
-                   .drop("_tl_null"))
-    return keyed.select(*left.columns).unionByName(unkeyed.select(*left.columns))
-
-
 def visitors_without_clicks(access: DataFrame, clicks: DataFrame) -> DataFrame:
     return rows_without_match(access.select(id_text().alias("uid")), clicks.select("uid"), "uid")
 
