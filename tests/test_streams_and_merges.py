@@ -123,46 +123,44 @@ def test_windowed_counts_drop_rows_behind_the_watermark(spark, fresh_dir):
 
 
 def test_catalog_merge_ignores_order_and_repeats(spark, sf001, fresh_dir):
-    catalog = read_table(spark, sf001, "product_catalog")
-    batches = list(merges.catalog_batches(catalog, "month").values())
-    table = merges.current_category_table(spark, os.path.join(fresh_dir, "current"))
-    for b in reversed(batches):
-        merges.merge_catalog_batch(table, b)
-    before = sorted(map(repr, table.current().collect()))
-    merges.merge_catalog_batch(table, batches[len(batches) // 2])
-    after = table.current()
-    assert sorted(map(repr, after.collect())) == before
-    assert same_rows(after.select("ppid", "cid", "updated_at"), attribution.latest_category(catalog))
-
-
-def test_overlapping_merges_keep_both_writers_rows(spark, fresh_dir):
-    import datetime as dt
-    table = merges.current_category_table(spark, os.path.join(fresh_dir, "current"))
-    # Made-up products, one from each of two writers.
-    row = lambda product: spark.createDataFrame([(product, "c", dt.datetime(2026, 3, 1))], merges.CURRENT_CATEGORY_SCHEMA)
-    calls = []
-
-    def slow_merge(current):
-        calls.append(1)
-        if len(calls) == 1:      # another writer finishes while this one is still at work
-            merges.merge_catalog_batch(table, row("other"))
-        return current.unionByName(row("own"))
-
-    assert table.update(slow_merge) == 2
-    assert sorted(r.ppid for r in table.current().collect()) == ["other", "own"]
+    catalog = read_table(spark, sf001, "product_catalog").withColumn("delivery", F.date_format("updated_at", "yyyy-MM"))
+    months = sorted(r[0] for r in catalog.select("delivery").distinct().collect())
+    root = os.path.join(fresh_dir, "versions")
+    for month in [*reversed(months), months[len(months) // 2]]:
+        merges.deliver_catalog(catalog.where(F.col("delivery") == month), root)
+    current = merges.current_categories(spark, root)
+    assert same_rows(current.select("ppid", "cid", "updated_at"), attribution.latest_category(catalog))
+    assert spark.read.parquet(root).count() == catalog.count()
 
 
 def test_daily_stats_reload_replaces_only_its_date(spark, sf001, fresh_dir):
-    from trafficlab.operators import upserts
-    access = read_table(spark, sf001, "access_log")
-    days = merges.log_dates(access)[:4]
-    root = os.path.join(fresh_dir, "stats")
-    merges.load_dates(access, root, list(reversed(days)) + days[:1])
-    versions = {day: upserts.VersionedTable(spark, f"{root}/{day}", merges.DAILY_STATS_SCHEMA).versions() for day in days}
-    assert versions == {days[0]: [1, 2], **{day: [1] for day in days[1:]}}
-    got = upserts.read_parts(spark, root, [str(day) for day in days], merges.DAILY_STATS_SCHEMA)
-    assert same_rows(got, traffic.daily_site_pv_uv(access.where(F.col("event_date").isin(days)))
-                     .select("event_date", "site", "pv", "uv"))
+    access, root = read_table(spark, sf001, "access_log"), os.path.join(fresh_dir, "stats")
+    days = [r[0] for r in access.select("event_date").distinct().orderBy("event_date").limit(4).collect()]
+    for day in reversed(days):
+        merges.load_daily_stats(access.where(F.col("event_date") == day), root)
+    expected = traffic.daily_site_pv_uv(access.where(F.col("event_date").isin(days))).select("event_date", "site", "pv", "uv")
+    assert same_rows(merges.daily_stats(spark, root), expected)
+    files = lambda: {day: sorted(os.listdir(f"{root}/event_date={day}")) for day in days}
+    before = files()
+    merges.load_daily_stats(access.where(F.col("event_date") == days[1]), root)
+    assert [day for day in days if files()[day] != before[day]] == [days[1]]
+    assert same_rows(merges.daily_stats(spark, root), expected)
+    # A corrected log has fewer rows of that day.
+    merges.load_daily_stats(access.where((F.col("event_date") == days[1]) & (F.col("action") == "View")), root)
+    assert merges.daily_stats(spark, root).where(F.col("event_date") == days[1]).agg(F.sum("pv")).first()[0] == access.where(
+        (F.col("event_date") == days[1]) & (F.col("action") == "View")).count()
+
+
+def test_counts_are_read_from_the_last_whole_result(spark, sf001, fresh_dir):
+    from trafficlab.streaming import jobs
+    src, root = os.path.join(fresh_dir, "src"), os.path.join(fresh_dir, "job")
+    for i, file in enumerate(split_table(spark, sf001, "access_log", 3, fresh_dir)):
+        deliver([file], src, "access_log", str(i))
+        jobs.publish_updates(jobs.site_pv_stream(jobs.table_stream(spark, src, "access_log")), f"{root}/result",
+                             f"{root}/checkpoint", ["site"], whole_every=2)
+    assert os.listdir(f"{root}/result/whole=1") == ["batch=1"]
+    shutil.rmtree(f"{root}/result/whole=0/batch=0")    # no longer needed
+    assert same_rows(jobs.read_latest(spark, f"{root}/result", ["site"]), traffic.site_pv(read_table(spark, sf001, "access_log")))
 
 
 def test_late_first_deliveries_are_ingested(spark, fresh_dir):
@@ -199,15 +197,6 @@ def test_empty_stream_gives_empty_counts(spark, fresh_dir):
     assert streams.stream_site_pv(spark, os.path.join(fresh_dir, "src"), os.path.join(fresh_dir, "pv")).count() == 0
 
 
-def test_write_once_keeps_the_first_folder(spark, fresh_dir):
-    from trafficlab.operators import upserts
-    target = os.path.join(fresh_dir, "t", "batch=0")
-    assert upserts.write_once(spark.range(3), target)
-    assert not upserts.write_once(spark.range(5), target)
-    assert spark.read.parquet(target).count() == 3
-    assert spark.read.parquet(os.path.join(fresh_dir, "t")).count() == 3
-
-
 def test_sessions_are_emitted_once_closed(spark, fresh_dir):
     from trafficlab.sources.tables import ACCESS_LOG
     import datetime as dt

@@ -1,81 +1,63 @@
-"""Tables maintained by merging loads: current categories and daily site stats."""
+"""Tables kept current by loads that may come in any order and more than once.
 
-from __future__ import annotations
+Both are plain Parquet folders, partitioned by what a load replaces:
+
+* daily site stats by log date: loading a date writes its partition anew and
+  leaves every other date as it is (Spark's dynamic partition overwrite);
+* catalog versions by delivery: a repeated delivery replaces itself.  A
+  product's current category is the latest of its versions, taken when reading,
+  so neither the order of deliveries nor repeats matter, and writers of
+  different deliveries never touch each other's rows.
+"""
 
-from collections.abc import Iterable
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from trafficlab.operators import traffic, upserts
+from trafficlab.operators import attribution, traffic
 from trafficlab.session import work_path
-from trafficlab.sources.tables import read_table
-
-CURRENT_CATEGORY_SCHEMA = T.StructType([
-    T.StructField("ppid", T.StringType()),
-    T.StructField("cid", T.StringType()),
-    T.StructField("updated_at", T.TimestampType()),
-])
-
-DAILY_STATS_SCHEMA = T.StructType([
-    T.StructField("event_date", T.DateType()),
-    T.StructField("site", T.StringType()),
-    T.StructField("pv", T.LongType()),
-    T.StructField("uv", T.LongType()),
-])
-
+from trafficlab.sources.tables import PRODUCT_CATALOG, read_table
 
-def current_category_table(spark: SparkSession, root: str) -> upserts.VersionedTable:
-    return upserts.VersionedTable(spark, root, CURRENT_CATEGORY_SCHEMA)
+DELIVERY = "delivery"
+DAILY_STATS = "site string, pv long, uv long, event_date date"
 
 
-def merge_catalog_batch(table: upserts.VersionedTable, batch: DataFrame) -> int:
-    """Merge one delivery of catalog versions into the current-category table."""
-    return upserts.merge_latest_versions(table, batch, "ppid", "updated_at", "cid")
+def _replace_partitions(rows: DataFrame, root: str, by: str) -> None:
+    """Write ``rows``, replacing only the partitions of ``by`` that they belong to."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(root)
 
 
-def catalog_batches(catalog: DataFrame, period: str = "month") -> dict:
-    """The catalog cut into deliveries by the ``period`` (day, week, month) of ``updated_at``.
+def deliver_catalog(versions: DataFrame, root: str) -> None:
+    """Store catalog versions under their ``delivery``; one that is there already is replaced."""
+    _replace_partitions(versions.select("ppid", "cid", "updated_at", DELIVERY), root, DELIVERY)
 
-    Only the list of periods reaches the driver; each batch stays a lazy filter.
-    """
-    start = F.date_trunc(period, "updated_at")
-    periods = [tuple(r) for r in catalog.select(start, start + F.expr(f"INTERVAL 1 {period}")).distinct()
-                                        .orderBy(1).collect()]
-    at = F.col("updated_at")
-    # Plain comparisons with the bounds let the scan skip the other periods.
-    return {p: catalog.where(at.isNull() if p is None else (at >= F.lit(p)) & (at < F.lit(after)))
-            for p, after in periods}
 
+def current_categories(spark: SparkSession, root: str) -> DataFrame:
+    """One row per product of all deliveries: its latest version."""
+    return attribution.latest_category(spark.read.schema(PRODUCT_CATALOG).parquet(root))
 
-def catalog_current_merge(spark: SparkSession, data_dir: str, root: str | None = None,
-                          period: str = "month") -> DataFrame:
-    """Merge the catalog into a current-category table one delivery period at a time."""
-    table = current_category_table(spark, root or work_path(spark, "current_category"))
-    for batch in catalog_batches(read_table(spark, data_dir, "product_catalog"), period).values():
-        merge_catalog_batch(table, batch)
-    return table.current()
 
+def catalog_current_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Current category of every product, from a table that takes the catalog's days as deliveries."""
+    root = root or work_path(spark, "catalog_versions")
+    catalog = read_table(spark, data_dir, "product_catalog")
+    deliver_catalog(catalog.withColumn(DELIVERY, F.to_date("updated_at")), root)
+    return current_categories(spark, root)
 
-def log_dates(access: DataFrame) -> list:
-    return [r[0] for r in access.select("event_date").distinct().orderBy("event_date").collect()]
 
+def load_daily_stats(access: DataFrame, root: str) -> None:
+    """Replace the stats of every log date that ``access`` has rows of."""
+    _replace_partitions(traffic.daily_site_pv_uv(access), root, "event_date")
 
-def load_dates(access: DataFrame, root: str, days: Iterable) -> None:
-    """Replace the stats of each date of ``days``, one at a time, leaving all other dates as they are.
 
-    Every date is a part of its own under ``root``, so a load costs what its
-    date holds, and loading a date again gives the same values.
-    """
-    for day in days:
-        fresh = traffic.daily_site_pv_uv(access.where(F.col("event_date").eqNullSafe(F.lit(day).cast("date"))))
-        upserts.VersionedTable(access.sparkSession, f"{root}/{day}", DAILY_STATS_SCHEMA).commit(fresh)
+def daily_stats(spark: SparkSession, root: str) -> DataFrame:
+    """The stats of all dates loaded so far."""
+    return spark.read.schema(DAILY_STATS).parquet(root).select("event_date", "site", "pv", "uv")
 
 
 def site_daily_stats_merge(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Load the access log into the daily stats table, one log date at a time."""
-    access, root = read_table(spark, data_dir, "access_log"), root or work_path(spark, "site_daily_stats")
-    days = log_dates(access)
-    load_dates(access, root, days)
-    return upserts.read_parts(spark, root, [str(day) for day in days], DAILY_STATS_SCHEMA)
+    """Daily page views and addresses per site, loaded into a table that a repeated load does not change."""
+    root = root or work_path(spark, "site_daily_stats")
+    load_daily_stats(read_table(spark, data_dir, "access_log"), root)
+    return daily_stats(spark, root)

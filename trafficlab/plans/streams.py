@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from trafficlab.operators import upserts
 from trafficlab.session import path_exists, work_path
 from trafficlab.sources.tables import read_table
 from trafficlab.streaming import jobs
@@ -21,21 +20,11 @@ SESSIONS = T.StructType([T.StructField("site", T.StringType()), T.StructField("u
                          T.StructField("first_ms", T.LongType()), T.StructField("last_ms", T.LongType()),
                          T.StructField("requests", T.LongType())])
 
-REGION_RANKS = T.StructType([T.StructField("site", T.StringType()), T.StructField("rank", T.IntegerType()),
-                             T.StructField("region", T.StringType()), T.StructField("visits", T.LongType())])
-
 
 def _root(spark: SparkSession, name: str, root: str | None) -> str:
     return root or work_path(spark, name)
 
 
-def _running(spark: SparkSession, stream: DataFrame, schema: T.StructType, root: str,
-             transform=None) -> DataFrame:
-    table = upserts.VersionedTable(spark, f"{root}/result", schema)
-    jobs.publish_complete(stream, table, f"{root}/checkpoint", transform)
-    return table.current()
-
-
 def ingest_landing_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest the landed access feed; returns the appended access table."""
     root = _root(spark, "ingest_access", root)
@@ -52,42 +41,45 @@ def ingest_user_log_stream(spark: SparkSession, data_dir: str, root: str | None
     return jobs.read_ingested(spark, paths.table, "user")
 
 
-def _counts(spark: SparkSession, stream: DataFrame, root: str, keys: list[str], values: list[str]) -> DataFrame:
-    jobs.publish_updates(stream, f"{root}/result", f"{root}/checkpoint")
+def _counts(spark: SparkSession, stream: DataFrame, root: str, keys: list[str]) -> DataFrame:
+    jobs.publish_updates(stream, f"{root}/result", f"{root}/checkpoint", keys)
     if not path_exists(spark, f"{root}/result"):
         return spark.createDataFrame([], stream.schema)
-    return jobs.read_latest(spark, f"{root}/result", keys, values)
+    return jobs.read_latest(spark, f"{root}/result", keys)
 
 
 def stream_site_pv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running page views per site."""
     stream = jobs.site_pv_stream(jobs.table_stream(spark, data_dir, "access_log"))
-    return _counts(spark, stream, _root(spark, "stream_site_pv", root), ["site"], ["pv"])
+    return _counts(spark, stream, _root(spark, "stream_site_pv", root), ["site"])
 
 
 def stream_site_uv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running exact count of distinct addresses per site."""
     stream = jobs.site_uv_stream(jobs.table_stream(spark, data_dir, "access_log"))
-    return _counts(spark, stream, _root(spark, "stream_site_uv", root), ["site"], ["uv"])
+    return _counts(spark, stream, _root(spark, "stream_site_uv", root), ["site"])
 
 
 def stream_page_uv(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running identified visitors per page."""
     stream = jobs.page_uv_stream(jobs.table_stream(spark, data_dir, "user_log"))
-    return _counts(spark, stream, _root(spark, "stream_page_uv", root), ["page_id"], ["uv"])
+    return _counts(spark, stream, _root(spark, "stream_page_uv", root), ["page_id"])
 
 
 def stream_word_count(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running token counts."""
     stream = jobs.word_count_stream(jobs.table_stream(spark, data_dir, "text_lines"))
-    return _counts(spark, stream, _root(spark, "stream_word_count", root), ["word"], ["n"])
+    return _counts(spark, stream, _root(spark, "stream_word_count", root), ["word"])
 
 
 def stream_site_top_regions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The current top three regions per site, republished after each batch."""
     stream = jobs.region_visits_stream(jobs.table_stream(spark, data_dir, "access_log"))
-    return _running(spark, stream, REGION_RANKS, _root(spark, "stream_site_top_regions", root),
-                    transform=jobs.rank_regions)
+    root = _root(spark, "stream_site_top_regions", root)
+    jobs.publish_complete(stream, f"{root}/result", f"{root}/checkpoint", jobs.rank_regions)
+    if not path_exists(spark, f"{root}/result"):
+        return jobs.rank_regions(spark.createDataFrame([], stream.schema))
+    return jobs.read_newest(spark, f"{root}/result")
 
 
 def stream_click_categories(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -103,7 +95,7 @@ def stream_windowed_site_pv(spark: SparkSession, data_dir: str, root: str | None
     """Ten-minute windows of views per site, open ones included; rows over an hour late are dropped."""
     counts = jobs.windowed_site_pv_stream(jobs.table_stream(spark, data_dir, "access_log"))
     return _counts(spark, counts, _root(spark, "stream_windowed_site_pv", root),
-                   ["site", "window_start", "window_end"], ["pv"])
+                   ["site", "window_start", "window_end"])
 
 
 def stream_site_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

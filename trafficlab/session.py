@@ -106,29 +106,3 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def move_into_place(spark: SparkSession, source: str, target: str) -> bool:
-    """Rename folder ``source`` to ``target`` unless ``target`` exists; True if moved.
-
-    Nothing is deleted.  On HDFS and local disks the rename is atomic, so
-    readers see either no ``target`` or a complete one.
-    """
-    fs, src = _fs(spark, source)
-    _, dst = _fs(spark, target)
-    if fs.exists(dst):
-        return False
-    fs.mkdirs(dst.getParent())
-    moved = bool(fs.rename(src, dst))
-    # If ``target`` appeared meanwhile, some file systems move the source into it: take it out again.
-    nested = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(dst, src.getName())
-    if moved and fs.exists(nested):
-        fs.rename(nested, src)
-        return False
-    return moved

@@ -13,12 +13,14 @@ Result tables are published in one of two ways:
   Parquet file sink, whose commit log makes each micro-batch's files visible
   exactly once;
 * running counts run in update mode: each batch writes only the keys it
-  changed, once, to a folder named by the batch id, and readers take each key's
-  row from its latest batch (``read_latest``).  A trigger costs what the new
-  data touches, not the size of the whole result;
-* rankings, which must be recomputed from all counts, run in complete mode and
-  ``foreachBatch`` writes each new ranking as the next version of a
-  ``VersionedTable``; readers always see the latest complete version.
+  changed, to a folder named by the batch id, and readers take each key's row
+  from its latest batch (``read_latest``).  A trigger costs what the new data
+  touches, not the size of the whole result; now and then a batch writes all
+  keys, so that readers need not go back further;
+* rankings, which must be recomputed from all counts, run in complete mode, and
+  each batch writes the new ranking whole (``read_newest``).
+
+A batch that is run again after a failure writes the same folder again.
 
 State lives in the RocksDB state store (set by ``session.build_session``),
 which keeps it on local disk and checkpoints it incrementally, so large
@@ -35,7 +37,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from trafficlab.functions.text import single_space_tokens
 from trafficlab.functions.users import is_identified
-from trafficlab.operators import ingest, traffic, upserts
+from trafficlab.operators import ingest, traffic
 from trafficlab.operators.sessions import SESSION_GAP_MS
 from trafficlab.operators.ranking import top_n_per_group
 from trafficlab.session import is_directory
@@ -108,38 +110,48 @@ def read_ingested(spark: SparkSession, root: str, feed: str) -> DataFrame:
 
 # --- running aggregates ----------------------------------------------------------------
 
-def publish_complete(result: DataFrame, table: upserts.VersionedTable, checkpoint: str,
-                     transform=None, available_now: bool = True, wait: bool = True) -> StreamingQuery:
-    """Run aggregate ``result`` in complete mode; each batch becomes a new table version."""
+def publish_complete(result: DataFrame, root: str, checkpoint: str, transform=None,
+                     available_now: bool = True, wait: bool = True) -> StreamingQuery:
+    """Run aggregate ``result`` in complete mode; each batch writes it whole to a folder of its own."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        table.commit(transform(batch) if transform else batch)
+        (transform(batch) if transform else batch).write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
 
     writer = result.writeStream.outputMode("complete").foreachBatch(write)
     return _run(_start(writer, checkpoint, available_now), wait)
 
 
-def publish_updates(result: DataFrame, root: str, checkpoint: str,
+def read_newest(spark: SparkSession, root: str) -> DataFrame:
+    """The result as the latest batch has written it."""
+    results = spark.read.parquet(root)
+    newest = results.agg(F.max("batch")).first()[0]
+    return results.where(F.col("batch") == F.lit(newest)).drop("batch")
+
+
+def publish_updates(result: DataFrame, root: str, checkpoint: str, keys: list[str], whole_every: int = 100,
                     available_now: bool = True, wait: bool = True) -> StreamingQuery:
-    """Run aggregate ``result`` in update mode; each batch writes only the keys it changed.
+    """Run aggregate ``result`` in update mode; each batch writes only the rows that it changed.
 
-    Batch ``b`` writes its changed rows once to ``root/batch=b`` (a re-run of
-    the batch finds it in place), so the cost of a trigger follows the new
-    data, not the size of the whole result.  ``read_latest`` assembles the
-    current table.
+    Every ``whole_every`` batches the current row of every key is written too.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        upserts.write_once(batch, f"{root}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{root}/whole=0/batch={batch_id}")
+        if (batch_id + 1) % whole_every == 0:
+            (read_latest(batch.sparkSession, root, keys).write.mode("overwrite")
+             .parquet(f"{root}/whole=1/batch={batch_id}"))
 
     writer = result.writeStream.outputMode("update").foreachBatch(write)
     return _run(_start(writer, checkpoint, available_now), wait)
 
 
-def read_latest(spark: SparkSession, root: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The current value of every key: its row from the latest batch that changed it."""
-    deltas = spark.read.parquet(root)
-    latest = F.max_by(F.struct(*values), "batch").alias("_tl_latest")
-    return (deltas.groupBy(*keys).agg(latest)
-                  .select(*keys, *[F.col(f"_tl_latest.{v}").alias(v) for v in values]))
+def read_latest(spark: SparkSession, root: str, keys: list[str]) -> DataFrame:
+    """The current row of every key: the one from the latest batch that changed it."""
+    written = spark.read.parquet(root)
+    columns = [c for c in written.columns if c not in ("whole", "batch")]
+    start = written.where("whole = 1").agg(F.max("batch")).first()[0]
+    if start is not None:
+        written = written.where(F.when(F.col("whole") == 1, F.col("batch") == start).otherwise(F.col("batch") > start))
+    latest = F.max_by(F.struct(*columns), "batch").alias("_latest")
+    return written.groupBy(*keys).agg(latest).select("_latest.*")
 
 
 def site_pv_stream(access: DataFrame) -> DataFrame:
@@ -147,13 +159,17 @@ def site_pv_stream(access: DataFrame) -> DataFrame:
 
 
 def site_uv_stream(access: DataFrame) -> DataFrame:
-    """Exact distinct addresses per site: distinct (site, ip) pairs kept as state, then counted."""
+    """Exact distinct addresses per site: distinct (site, ip) pairs kept as state, then counted.
+
+    An exact count must know every pair that it has seen, so the state grows
+    with the number of pairs for as long as the stream runs.
+    """
     return (access.select("site", "ip").dropDuplicates(["site", "ip"])
                   .groupBy("site").agg(F.count(F.lit(1)).alias("uv")))
 
 
 def page_uv_stream(user_log: DataFrame) -> DataFrame:
-    """Exact identified visitors per page over a stream."""
+    """Exact identified visitors per page over a stream; the state keeps every (page, visitor) pair."""
     return (user_log.where(is_identified("user_id")).select("page_id", "user_id")
                     .dropDuplicates(["page_id", "user_id"])
                     .groupBy("page_id").agg(F.count(F.lit(1)).alias("uv")))
