@@ -84,6 +84,42 @@ GROUP BY r.site
 """
 
 
+# --- page to page --------------------------------------------------------------------
+
+def page_transitions(user_log: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFrame:
+    """Moves of identified users from a page to the next: ``from_page, to_page, moves, users, share``.
+
+    Rows with the same user, time and page are one visit, and visits at the same
+    time go by page.  ``share`` is of all moves that start at ``from_page``.  As
+    in ``latest_before``, a visit finds the one before it inside its time bucket,
+    and a bucket's first visit in the last earlier bucket.
+    """
+    time = F.col("ts_ms")
+    visits = (user_log.where(is_identified("user_id") & time.isNotNull() & F.col("page_id").isNotNull())
+                      .select("user_id", "ts_ms", "page_id", (time - F.pmod(time, F.lit(int(bucket_ms)))).alias("_bucket"))
+                      .distinct())
+    in_bucket = Window.partitionBy("user_id", "_bucket").orderBy("ts_ms", "page_id")
+    by_bucket = Window.partitionBy("user_id").orderBy("_bucket")
+    carried = (visits.groupBy("user_id", "_bucket").agg(F.max(F.struct("ts_ms", "page_id"))["page_id"].alias("_last"))
+                     .select("user_id", "_bucket", F.lag("_last").over(by_bucket).alias("_earlier")))
+    moves = (visits.withColumn("_near", F.lag("page_id").over(in_bucket)).join(carried, ["user_id", "_bucket"])
+                   .select("user_id", F.coalesce("_near", "_earlier").alias("from_page"), F.col("page_id").alias("to_page"))
+                   .where("from_page <> to_page"))
+    counts = moves.groupBy("from_page", "to_page").agg(F.count(F.lit(1)).alias("moves"),
+                                                       F.count_distinct("user_id").alias("users"))
+    return counts.withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_page")))
+
+
+PAGE_TRANSITIONS_SQL = """
+WITH v AS (SELECT DISTINCT user_id, ts_ms, page_id FROM user_log
+           WHERE user_id IS NOT NULL AND NOT contains(user_id, 'null') AND page_id IS NOT NULL),
+m AS (SELECT user_id, page_id AS to_page, lag(page_id) OVER (PARTITION BY user_id ORDER BY ts_ms, page_id) AS from_page FROM v),
+c AS (SELECT from_page, to_page, count(*) AS moves, count(DISTINCT user_id) AS users FROM m
+      WHERE from_page <> to_page GROUP BY ALL)
+SELECT *, moves / sum(moves) OVER (PARTITION BY from_page) AS share FROM c
+"""
+
+
 # --- ordered steps -------------------------------------------------------------------
 
 def steps_reached(events: DataFrame, keys: list[str], time: str, steps: list[Column]) -> DataFrame:

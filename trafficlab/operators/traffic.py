@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficlab.functions.users import is_identified
+from trafficlab.operators.joins import size_checked_broadcast
 from trafficlab.operators.ranking import top_n_per_group
 
 
@@ -320,3 +321,28 @@ SELECT channel, CAST(rank AS INTEGER) AS rank, page_id, uv FROM (
   GROUP BY channel, page_id)
 WHERE rank <= 3
 """
+
+
+def crawler_traffic(access: DataFrame, hours: int = 12) -> DataFrame:
+    """Traffic of every site without crawlers, ``pv, uv``, and what crawlers made, ``crawler_pv``.
+
+    A crawler is an address that made requests in at least ``hours`` different
+    UTC hours of one day, over all sites; all its requests count as a crawler's.
+    """
+    hour = F.floor(F.col("ts_ms") / F.lit(3_600_000))
+    crawlers = (access.select("ip", hour.alias("hour")).distinct()
+                      .groupBy("ip", F.floor(F.col("hour") / F.lit(24)).alias("day")).agg(F.count(F.lit(1)).alias("n"))
+                      .where(F.col("n") >= hours).select("ip", F.lit(True).alias("crawler")).distinct())
+    other = F.col("crawler").isNull()
+    return (access.select("site", "ip").join(size_checked_broadcast(crawlers), "ip", "left").groupBy("site")
+                  .agg(F.count_if(other).alias("pv"), F.count_distinct(F.when(other, F.col("ip"))).alias("uv"),
+                       F.count_if(~other).alias("crawler_pv")))
+
+
+CRAWLER_TRAFFIC_SQL = """
+WITH c AS (SELECT DISTINCT ip FROM (
+  SELECT ip, ts_ms // 86400000 AS day FROM access_log GROUP BY ALL HAVING count(DISTINCT ts_ms // 3600000) >= 12))
+SELECT site, count(*) FILTER (c.ip IS NULL) AS pv, count(DISTINCT a.ip) FILTER (c.ip IS NULL) AS uv,
+       count(c.ip) AS crawler_pv
+FROM access_log a LEFT JOIN c ON a.ip = c.ip GROUP BY site
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlab.operators import attribution as A
-from trafficlab.operators import recommend
+from trafficlab.operators import profiles, recommend
 from trafficlab.session import work_path
 from trafficlab.sources.files import read_lines, split_lines
 from trafficlab.sources.tables import read_table
@@ -112,3 +112,9 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     last_day = clicks.select(F.date_trunc("day", F.max("click_ts"))).first()[0]
     return recommend.recommend_products(clicks.where(F.col("click_ts") < F.lit(last_day)),
                                         catalog.select(F.col("ppid").alias("pid")))
+
+
+def product_category_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each product was in which category, and the clicks it drew in that time."""
+    clicks, catalog = _inputs(spark, data_dir)
+    return profiles.product_category_history(catalog, clicks)

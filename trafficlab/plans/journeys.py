@@ -22,3 +22,8 @@ def site_purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """First-time users by day of first visit and days since, with the share that came back."""
     return journeys.visitor_retention(read_table(spark, data_dir, "user_log"))
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where identified users of the application go next from each page."""
+    return journeys.page_transitions(read_table(spark, data_dir, "user_log"))

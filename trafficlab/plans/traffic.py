@@ -103,6 +103,11 @@ def shared_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.shared_ips(_access(spark, data_dir))
 
 
+def crawler_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Traffic of every site without crawlers, and the crawlers' share apart."""
+    return traffic.crawler_traffic(_access(spark, data_dir))
+
+
 def dedup_access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The access log without exact repeats."""
     return rows.dedup(_access(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trafficlab.operators import graph, sets
+from trafficlab.operators import graph, profiles, sets
 from trafficlab.sources.tables import read_table
 
 
@@ -29,3 +29,9 @@ def visitors_without_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_ip_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of users linked through shared client addresses."""
     return graph.shared_address_groups(read_table(spark, data_dir, "access_log"))
+
+
+def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Activity, first and last sighting, favourite site and category of every user in any log."""
+    return profiles.user_profiles(*[read_table(spark, data_dir, name) for name in
+                                    ("access_log", "user_log", "product_clicks", "product_catalog")])
