@@ -77,9 +77,9 @@ def _rearranged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         middle = _joined_by_row(flat.filter(pc.and_not(up_to_middle, in_prefix)), pc.subtract(last, first))
         suffix = _joined_by_row(flat.filter(pc.invert(up_to_middle)), pc.subtract(pieces, last))
 
-        marks = {mark: pa.scalar(mark.encode(), pa.large_binary()) for mark in (PREFIX, SUFFIX, MIDDLE, "")}
-        psm = pc.binary_join_element_wise(marks[PREFIX], prefix, marks[SUFFIX], suffix, marks[MIDDLE], middle, marks[""])
-        spm = pc.binary_join_element_wise(marks[SUFFIX], suffix, marks[PREFIX], prefix, marks[MIDDLE], middle, marks[""])
+        p, s, m, nothing = (pa.scalar(mark.encode(), pa.large_binary()) for mark in (PREFIX, SUFFIX, MIDDLE, ""))
+        psm = pc.binary_join_element_wise(p, prefix, s, suffix, m, middle, nothing)
+        spm = pc.binary_join_element_wise(s, suffix, p, prefix, m, middle, nothing)
         plain = pc.equal(form, PLAIN)
         output = pc.if_else(plain, text, pc.if_else(pc.equal(form, SPM), spm, psm))
         absent = pa.scalar(None, pa.int64())

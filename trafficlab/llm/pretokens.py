@@ -2,90 +2,148 @@
 
 Byte-pair encoding of a whole text costs about a microsecond per byte, and most
 words of a corpus occur again and again.  The library's own rules never join
-text across certain spaces, so a text can be cut there, every distinct piece is
-encoded by the library once, and the ids of a text are those of its pieces in
-order.  The results equal the library's on the whole text.
+text across certain places, so a text can be cut there, every distinct piece of
+a block is encoded by the library once, and the ids of a text are those of its
+pieces in order.  The results equal the library's on the whole text.
+
+Cutting, finding the distinct pieces and putting ids together are steps over
+whole Arrow and numpy columns; Python sees only the pieces that are new.
 """
 
 from __future__ import annotations
 
-import re
-from array import array
-from itertools import chain
+from collections.abc import Iterator
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# A worker remembers about this many words (about 200 bytes each).
-MAX_WORDS = 600_000
+from trafficlab.llm.corpus import text_slices
+
+# Blocks of about this many bytes of text share the encoding of their pieces.
+BLOCK_BYTES = 4_000_000
+# A worker remembers this many pieces of at most so many bytes, about 50 bytes each.
+MAX_PIECES = 600_000
+MAX_PIECE_BYTES = 40
+# The library encodes so many new pieces at a time.
+GROUP = 500
+
+# Stands between pieces while a text is cut; UTF-8 never uses it.
+_CUT = b"\xff"
+
 
-# A space that a visible character follows always starts a new pre-token of a
-# byte-level vocabulary, and the space belongs to that pre-token.
-_LEADING_SPACE = re.compile(r" (?=\S)")
+class Pieces(NamedTuple):
+    """A block of texts: the distinct pieces, the number of each occurrence, and the occurrences up to each text's end."""
 
+    distinct: pa.Array
+    number: np.ndarray
+    text_ends: np.ndarray
 
-def space_led_pieces(text: str) -> list[str]:
-    """Pieces of ``text`` that a byte-level tokenizer encodes independently.
 
-    Joined by single spaces they give the text back: every piece but the first
-    had a space before it.
+def _cut(text: pa.Array) -> Pieces:
+    lists = pc.split_pattern(text, _CUT)
+    coded = pc.list_flatten(lists).dictionary_encode()
+    return Pieces(coded.dictionary, coded.indices.to_numpy(), np.cumsum(pc.list_value_length(lists).to_numpy()))
+
+
+def byte_level_pieces(text: pa.Array) -> Pieces:
+    """Pieces of texts for a byte-level vocabulary.
+
+    A space before a visible character always starts a new pre-token and belongs
+    to it, and closing punctuation never joins a letter before it.  Bytes that
+    can begin a space character other than the plain one start no piece.
     """
-    return _LEADING_SPACE.split(text)
+    text = pc.replace_substring_regex(text.cast(pa.large_binary()), r" ([!-~\xC3-\xE0\xE4-\xF4])", _CUT + b" \\1")
+    return _cut(pc.replace_substring_regex(text, r"([A-Za-z])([.,;:!?])", b"\\1" + _CUT + b"\\2"))
 
 
-class WordEncoder:
-    """Ids of texts under a tokenizer that drops white space between words.
+def spaceless_pieces(text: pa.Array) -> Pieces:
+    """Pieces of texts for a vocabulary that lower-cases and drops white space between words.
 
-    For such a vocabulary every space and line break separates pre-tokens.  A
-    word made only of letters gives the ids of its lower-case form, and closing
-    punctuation after a word is a pre-token of its own; both facts let words
-    share one entry.
+    Spaces and line breaks separate pre-tokens, and so does the end of a plain
+    letter before closing punctuation.  Plain letters are lower-cased here, so
+    that "The" and "the" are one piece, unless a special token might come about.
+    Everything else is left to the library.
     """
+    if not pc.any(pc.match_substring(text, "<|")).as_py():
+        text = pc.ascii_lower(text)
+    text = pc.replace_substring_regex(text.cast(pa.large_binary()), "[ \n]+", _CUT)
+    return _cut(pc.replace_substring_regex(text, r"([A-Za-z])([.,;:!?])", b"\\1" + _CUT + b"\\2"))
+
 
-    _CLOSING = ".,;:!?"
+class PieceEncoder:
+    """Ids of pieces under a tokenizer, and the pieces met first, which are the frequent ones."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, mark: str = "<|endoftext|>"):
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words: dict[str, bytes] = {"": b""}
-
-    def _library(self, pieces: list[str]) -> None:
-        for piece, code in zip(pieces, self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)):
-            self.words[piece] = array("I", code.ids).tobytes()
-
-    @classmethod
-    def parts(cls, word: str) -> tuple[str, str]:
-        """``word`` as (lower-case letters, closing punctuation), or (word, "") if it is not of that form."""
-        body = word.rstrip(cls._CLOSING)
-        # Above U+024F lower-casing and composition may depend on neighbours.
-        if body.isalpha() and max(body) < "ɐ":
-            return body.lower(), word[len(body):]
-        return word, ""
-
-    def _learn(self, new: set[str]) -> None:
-        parts = {word: self.parts(word) for word in new}
-        self._library(list({part for pair in parts.values() for part in pair if part not in self.words}))
-        for word, (body, tail) in parts.items():
-            self.words[word] = self.words[body] + self.words[tail]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Native-order unsigned 32-bit ids of every text."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = {*chain.from_iterable(split)}.difference(self.words)
-        full = len(self.words) > MAX_WORDS
-        known = len(self.words)
-        self._learn(new)
-        codes = [b"".join(map(self.words.__getitem__, pieces)) for pieces in split]
-        if full:  # the words met first are the frequent ones, so later ones make room again
-            for _ in range(len(self.words) - known):
-                self.words.popitem()
-        return codes
-
-
-_ENCODERS: dict[str, WordEncoder] = {}
-
-
-def shared_encoder(definition: str) -> WordEncoder:
+        # The special token that separates pieces sent to the library together.
+        self.mark, self.mark_id = mark, self.tokenizer.token_to_id(mark)
+        self.known = pa.array([], pa.large_binary())
+        self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+
+    def _library(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each piece, and all ids back to back."""
+        sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
+        encode = lambda text: np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        for start in range(0, len(pieces), GROUP):
+            group = pieces[start:start + GROUP]
+            if any(self.mark in piece for piece in group):
+                for piece in group:
+                    ids.append(encode(piece))
+                    sizes.append(np.array([len(ids[-1])]))
+            else:
+                found = encode(self.mark.join([*group, ""]))
+                marks = found == self.mark_id
+                sizes.append(np.diff(np.flatnonzero(marks), prepend=-1) - 1)
+                ids.append(found[~marks])
+        return np.concatenate(sizes), np.concatenate(ids)
+
+    def look_up(self, distinct: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``start`` and ``size`` of every piece's ids in the third array."""
+        place = pc.index_in(distinct, value_set=self.known)
+        new = distinct.filter(place.is_null())
+        place = pc.fill_null(place, -1).to_numpy().astype(np.int64)
+        place[place < 0] = len(self.known) + np.arange(len(new))
+        new_sizes, new_ids = self._library(new.cast(pa.large_string()).to_pylist())
+        sizes, ids = np.concatenate([self.sizes, new_sizes]), np.concatenate([self.ids, new_ids])
+        start = np.cumsum(sizes) - sizes
+        if len(new) and len(self.known) < MAX_PIECES:
+            short = pc.less_equal(pc.binary_length(new), MAX_PIECE_BYTES).to_numpy(zero_copy_only=False)
+            self.known = pa.concat_arrays([self.known, new.filter(pa.array(short))])
+            self.ids = np.concatenate([self.ids, new_ids[np.repeat(short, new_sizes)]])
+            self.sizes = np.concatenate([self.sizes, new_sizes[short]])
+        return start[place], sizes[place], ids
+
+    def counts(self, pieces: Pieces) -> np.ndarray:
+        """Number of ids of every text, from those of its pieces."""
+        _, size, _ = self.look_up(pieces.distinct)
+        return np.diff(np.r_[0, np.cumsum(size[pieces.number])][pieces.text_ends], prepend=0)
+
+    def encode(self, pieces: Pieces) -> list[np.ndarray]:
+        """Unsigned 32-bit ids of every text."""
+        start, size, ids = self.look_up(pieces.distinct)
+        size = size[pieces.number]
+        ends = np.r_[0, np.cumsum(size)]
+        # Where each piece's ids lie, less where they go.
+        shift = np.repeat(start[pieces.number] - ends[:-1], size)
+        return np.split(ids[np.arange(ends[-1]) + shift], ends[pieces.text_ends][:-1])
+
+
+def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in blocks to encode; what a block took is given back before the next."""
+    for block in text_slices(batches, BLOCK_BYTES):
+        yield block
+        pa.default_memory_pool().release_unused()
+
+
+_ENCODERS: dict[str, PieceEncoder] = {}
+
+
+def shared_encoder(definition: str) -> PieceEncoder:
     """This worker's encoder for a tokenizer definition, kept between tasks."""
     if definition not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[definition] = WordEncoder(definition)
+        _ENCODERS[definition] = PieceEncoder(definition)
     return _ENCODERS[definition]

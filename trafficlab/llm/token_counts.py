@@ -1,122 +1,33 @@
 """Token counts of documents without their token ids.
 
-A text is cut at the spaces that a byte-level tokenizer never joins across.
-Every task counts how often each piece occurs in each of its documents; the
-counts are shuffled by piece, each distinct piece is tokenized once, and its
-length is joined to the frequencies it travels with.  What comes back is a
-partial sum per document.  No id is ever stored, and a piece that occurs in
-every document costs one row per block of text, not one per occurrence.
+A text is cut where a byte-level tokenizer never joins pre-tokens.  The distinct
+pieces of a block of documents are tokenized once each, their lengths are joined
+to the pieces of every document by number, and a document's count is their sum.
+No id leaves the tokenizer's step, and no row leaves its task, so neither a
+piece that every document has nor a very busy source makes any task larger.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from trafficlab.llm.corpus import id_and_text, read, text_slices, tokenizer_path
-from trafficlab.llm.pretokens import space_led_pieces
+from trafficlab.llm.corpus import id_and_text, read, tokenizer_path
+from trafficlab.llm.pretokens import byte_level_pieces, shared_encoder, text_blocks
 
-# A task hands on its frequencies after this many (document, piece) pairs.
-BLOCK_PAIRS = 1_000_000
-# Partial sums are handed on when a task holds this many.
-MAX_SUMS = 500_000
 
-# A piece's use in a document.
-_USE = np.dtype([("doc_id", "<i8"), ("n", "<u4")])
+def _counter(definition: str):
+    """A function from documents to their numbers of tokens."""
 
-
-class _Block:
-    """How often each piece occurs in each document of a run of texts."""
-
-    def __init__(self):
-        self.pieces: list[str] = []
-        self.number: dict[str, int] = {}
-        self.opening: dict[str, int] = {}
-        self.held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-        self.pairs = 0
-
-    def _numbers(self, known: dict[str, int], found: list[str], before: str) -> np.ndarray:
-        for piece in set(found).difference(known):
-            known[piece] = len(self.pieces)
-            self.pieces.append(before + piece)
-        return np.fromiter(map(known.__getitem__, found), np.int64, len(found))
-
-    def add(self, doc_ids: np.ndarray, texts: list[str]) -> None:
-        split = [space_led_pieces(text) for text in texts]
-        first = self._numbers(self.opening, [pieces[0] for pieces in split], "")
-        rest = self._numbers(self.number, [piece for pieces in split for piece in pieces[1:]], " ")
-        row = np.r_[np.arange(len(split)), np.repeat(np.arange(len(split)), [len(pieces) - 1 for pieces in split])]
-        pairs, times = np.unique((row << 32) | np.r_[first, rest], return_counts=True)
-        self.held.append((pairs & 0xFFFFFFFF, doc_ids[pairs >> 32], times))
-        self.pairs += len(pairs)
-
-    def rows(self) -> Iterator[pa.RecordBatch]:
-        """One row per piece with its uses, back to back."""
-        number, docs, times = map(np.concatenate, zip(*self.held))
-        order = np.argsort(number, kind="stable")
-        number = number[order]
-        uses = np.empty(len(order), _USE)
-        uses["doc_id"], uses["n"] = docs[order], times[order]
-        cuts = np.flatnonzero(np.r_[True, number[1:] != number[:-1], True])
-        batch = pa.record_batch({
-            "piece": pa.array([self.pieces[i] for i in number[cuts[:-1]].tolist()], pa.string()),
-            "uses": pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [
-                None, pa.py_buffer((_USE.itemsize * cuts).astype(np.int32)), pa.py_buffer(uses)])})
-        for start in range(0, batch.num_rows, 50_000):
-            yield batch.slice(start, 50_000)
-
-
-def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per block of documents: each piece with the documents it is in and how often."""
-    block = _Block()
-    for batch in text_slices(batches):
-        block.add(np.array(batch.column("doc_id").to_pylist(), np.int64), batch.column("text").to_pylist())
-        if block.pairs > BLOCK_PAIRS:
-            yield from block.rows()
-            block = _Block()
-    if block.held:
-        yield from block.rows()
-
-
-def _summed(definition: str):
-    """A function from frequencies, sorted by piece, to partial token sums per document."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = Tokenizer.from_str(definition)
-        last, last_size = None, 0
-        held: list[pd.DataFrame] = []
-        rows = 0
-
-        def total() -> pd.DataFrame:
-            return pd.concat(held).groupby("doc_id", as_index=False)["n_tokens"].sum()
-
-        for batch in batches:
-            if batch.empty:
-                continue
-            pieces = batch["piece"].to_numpy()
-            first = np.r_[pieces[0] != last, pieces[1:] != pieces[:-1]]
-            sizes = [len(code.ids) for code in tokenizer.encode_batch_fast(list(pieces[first]),
-                                                                           add_special_tokens=False)]
-            size = np.array([last_size, *sizes], np.int64)[np.cumsum(first)]
-            last, last_size = pieces[-1], int(size[-1])
-            uses = np.frombuffer(b"".join(batch["uses"]), _USE)
-            per_row = batch["uses"].str.len().to_numpy() // _USE.itemsize
-            held.append(pd.DataFrame({"doc_id": uses["doc_id"], "n_tokens": uses["n"] * np.repeat(size, per_row)}))
-            rows += len(uses)
-            if rows > MAX_SUMS:
-                held = [total()]
-                rows = len(held[0])
-                if rows > MAX_SUMS // 2:
-                    yield held.pop()
-                    rows = 0
-        if held:
-            yield total()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = shared_encoder(definition)
+        for block in text_blocks(batches):
+            counts = encoder.counts(byte_level_pieces(block.column("text")))
+            yield pa.record_batch({"doc_id": block.column("doc_id"), "n_bytes": block.column("n_bytes"),
+                                   "n_tokens": pa.array(counts, pa.int64())})
 
     return run
 
@@ -126,19 +37,12 @@ def count_tokens(docs: DataFrame, definition: str, limit: int = 1024) -> DataFra
 
     ``definition`` is the JSON text of a byte-level tokenizer.  Counts are the
     library's for the whole text, without added special tokens.  Empty and null
-    texts have 0 tokens.  Rows that share a ``doc_id`` are one document, whose
-    counts are the sums over its rows.  ``over_limit`` tells whether the
-    document has more than ``limit`` tokens.
+    texts have 0 tokens.  Rows that repeat a ``doc_id`` are counted each.
+    ``over_limit`` tells whether the document has more than ``limit`` tokens.
     """
-    texts = id_and_text(docs)
-    sums = (texts.mapInArrow(_frequencies, "piece string, uses binary")
-                 .repartition("piece").sortWithinPartitions("piece")
-                 .mapInPandas(_summed(definition), "doc_id long, n_tokens long"))
-    lengths = texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
-                           F.lit(0).cast("long").alias("n_tokens"))
-    return (lengths.unionByName(sums.select("doc_id", F.lit(0).cast("long").alias("n_bytes"), "n_tokens"))
-                   .groupBy("doc_id").agg(F.sum("n_bytes").alias("n_bytes"), F.sum("n_tokens").alias("n_tokens"))
-                   .withColumn("over_limit", F.col("n_tokens") > limit))
+    texts = id_and_text(docs).withColumn("n_bytes", F.octet_length("text").cast("long"))
+    return (texts.mapInArrow(_counter(definition), "doc_id long, n_bytes long, n_tokens long")
+                 .withColumn("over_limit", F.col("n_tokens") > limit))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,9 @@ A store is a folder with two Parquet tables:
     dictionary, back to back.  ``doc_ids`` and ``offsets`` are the index:
     document ``i`` of the block is ``data[offsets[i]:offsets[i + 1]]``.
     ``part`` and ``block`` give the order, ``first_doc`` and ``last_doc`` the
-    range, ``dictionary_hash`` the dictionary that the frames need, and
-    ``n_tokens`` the ids in the block.
+    range, ``dictionary_hash`` the dictionary that the frames need,
+    ``n_tokens`` the ids in the block and ``before`` those in the part's
+    earlier blocks.
 
 Ids are little-endian unsigned 32-bit integers.  To read one document, the scan
 skips row groups by ``first_doc`` and ``last_doc``, then one frame is cut out
@@ -34,8 +35,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trafficlab.llm.corpus import id_and_text, read, text_slices, tokenizer_path
-from trafficlab.llm.pretokens import shared_encoder
+from trafficlab.llm.corpus import id_and_text, read, tokenizer_path
+from trafficlab.llm.pretokens import PieceEncoder, shared_encoder, spaceless_pieces, text_blocks
 from trafficlab.session import work_path
 
 # The dictionary is trained on about this many documents, and on at most this
@@ -47,7 +48,7 @@ DICTIONARY_BYTES = 64_000
 BLOCK_BYTES = 1_000_000
 
 _BLOCKS = ("part int, block int, first_doc long, last_doc long, dictionary_hash string, "
-           "n_tokens long, doc_ids binary, offsets binary, data binary")
+           "n_tokens long, before long, doc_ids binary, offsets binary, data binary")
 
 
 def train_dictionary(docs: DataFrame, definition: str, end_id: int) -> bytes:
@@ -58,11 +59,12 @@ def train_dictionary(docs: DataFrame, definition: str, end_id: int) -> bytes:
     """
     count = docs.count()
     share = min(1.0, SAMPLE_DOCS / max(count, 1))
-    sample = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    highest = min(int(share * 2 ** 64) - 2 ** 63, 2 ** 63 - 1)  # of the hash's whole range
+    sample = (docs.where(F.xxhash64("doc_id") <= highest)
                   .select(F.substring("text", 1, 8 * SAMPLE_IDS).alias("text")).limit(2 * SAMPLE_DOCS))
-    encoder = shared_encoder(definition)
-    end = np.array([end_id], "<u4").tobytes()
-    arrays = [(ids + end)[:4 * SAMPLE_IDS] for ids in encoder.encode([row.text for row in sample.collect()])]
+    texts = pa.array([row.text for row in sample.collect()], pa.string())
+    arrays = [np.append(ids, end_id).astype("<u4")[:SAMPLE_IDS].tobytes()
+              for ids in PieceEncoder(definition).encode(spaceless_pieces(texts))]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes()
     except zstandard.ZstdError:
@@ -70,35 +72,35 @@ def train_dictionary(docs: DataFrame, definition: str, end_id: int) -> bytes:
 
 
 def _block_writer(definition: str, dictionary: bytes, digest: str, end_id: int):
-    end = np.array([end_id], "<u4").tobytes()
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(definition)
         packer = zstandard.ZstdCompressor(level=1, dict_data=zstandard.ZstdCompressionDict(dictionary))
         part, block = TaskContext.get().partitionId(), 0
-        ids, frames, size, tokens = [], [], 0, 0
+        ids, frames, size, tokens, before = [], [], 0, 0, 0
 
         def closed() -> pa.RecordBatch:
             return pa.RecordBatch.from_pylist([{
                 "part": part, "block": block, "first_doc": ids[0], "last_doc": ids[-1],
-                "dictionary_hash": digest, "n_tokens": tokens, "doc_ids": np.array(ids, "<i8").tobytes(),
+                "dictionary_hash": digest, "n_tokens": tokens, "before": before,
+                "doc_ids": np.array(ids, "<i8").tobytes(),
                 "offsets": np.cumsum([0, *map(len, frames)]).astype("<i8").tobytes(), "data": b"".join(frames)}],
                 schema=pa.schema([("part", pa.int32()), ("block", pa.int32()), ("first_doc", pa.int64()),
                                   ("last_doc", pa.int64()), ("dictionary_hash", pa.string()),
-                                  ("n_tokens", pa.int64()), ("doc_ids", pa.binary()), ("offsets", pa.binary()),
-                                  ("data", pa.binary())]))
+                                  ("n_tokens", pa.int64()), ("before", pa.int64()), ("doc_ids", pa.binary()),
+                                  ("offsets", pa.binary()), ("data", pa.binary())]))
 
-        for batch in text_slices(batches):
-            codes = encoder.encode(batch.column("text").to_pylist())
+        for batch in text_blocks(batches):
+            codes = encoder.encode(spaceless_pieces(batch.column("text")))
             for doc_id, code in zip(batch.column("doc_id").to_pylist(), codes):
-                frame = packer.compress(code + end)
+                frame = packer.compress(np.append(code, end_id).astype("<u4").tobytes())
                 ids.append(doc_id)
                 frames.append(frame)
                 size += len(frame)
-                tokens += len(code) // 4 + 1
+                tokens += len(code) + 1
                 if size >= BLOCK_BYTES:
                     yield closed()
-                    block, ids, frames, size, tokens = block + 1, [], [], 0, 0
+                    block, before = block + 1, before + tokens
+                    ids, frames, size, tokens = [], [], 0, 0
         if ids:
             yield closed()
 
@@ -162,19 +164,16 @@ def read_store(spark: SparkSession, path: str, doc_ids: list[int] | None = None,
     blocks = spark.read.parquet(f"{path}/blocks")
     dictionaries = {r.dictionary_hash: bytes(r.dictionary)
                     for r in spark.read.parquet(f"{path}/dictionary").collect()}
-    # One row per part, so the running total stays small however long the corpus is.
+    # One row per task of the writer, so the running total stays small however long the corpus is.
+    so_far = F.sum("tokens").over(Window.orderBy("part"))
     parts = (blocks.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
-                   .select("part", (F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")).alias("before")))
-    in_part = Window.partitionBy("part").orderBy("block")
-    order = (blocks.select("part", "block", "n_tokens")
-                   .withColumn("within", F.sum("n_tokens").over(in_part) - F.col("n_tokens"))
-                   .join(parts, "part")
-                   .select("part", "block", (F.col("before") + F.col("within")).alias("first_token")))
+                   .select("part", (so_far - F.col("tokens")).alias("part_start")))
     if doc_ids is not None:
         blocks = blocks.where(reduce(or_, [F.lit(i).between(F.col("first_doc"), F.col("last_doc")) for i in doc_ids],
                                      F.lit(False)))
     kind = "ids_crc32 long" if digest_only else "ids array<long>"
-    found = (blocks.join(order, ["part", "block"])
+    found = (blocks.join(F.broadcast(parts), "part")
+                   .withColumn("first_token", F.col("before") + F.col("part_start"))
                    .mapInArrow(_frames(dictionaries, digest_only),
                                f"part int, doc_id long, start long, n_tokens long, {kind}")
                    .drop("part"))
