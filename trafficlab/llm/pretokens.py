@@ -23,9 +23,9 @@ from tokenizers import Tokenizer
 from trafficlab.llm.corpus import text_slices
 
 # Blocks of about this many bytes of text share the encoding of their pieces.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 8_000_000
 # A worker remembers this many pieces of at most so many bytes, about 50 bytes each.
-MAX_PIECES = 600_000
+MAX_PIECES = 2_000_000
 MAX_PIECE_BYTES = 40
 # The library encodes so many new pieces at a time.
 GROUP = 500
