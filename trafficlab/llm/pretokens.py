@@ -13,6 +13,7 @@ whole Arrow and numpy columns; Python sees only the pieces that are new.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -30,6 +31,11 @@ MAX_PIECE_BYTES = 40
 # The library encodes so many new pieces at a time.
 GROUP = 500
 
+# Byte-level vocabularies write visible bytes as themselves and the others, in order, as the characters from 256 on.
+_VISIBLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_OTHERS = [byte for byte in range(256) if byte not in _VISIBLE]
+BYTE_CHARACTERS = [chr(byte if byte in _VISIBLE else 256 + _OTHERS.index(byte)) for byte in range(256)]
+
 # Stands between pieces while a text is cut; UTF-8 never uses it.
 _CUT = b"\xff"
 
@@ -73,6 +79,11 @@ def spaceless_pieces(text: pa.Array) -> Pieces:
     return _cut(pc.replace_substring_regex(text, r"([A-Za-z])([.,;:!?])", b"\\1" + _CUT + b"\\2"))
 
 
+def _is_plain_word(piece: str) -> bool:
+    """Small letters up to U+024F only: a single pre-token that no normalization changes."""
+    return piece.isalpha() and max(piece) < "ɐ" and piece == piece.lower()
+
+
 class PieceEncoder:
     """Ids of pieces under a tokenizer, and the pieces met first, which are the frequent ones."""
 
@@ -83,10 +94,18 @@ class PieceEncoder:
         self.known = pa.array([], pa.large_binary())
         self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
+    def _plain_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_library``, for plain words: they go straight to the library's merges."""
+        merge = self.tokenizer.model.tokenize
+        found = [[token.id for token in merge(
+            word if word.isascii() else "".join(map(BYTE_CHARACTERS.__getitem__, word.encode())))] for word in words]
+        return np.array([len(ids) for ids in found], np.int64), np.array([*chain.from_iterable(found)], np.uint32)
+
     def _library(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each piece, and all ids back to back."""
         sizes, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.uint32)]
-        encode = lambda text: np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        encode = lambda text: np.array(
+            self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
         for start in range(0, len(pieces), GROUP):
             group = pieces[start:start + GROUP]
             if any(self.mark in piece for piece in group):
@@ -105,8 +124,13 @@ class PieceEncoder:
         place = pc.index_in(distinct, value_set=self.known)
         new = distinct.filter(place.is_null())
         place = pc.fill_null(place, -1).to_numpy().astype(np.int64)
-        place[place < 0] = len(self.known) + np.arange(len(new))
-        new_sizes, new_ids = self._library(new.cast(pa.large_string()).to_pylist())
+        pieces = new.cast(pa.large_string()).to_pylist()
+        plain = np.array([_is_plain_word(piece) for piece in pieces], bool)
+        order = np.argsort(~plain, kind="stable")     # plain words first
+        new, pieces = new.take(pa.array(order)), [pieces[i] for i in order]
+        place[np.flatnonzero(place < 0)[order]] = len(self.known) + np.arange(len(new))
+        encoded = self._plain_words(pieces[:plain.sum()]), self._library(pieces[plain.sum():])
+        new_sizes, new_ids = map(np.concatenate, zip(*encoded))
         sizes, ids = np.concatenate([self.sizes, new_sizes]), np.concatenate([self.ids, new_ids])
         start = np.cumsum(sizes) - sizes
         if len(new) and len(self.known) < MAX_PIECES:
