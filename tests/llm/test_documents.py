@@ -151,6 +151,38 @@ def test_benchmark_items_inside_long_documents(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(3, 7), (4, 9)}
 
 
+def test_benchmark_items_of_any_length_equal_brute_force(spark):
+    rng = random.Random(12)
+    items = {i: prose(rng, rng.choice([1, 2, 3, 4, 5, 6, 9, 20, 40])) for i in range(60)} | {70: []}
+    docs = {}
+    for i in range(150):
+        words = prose(rng, rng.randint(0, 80))
+        for _ in range(rng.randint(0, 2)):
+            part = list(items[rng.randrange(60)])
+            for _ in range(rng.randint(0, 2)):
+                part[rng.randrange(len(part))] = "xx"
+            at = rng.randint(0, len(words))
+            words[at:at] = part
+        docs[i] = rng.choice([" ", ", ", "\n"]).join(words)
+
+    def runs(words, length):
+        return {tuple(words[k:k + length]) for k in range(len(words) - length + 1)}
+
+    want = {}
+    for i, text in docs.items():
+        words = re.findall(r"\w+", text)
+        for item, own in items.items():
+            length = min(len(own), 5)
+            parts = runs(own, length) if own else set()
+            share = len(parts & runs(words, length)) / max(len(parts), 1)
+            if share >= 0.75:
+                want[i, item] = pytest.approx(share)
+    rows = [(i, " ".join(words).upper()) for i, words in items.items()] + [(3, " ".join(items[3])), (80, None)]
+    found = decontamination.leaked_items(table(spark, docs | ODD), spark.createDataFrame(rows, "item_id long, text string"))
+    got = {(r.doc_id, r.item_id): r.containment for r in found.where("doc_id < 9000").collect()}
+    assert got == want and any(len(items[item]) < 5 for _, item in want)
+
+
 def test_token_store_gives_the_ids_back(spark, mixed, fresh_dir):
     path, json = os.path.join(fresh_dir, "store"), definition("word_bpe_49k.json")
     token_store.write_store(table(spark, mixed), path, json, end_id=2)
@@ -199,6 +231,33 @@ def test_documents_in_other_languages_go(spark, sf001):
     assert kept == {r.doc_id for r in docs.where(F.col("text").rlike(r"\p{L}")).select("doc_id").collect()}
 
 
+def test_a_wrong_label_does_not_admit_other_languages(spark, sf001):
+    docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text", "lang")
+    # Polish and Russian sentences, one of them labelled as Spanish and kept out of training.
+    wrong = next(i for i in range(-1, -99, -1) if zlib.crc32(str(i).encode()) % 4 == 2)
+    other = [(wrong, "Все люди рождаются свободными и равными в своем достоинстве и правах.", "es"),
+             (-100, "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw.", None),
+             (-101, "Они наделены разумом и совестью и должны поступать в отношении друг друга в духе братства.", None)]
+    mixed = docs.unionByName(spark.createDataFrame(other, docs.schema))
+    kept = {r.doc_id for r in language.in_known_languages(mixed).select("doc_id").collect()}
+    assert kept == {r.doc_id for r in docs.where(F.col("text").rlike(r"\p{L}")).select("doc_id").collect()}
+
+
+def test_without_labels_every_text_with_a_letter_stays(spark, mixed):
+    docs = table(spark, mixed).withColumn("lang", F.lit(None).cast("string"))
+    kept = language.in_known_languages(docs)
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {i for i, t in mixed.items() if re.search(r"[^\W\d_]", t or "")}
+
+
+def test_training_sample_is_bounded_and_balanced(spark, monkeypatch):
+    monkeypatch.setattr(language, "TEXTS_PER_LANGUAGE", 200)
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"),
+                                      F.when(F.col("id") % 50 == 0, "rare").otherwise("usual").alias("lang"))
+    sizes = {r.lang: r["count"] for r in language.training_texts(docs.union(docs)).groupBy("lang").count().collect()}
+    assert sizes["usual"] == 200 and 150 < sizes["rare"] <= 200
+
+
 def test_nearest_neighbours_recall(spark):
     rng = np.random.default_rng(1)
     vectors = rng.standard_normal((3000, 32)) + 2 * rng.standard_normal((20, 32))[rng.integers(0, 20, 3000)]

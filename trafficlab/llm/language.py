@@ -8,12 +8,13 @@ the training texts; one wrong bit is outvoted by the others.  When the two best
 codewords are nearly as good, the prediction is flagged as ambiguous.
 
 The codewords always name a learned language.  Whether a text is in one at all
-is told by its letter trigrams: a text that is far less likely in every learned
-language than the labelled texts kept out of training is in another language.
+is told by its letter trigrams: a text that is far less likely in the language
+that fits it best than labelled texts kept out of training are is in another language.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from itertools import product
 
@@ -24,15 +25,18 @@ from pyspark.sql import functions as F
 
 from trafficlab.llm.corpus import read, saved, text_slices, utf8_buffer
 
-# The classifiers are fitted on at most this many texts of each language, and
-# on at most this many characters of each.  Prediction reads whole texts.
+log = logging.getLogger(__name__)
+
+# The classifiers are fitted on at most this many texts of each language.
 TEXTS_PER_LANGUAGE = 1_000
-TRAINING_CHARS = 4_000
 TABLE_BITS = 16
 UNKNOWN = "und"
 # A text's surprise counts as if it had this many more letter trigrams of the usual kind, so that short texts vary less.
 USUAL_TRIGRAMS = 30
-# Kept-out texts count as at least this surprising, and a foreign text exceeds them by the margin (natural logarithms).
+# A foreign text is more surprising, by the margin, than this share of the kept-out texts in the language that fits it
+# best, so wrong labels do no harm while they are fewer than the rest.
+USUAL_SHARE = 0.9
+# That share counts as at least this surprising (natural logarithms).
 LEAST_SURPRISE, MARGIN = 2.0, 1.0
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -66,35 +70,31 @@ def codewords(n: int, seed: int = 7) -> np.ndarray:
 
 
 class LanguageModel:
-    """Codewords and one table of trigram weights per bit."""
-
-    def __init__(self, texts: list[tuple[str, str]]):
-        self.languages = sorted({language for language, _ in texts})
-        self.codes = codewords(len(self.languages))
-        counts = np.zeros((len(self.languages), 1 << TABLE_BITS))
-        grams = [trigrams(np.frombuffer(text.encode(), np.uint8)) for _, text in texts]
-        rows = [self.languages.index(language) for language, _ in texts]
-        for row, found in zip(rows, grams):
-            counts[row] += np.bincount(found, minlength=1 << TABLE_BITS)
+    """Codewords and one table of trigram weights per bit.
+
+    ``counts`` has a row of trigram counts for each language.
+    """
+
+    def __init__(self, languages: list[str], counts: np.ndarray):
+        self.languages = languages
+        self.codes = codewords(len(languages))
         shares = (counts + 0.5) / (counts + 0.5).sum(1, keepdims=True)
         plus, minus = (self.codes > 0).astype(float), (self.codes < 0).astype(float)
         self.weights = np.stack(
             [np.log(plus[:, j] @ shares / max(plus[:, j].sum(), 1) + 1e-12)
              - np.log(minus[:, j] @ shares / max(minus[:, j].sum(), 1) + 1e-12)
              for j in range(self.codes.shape[1])], 1).astype(np.float32)
-        # How often each bit is right on the training texts, as its weight in decoding.
-        if len(self.languages) > 1:
-            signs = np.array([np.sign(self.weights[found].sum(0)) for found in grams])
-            right = (signs == self.codes[rows]).mean(0).clip(0.5, 0.999)
-            self.trust = np.log(right / (1 - right)) + 1e-6
-        else:
-            self.trust = np.ones(1)
-        self.trust /= self.trust.sum()
         self.rarity = -np.log(shares).astype(np.float32)
-        sums = [self.letter_sums(data, np.array([0, len(data)]))
-                for data in (np.frombuffer(text.encode(), np.uint8) for _, text in texts)]
-        means = [float(rarity[0] / count[0]) for rarity, count in sums if count[0]]
-        self.usual = float(np.median(means)) if means else 0.0
+        self.trust = np.full(self.codes.shape[1], 1 / self.codes.shape[1])
+        self.usual = 0.0
+
+    def calibrate(self, right: np.ndarray, rarities: np.ndarray) -> None:
+        """Weigh each bit by the share of training texts it got ``right``; set the usual rarity of a text's trigrams."""
+        if len(self.languages) > 1:
+            right = right.clip(0.5, 0.999)
+            trust = np.log(right / (1 - right)) + 1e-6
+            self.trust = trust / trust.sum()
+        self.usual = float(np.median(rarities)) if len(rarities) else 0.0
 
     def decode(self, outputs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Language index, score from 0 to 1 and ambiguity for every row of bit outputs."""
@@ -118,8 +118,9 @@ class LanguageModel:
             found[full] = sums / np.sqrt(sizes[full])[:, None]
         return found
 
-    def letter_sums(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Summed rarity of each text's letter trigrams in the language that fits best, and their number."""
+    def letter_sums(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The language that fits each text's letter trigrams best, their summed rarity in it, and their number."""
+        best = np.zeros(len(offsets) - 1, np.int32)
         rarity, count = np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1)
         sizes = np.diff(offsets) - 2
         full = np.flatnonzero(sizes > 0)
@@ -130,13 +131,14 @@ class LanguageModel:
             edges = np.stack([offsets[full], offsets[full] + sizes[full]], 1).ravel()
             per_text = lambda values: np.add.reduceat(np.append(values, np.float32(0)), edges, dtype=np.float64)[::2]
             count[full] = per_text(inside.astype(np.float32))
-            rarity[full] = np.min([per_text(table[grams] * inside) for table in self.rarity], 0)
-        return rarity, count
+            sums = np.array([per_text(table[grams] * inside) for table in self.rarity])
+            best[full], rarity[full] = sums.argmin(0), sums.min(0)
+        return best, rarity, count
 
-    def surprise(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """How much rarer than usual the letter trigrams of each text are, as a mean of logarithms."""
-        rarity, count = self.letter_sums(data, offsets)
-        return (rarity - self.usual * count) / (count + USUAL_TRIGRAMS)
+    def surprise(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The best fitting language, and how much rarer than usual a text's trigrams are in it, as a mean of logarithms."""
+        best, rarity, count = self.letter_sums(data, offsets)
+        return best, (rarity - self.usual * count) / (count + USUAL_TRIGRAMS)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -144,17 +146,69 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
+def training_texts(docs: DataFrame) -> DataFrame:
+    """``lang, text`` of at most ``TEXTS_PER_LANGUAGE`` labelled documents of each language that are not held out.
+
+    A share of each language is drawn by the hash of ``doc_id``, somewhat more
+    than needed, so that ranking them never meets a whole language.  Rows that
+    repeat a ``doc_id`` are one document, with the smallest of their texts.
+    """
+    usable = docs.where(F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & F.col("text").isNotNull()
+                        & ~held_out(F.col("doc_id"))).select("doc_id", "lang", "text")
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / (1 << 53)
+    # One row for each language.
+    shares = usable.groupBy("lang").agg((F.lit(1.5 * TEXTS_PER_LANGUAGE) / F.approx_count_distinct("doc_id")).alias("share"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "doc_id"))
+    chosen = (usable.select("lang", "doc_id").join(F.broadcast(shares), "lang").where(draw < F.col("share"))
+                    .distinct().withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE))
+    return (usable.join(F.broadcast(chosen.select("lang", "doc_id")), ["lang", "doc_id"], "left_semi")
+                  .groupBy("lang", "doc_id").agg(F.min("text").alias("text")).select("lang", "text"))
+
+
 def train(docs: DataFrame) -> LanguageModel:
-    """Fit the model on a bounded sample of the labelled texts that are not held out."""
-    usable = docs.where(F.col("doc_id").isNotNull() & F.col("lang").isNotNull() & ~held_out(F.col("doc_id")))
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (usable.where(F.col("text").isNotNull()).select("lang", "doc_id")
-                    .withColumn("place", F.row_number().over(by_hash))
-                    .where(F.col("place") <= TEXTS_PER_LANGUAGE).select("doc_id").distinct())
-    # At most TEXTS_PER_LANGUAGE ids for each language.
-    rows = (usable.join(F.broadcast(chosen), "doc_id", "left_semi")
-                  .select("lang", F.substring("text", 1, TRAINING_CHARS).alias("text")).collect())
-    return LanguageModel([(row.lang, row.text) for row in rows if row.text and len(row.text.encode()) > 2])
+    """Fit the model on the whole texts of a bounded sample of labelled documents.
+
+    Trigrams are counted in tasks; only the counts of each language come back.
+    """
+    texts = saved(training_texts(docs), "training-texts")
+    languages = [row.lang for row in texts.select("lang").distinct().orderBy("lang").collect()]
+    places = {language: place for place, language in enumerate(languages)}
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            data, offsets = utf8_buffer(batch.column("text"))
+            found: dict[int, np.ndarray] = {}
+            for language, start, end in zip(batch.column("lang").to_pylist(), offsets, offsets[1:]):
+                if end - start > 2:
+                    counts = found.setdefault(places[language], np.zeros(1 << TABLE_BITS, np.int64))
+                    counts += np.bincount(trigrams(data[start:end]), minlength=1 << TABLE_BITS)
+            for place, counts in found.items():
+                grams = np.flatnonzero(counts)
+                yield pa.record_batch({"place": pa.array(np.full(len(grams), place, np.int32)),
+                                       "gram": pa.array(grams.astype(np.int32)), "n": pa.array(counts[grams])})
+
+    counts = np.zeros((len(languages), 1 << TABLE_BITS))
+    found = (texts.mapInArrow(count, "place int, gram int, n long")
+                  .groupBy("place", "gram").agg(F.sum("n").alias("n")).toArrow())
+    counts[found["place"].to_numpy(), found["gram"].to_numpy()] = found["n"].to_numpy()
+    model = LanguageModel(languages, counts)
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            buffer = utf8_buffer(batch.column("text"))
+            codes = model.codes[[places[language] for language in batch.column("lang").to_pylist()]]
+            _, rarity, letters = model.letter_sums(*buffer)
+            yield pa.record_batch({
+                "right": pa.array([(np.sign(model.outputs(*buffer)) == codes).sum(0)], pa.list_(pa.int64())),
+                "texts": pa.array([len(codes)], pa.int64()),
+                "rarities": pa.array([rarity[letters > 0] / letters[letters > 0]], pa.list_(pa.float64()))})
+
+    # One number for each training text, and one for each bit of a codeword.
+    judged = texts.mapInArrow(judge, "right array<long>, texts long, rarities array<double>").collect()
+    if judged:
+        model.calibrate(np.sum([row.right for row in judged], 0) / sum(row.texts for row in judged),
+                        np.concatenate([row.rarities for row in judged]))
+    return model
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -186,33 +240,42 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def surprises(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id, kept_out, surprise`` of every text with a letter; ``kept_out`` texts are labelled but not trained on."""
+    """``doc_id, kept_out, best, surprise`` of every text with a letter.
+
+    ``kept_out`` texts are labelled but not trained on; ``best`` is the number of the language that fits best.
+    """
     texts = (docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
                  .select("doc_id", "text", (F.col("lang").isNotNull() & held_out(F.col("doc_id"))).alias("kept_out")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
+            best, surprise = model.surprise(*utf8_buffer(batch.column("text")))
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "kept_out": batch.column("kept_out"),
-                                   "surprise": pa.array(model.surprise(*utf8_buffer(batch.column("text"))))})
+                                   "best": pa.array(best), "surprise": pa.array(surprise)})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"doc_id {kind}, kept_out boolean, surprise double")
+    return texts.mapInArrow(run, f"doc_id {kind}, kept_out boolean, best int, surprise double")
 
 
 def in_known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents in no learned language, and without rows that have no ``doc_id``.
 
     A text without a letter is in no language.  Any other goes when it is more
-    surprising, by a margin, than every labelled text kept out of training.
+    surprising, by a margin, than ``USUAL_SHARE`` of the labelled texts kept out
+    of training that the same language fits best.  Without any label nothing is
+    known about languages: then every text with a letter stays, with a warning.
     """
     model = train(docs)
     if not model.languages:
-        return docs.limit(0)
+        log.warning("No document has a text and a language label: only texts without a letter are dropped")
+        return docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
     found = saved(surprises(docs, model), "surprises")
-    worst = found.where("kept_out").agg(F.max("surprise")).first()[0]
-    limit = max(worst or 0.0, LEAST_SURPRISE) + MARGIN
-    return docs.join(found.where(F.col("surprise") <= limit).select("doc_id").distinct(), "doc_id",
-                     "left_semi").select(*docs.columns)
+    # One row for each language.
+    limits = (found.where("kept_out").groupBy("best")
+                   .agg(F.percentile_approx("surprise", USUAL_SHARE, 10_000).alias("usual")))
+    limit = F.greatest(F.coalesce("usual", F.lit(LEAST_SURPRISE)), F.lit(LEAST_SURPRISE)) + MARGIN
+    known = found.join(F.broadcast(limits), "best", "left").where(F.col("surprise") <= limit)
+    return docs.join(known.select("doc_id").distinct(), "doc_id", "left_semi").select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
