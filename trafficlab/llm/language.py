@@ -136,7 +136,7 @@ class LanguageModel:
         return best, rarity, count
 
     def surprise(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best fitting language, and how much rarer than usual a text's trigrams are in it, as a mean of logarithms."""
+        """The best fitting language, and how much rarer than usual a text's trigrams are in it (a mean of logarithms)."""
         best, rarity, count = self.letter_sums(data, offsets)
         return best, (rarity - self.usual * count) / (count + USUAL_TRIGRAMS)
 
@@ -157,7 +157,8 @@ def training_texts(docs: DataFrame) -> DataFrame:
                         & ~held_out(F.col("doc_id"))).select("doc_id", "lang", "text")
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 53)) / (1 << 53)
     # One row for each language.
-    shares = usable.groupBy("lang").agg((F.lit(1.5 * TEXTS_PER_LANGUAGE) / F.approx_count_distinct("doc_id")).alias("share"))
+    share = F.lit(1.5 * TEXTS_PER_LANGUAGE) / F.approx_count_distinct("doc_id")
+    shares = usable.groupBy("lang").agg(share.alias("share"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(draw, "doc_id"))
     chosen = (usable.select("lang", "doc_id").join(F.broadcast(shares), "lang").where(draw < F.col("share"))
                     .distinct().withColumn("place", place).where(F.col("place") <= TEXTS_PER_LANGUAGE))
