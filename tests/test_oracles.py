@@ -9,7 +9,8 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from trafficlab.operators import attribution, journeys, layout, profiles, rows, scores, sessions, sets, traffic, words
+from trafficlab.operators import (attribution, journeys, layout, profiles, related, rows, scores, sessions, sets, traffic,
+                                  words)
 from trafficlab.plans import clicks as C
 from trafficlab.plans import journeys as J
 from trafficlab.plans import landing as L
@@ -70,6 +71,7 @@ CASES = [
     (T.crawler_traffic, traffic.CRAWLER_TRAFFIC_SQL),
     (V.user_profiles, profiles.USER_PROFILES_SQL),
     (C.product_category_history, profiles.PRODUCT_CATEGORY_HISTORY_SQL),
+    (C.related_products, related.RELATED_PRODUCTS_SQL),
     (L.read_access_log, landing.PARSED_ACCESS_LINES_SQL),
     (L.read_user_log, landing.PARSED_USER_LINES_SQL),
     (L.invalid_lines_report, landing.REJECTED_LINES_PER_FILE_SQL),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trafficlab.operators import attribution as A
-from trafficlab.operators import profiles, recommend
+from trafficlab.operators import profiles, recommend, related
 from trafficlab.session import work_path
 from trafficlab.sources.files import read_lines, split_lines
 from trafficlab.sources.tables import read_table
@@ -114,6 +114,11 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
                                         catalog.select(F.col("ppid").alias("pid")))
 
 
+def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the five products most clicked by the same users."""
+    return related.related_products(read_table(spark, data_dir, "product_clicks"))
+
+
 def product_category_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each product was in which category, and the clicks it drew in that time."""
     clicks, catalog = _inputs(spark, data_dir)
