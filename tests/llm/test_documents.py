@@ -339,3 +339,12 @@ def test_empty_tables(spark):
                    neighbours.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)),
                    pieces.encode_documents(none, tokenizer_path("piece_bpe_32k.model"))):
         assert result.count() == 0
+
+
+def test_columns_with_any_name_stay(spark):
+    rows = [(1, "the same line\nanother", 5, "a", 7), (2, "the same line\nmore", 6, None, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, repeats int, Spans string, surprise int")
+    want = [(1, "the same line\nanother", 5, "a", 7), (2, "more", 6, None, 8)]
+    assert sorted(map(tuple, lines.without_repeated_lines(docs).collect())) == want
+    assert sorted(map(tuple, personal_data.sanitised(docs).collect())) == rows
+    assert language.in_known_languages(docs.withColumn("lang", F.lit("en"))).drop("lang").columns == docs.columns

@@ -33,6 +33,14 @@ def id_and_text(docs: DataFrame) -> DataFrame:
                         F.coalesce(F.col("text"), F.lit("")).alias("text")))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores as it takes to differ from every column of ``df`` in any case."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once.
 

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trafficlab.llm.corpus import id_and_text, let, read, saved
+from trafficlab.llm.corpus import free_name, id_and_text, let, read, saved
 
 MIN_WORDS = 10
 
@@ -145,10 +145,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     A document that had text and loses its last line with a visible character
     is left out.
     """
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains("repeats", at)), "\n")
-    return (docs.join(repeated_lines(docs), "doc_id", "left")
-                .withColumn("text", F.when(F.col("repeats").isNull(), F.col("text")).otherwise(kept))
-                .where(F.col("repeats").isNull() | (F.trim("text") != "")).select(*docs.columns))
+    gone = free_name(docs, "repeats")
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, at: ~F.array_contains(gone, at)), "\n")
+    return (docs.join(repeated_lines(docs).withColumnRenamed("repeats", gone), "doc_id", "left")
+                .withColumn("text", F.when(F.col(gone).isNull(), F.col("text")).otherwise(kept))
+                .where(F.col(gone).isNull() | (F.trim("text") != "")).select(*docs.columns))
 
 
 def document_line_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficlab.llm.corpus import id_and_text, let, read, saved
+from trafficlab.llm.corpus import free_name, id_and_text, let, read, saved
 
 KINDS = ["email", "ip", "card", "phone"]
 THRESHOLD = 0.8
@@ -171,18 +171,19 @@ def sanitised(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     Where entities overlap, the first one stands for both.  Rows without a
     ``doc_id`` go, and ``doc_id`` must be unique.
     """
+    found = free_name(docs, "spans")
     spans = personal_spans(docs, threshold).select("doc_id", F.array_sort(F.concat(
         F.transform("entities", lambda e: F.struct(e["start"].alias("start"), e["end"].alias("end"),
                                                    F.concat(F.lit("["), e["kind"], F.lit("]")).alias("label"))),
         F.transform("words", lambda w: F.struct(w["start"].alias("start"), w["end"].alias("end"),
-                                                F.lit("").alias("label"))))).alias("_spans"))
+                                                F.lit("").alias("label"))))).alias(found))
     text = F.col("text")
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept"))
     step = lambda seen, span: F.when(span["start"] < seen["at"], F.struct(
         F.greatest(seen["at"], span["end"]).alias("at"), seen["kept"].alias("kept"))).otherwise(F.struct(
             span["end"].alias("at"), F.concat(seen["kept"], F.array(
                 F.substring(text, seen["at"] + 1, span["start"] - seen["at"]), span["label"])).alias("kept")))
-    cleaned = F.aggregate("_spans", begin, step, lambda seen: F.concat(
+    cleaned = F.aggregate(found, begin, step, lambda seen: F.concat(
         F.array_join(seen["kept"], ""), F.substring(text, seen["at"] + 1, F.length(text))))
     return docs.join(spans, "doc_id").withColumn("text", cleaned).select(*docs.columns)
 
