@@ -79,6 +79,25 @@ def test_linked_groups_with_a_gateway_address_and_a_crawler(spark):
     assert expected[159] == (100, 60) and expected[207] == (7, 10) and expected[400] == (400, 1)
 
 
+def test_linked_groups_leave_few_links_to_later_rounds(spark, monkeypatch):
+    # A chain of made-up users, each sharing an address with the next, and pairs that one round settles.
+    pairs = [(u, f"c{a}") for u in range(600) for a in (u, u + 1)]
+    pairs += [(1000 + u, f"p{u // 2}") for u in range(600)]
+    sizes, save = [], graph.saved
+
+    def counted(df, name):
+        kept = save(df, name)
+        if name in ("linked_nodes", "remaining_links"):
+            sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(graph, "saved", counted)
+    got = {r.user_id: (r.group_id, r.size)
+           for r in graph.shared_address_groups(spark.createDataFrame(pairs, "user_id bigint, ip string")).collect()}
+    assert got == union_find_groups(pairs)
+    assert sizes[0] == 899 and sizes[-1] == 0 and sum(sizes) < 5 * sizes[0]
+
+
 def sites_and_regions(spark):
     sites = spark.createDataFrame([(f"s{i}.example",) for i in range(7)] + [(None,)], "site string")
     regions = spark.createDataFrame([(f"r{i}",) for i in range(33)] + [("r1",)], "region string")

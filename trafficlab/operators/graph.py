@@ -1,51 +1,34 @@
 """Connected groups of users linked through shared values (addresses).
 
-The graph is bipartite: users on one side, shared values (client addresses) on
-the other, one edge per distinct (user, address) pair.  Two users are in one
-group when a chain of shared addresses links them.  The label of a group is
-its smallest user id, found by iterated minimum propagation with pointer
-jumping, all as DataFrame joins and aggregates:
-
-1. every address takes the smallest label among its users (a partial
-   aggregate, so an address shared by many users costs one row per task);
-2. every user takes the smallest label among its addresses;
-3. pointer jumping: a user whose label is ``v`` also takes ``v``'s label, which
-   halves the remaining distance each round;
-4. the labels are checkpointed (lineage stays one round deep, and a lost
-   executor re-reads the saved round) while an observation on the same pass
-   counts the labels that moved; the round repeats until none moved.
-
-Rounds grow with the logarithm of the longest chain, not with the data size.
-Repeated rows collapse into one edge, so a crawler with a tenth of all rows
-is one edge per address like any other user.
-
-Hot keys.  Steps 1 and 2 join the edges with one label per key without a
-shuffle, because the edges are saved partitioned by that key.  A key with a
-large share of all edges (a carrier gateway address shared by millions of
-users, or one crawler id seen from millions of addresses) would then put that
-share into one partition and one task every round.  So keys with more than
-``hot_rows`` edges are found once; their edges are saved partitioned by the
-*other* end instead, and take their labels from a broadcast copy of the hot
-keys' labels.  At most ``HOT_KEYS_PER_PARTITION`` times the partition count
-keys can be hot, which bounds every broadcast here.
-
-A giant group (every user behind one gateway) makes its label hot in the
-pointer jump and the final size join.  Both sides of those joins are shuffled
-on the label, so adaptive execution's skew-join handling splits that partition
-once it passes ``spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes``;
-an explicit split of hot labels was measured at more than twice the run time.
+Two users are in one group when a chain of shared addresses links them.  The
+group is named by its smallest user id.  Groups are found by contraction:
+
+1. every address that several users share links each of them to the smallest
+   one, so a shared address costs one link per user, not one per pair;
+2. every user moves to the first of itself and its neighbours, in an order that
+   is shuffled anew each round, and the links move along.  Links whose ends meet are
+   done and drop out; the next round works on those that remain.
+
+A round leaves a fraction of the users, whatever the shape of the graph, so the
+rounds grow with the logarithm of the data and all of them together handle a
+small multiple of the links.  The moves are then followed from the last round
+back to the first, which gives every user the place where its group ended.
+
+Hot keys.  An address that millions of users share, or a user seen from
+millions of addresses, would put all its rows into one task of a join.  Keys
+with more than ``hot_rows`` rows are therefore joined by broadcast.  At most
+``HOT_KEYS_PER_PARTITION`` times the partition count keys can be hot, which
+bounds every broadcast here.  Where users are joined to the place where their group
+ended, both sides are shuffled on it, so adaptive execution's skew-join handling
+splits a giant group.
 """
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficlab.operators.layout import checkpoint_partitioned
-from trafficlab.session import checkpoint_root
+from trafficlab.session import saved
 
 # A key is hot when it holds more than 1 / (this × partitions) of all edges,
 # so at most this many keys per partition are hot.
@@ -54,31 +37,38 @@ HOT_KEYS_PER_PARTITION = 4
 MIN_HOT_ROWS = 10_000
 
 
-def _observation(name: str) -> Observation:
-    return Observation(f"{name}_{uuid.uuid4().hex[:8]}")
-
-
-def _hot_keys(edges: DataFrame, hot_rows: int) -> tuple[DataFrame, int, DataFrame, int]:
-    """The nodes and the links with more than ``hot_rows`` edges, and their counts.
-
-    Both degree aggregates run in one job and are saved together; a row names
-    either a hot node or a hot link, the other column being null.
-    """
-    seen = _observation("hot_keys")
-    types = dict(edges.dtypes)
-
-    def side(key: str, other: str) -> DataFrame:
-        return (edges.groupBy(key).agg(F.count(F.lit(1)).alias("_tl_deg"))
-                     .where(F.col("_tl_deg") > hot_rows)
-                     .select(key, F.lit(None).cast(types[other]).alias(other)))
-
-    hot = (side("node", "link").unionByName(side("link", "node"))
-           .observe(seen, F.count("node").alias("nodes"), F.count("link").alias("links"))
-           .checkpoint(eager=True))
-    got = seen.get
-    hot_nodes = hot.where(F.col("node").isNotNull()).select("node", F.lit(True).alias("node_hot"))
-    hot_links = hot.where(F.col("link").isNotNull()).select("link", F.lit(True).alias("link_hot"))
-    return hot_nodes, int(got.get("nodes") or 0), hot_links, int(got.get("links") or 0)
+def _joined(rows: DataFrame, values: DataFrame, key: str, hot_rows: int) -> DataFrame:
+    """Inner join of ``rows`` with ``values``: one row per key, with the number ``n`` of rows that the key has."""
+    hot = values.where(F.col("n") > hot_rows).drop("n")
+    if hot.isEmpty():
+        return rows.join(values.drop("n"), key)
+    cold = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return (rows.join(F.broadcast(hot), key)
+                .unionByName(cold.join(values.where(F.col("n") <= hot_rows).drop("n"), key)))
+
+
+def _ends(links: DataFrame, hot_rows: int) -> DataFrame:
+    """``node, end`` for every node of the links ``a, b``; linked nodes have the same end."""
+    moves: list[DataFrame] = []
+    while not links.isEmpty():
+        # The first round goes by the nodes themselves: around one shared address it finishes at once.
+        def place(name: str, seed: int = len(moves)) -> Column:
+            return F.xxhash64(F.lit(seed), name) if seed else F.col(name)
+
+        both = links.toDF("node", "near").unionByName(links.toDF("near", "node"))
+        first = both.groupBy("node").agg(F.min_by("near", place("near")).alias("first"), F.count(F.lit(1)).alias("n"))
+        end = F.when(place("first") < place("node"), F.col("first")).otherwise(F.col("node"))
+        moved = saved(first.select("node", end.alias("end"), "n"), "moved_nodes")
+        moves.append(moved.drop("n"))
+        links = _joined(links, moved.toDF("a", "a_end", "n"), "a", hot_rows)
+        links = _joined(links, moved.toDF("b", "b_end", "n"), "b", hot_rows).where("a_end <> b_end")
+        links = saved(links.select(F.least("a_end", "b_end").alias("a"), F.greatest("a_end", "b_end").alias("b"))
+                           .distinct(), "remaining_links")
+    ends = moves.pop() if moves else links.toDF("node", "end")
+    for moved in reversed(moves):
+        ends = (moved.join(ends.toDF("end", "later"), "end", "left")
+                     .select("node", F.coalesce("later", "end").alias("end")))
+    return saved(ends, "group_ends")
 
 
 def linked_groups(df: DataFrame, node: str, link: str, partitions: int | None = None,
@@ -88,102 +78,22 @@ def linked_groups(df: DataFrame, node: str, link: str, partitions: int | None =
     ``group_id`` is the smallest node of the group; ``size`` its node count.
     Nodes without a non-null ``link`` form groups of one.
 
-    The edges are saved twice, hash-partitioned by node and by link, and the
-    saved copies keep that partitioning, so the per-round joins on those keys
-    shuffle only the labels and the aggregates' partial results, never the
-    edges.  Hot keys are then split out (see the module notes).
-    ``hot_rows`` overrides the edge count above which a key is hot.
+    ``hot_rows`` overrides the number of edges above which a key is hot (see
+    the module notes), which by default follows from the edges and ``partitions``.
     """
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counted = _observation("linked_groups_edges")
-    edges = (df.where(F.col(node).isNotNull() & F.col(link).isNotNull())
-               .select(F.col(node).alias("node"), F.col(link).alias("link"))
-               .distinct()
-               .observe(counted, F.count(F.lit(1)).alias("edges"))
-               .checkpoint(eager=True))
-    total = int(counted.get.get("edges") or 0)
-    edge_cut = hot_rows or max(MIN_HOT_ROWS, total // (HOT_KEYS_PER_PARTITION * n))
-    hot_nodes = hot_links = None
-    n_hot_nodes = n_hot_links = 0
-    if total > edge_cut:
-        hot_nodes, n_hot_nodes, hot_links, n_hot_links = _hot_keys(edges, edge_cut)
-
-    # Each edge is saved where its end is not hot: by node when the node is
-    # cold (step 1) or the link is hot (step 2), by link when the link is
-    # cold (step 2) or the node is hot (step 1).  A hot key's edges are thus
-    # spread by their other end, which holds at most one edge per hot key.
-    flagged = edges
-    if n_hot_nodes:
-        flagged = flagged.join(F.broadcast(hot_nodes), "node", "left")
-    else:
-        flagged = flagged.withColumn("node_hot", F.lit(None).cast("boolean"))
-    if n_hot_links:
-        flagged = flagged.join(F.broadcast(hot_links), "link", "left")
-    else:
-        flagged = flagged.withColumn("link_hot", F.lit(None).cast("boolean"))
-    flagged = flagged.select("node", "link", F.coalesce("node_hot", F.lit(False)).alias("node_hot"),
-                             F.coalesce("link_hot", F.lit(False)).alias("link_hot"))
-    by_node = checkpoint_partitioned(flagged.where(~F.col("node_hot") | F.col("link_hot")), n, "node")
-    by_link = checkpoint_partitioned(flagged.where(~F.col("link_hot") | F.col("node_hot")), n, "link")
-    labels = (df.where(F.col(node).isNotNull())
-                .select(F.col(node).alias("node")).distinct()
-                .withColumn("label", F.col("node"))
-                .repartition(n, "node")
-                .checkpoint(eager=True))
-    while True:
-        link_labels = (by_node.where(~F.col("node_hot")).join(labels, "node")
-                              .select("link", "label"))
-        if n_hot_nodes:
-            hot_node_labels = labels.join(F.broadcast(hot_nodes), "node").select("node", "label")
-            link_labels = link_labels.unionByName(
-                by_link.where(F.col("node_hot")).join(F.broadcast(hot_node_labels), "node")
-                       .select("link", "label"))
-        link_min = (link_labels.groupBy("link").agg(F.min("label").alias("link_label"))
-                               .repartition(n, "link"))
-        node_cands = (by_link.where(~F.col("link_hot")).join(link_min, "link")
-                             .select("node", "link_label"))
-        if n_hot_links:
-            hot_link_min = link_min.join(F.broadcast(hot_links), "link").select("link", "link_label")
-            node_cands = node_cands.unionByName(
-                by_node.where(F.col("link_hot")).join(F.broadcast(hot_link_min), "link")
-                       .select("node", "link_label"))
-        node_min = (node_cands.groupBy("node").agg(F.min("link_label").alias("cand"))
-                              .repartition(n, "node"))
-        # Both the jump and its lookup read the stepped labels: keep them for
-        # the round instead of running the round's aggregates twice.
-        stepped = (labels.join(node_min, "node", "left")
-                         .select("node", F.col("label").alias("before"),
-                                 F.least("label", F.coalesce("cand", "label")).alias("label"))
-                         .persist(StorageLevel.MEMORY_AND_DISK))
-        # Pointer jumping: a node labelled v also takes v's label.  Only the
-        # distinct labels look up their own label.  Both sides of the join on
-        # the label come from shuffles, so adaptive execution splits the
-        # partition of a giant group once it passes the skew threshold.
-        # The lookup's key is written as coalesce(node, label), which equals
-        # node (never null here) but is not a plain alias of it, so Spark
-        # shuffles both sides of the label join instead of reusing the node
-        # partitioning; only then can adaptive execution split a giant group.
-        hops = (stepped.select(F.col("label").alias("node")).distinct()
-                       .repartition(n, "node")
-                       .join(stepped.select("node", "label"), "node")
-                       .select(F.coalesce("node", "label").alias("label"), F.col("label").alias("hop")))
-        jumped = (stepped.join(hops, "label", "left")
-                         .select("node", "before",
-                                 F.least("label", F.coalesce("hop", "label")).alias("label"))
-                         .repartition(n, "node"))
-        # The round's own pass counts the labels that moved: no second job needed.
-        moves = _observation("linked_groups_moves")
-        jumped = jumped.observe(moves, F.sum(F.when(F.col("label") != F.col("before"), 1)
-                                              .otherwise(0)).alias("moved")).checkpoint(eager=True)
-        stepped.unpersist()
-        labels = jumped.select("node", "label")
-        if not moves.get.get("moved"):
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return (labels.join(sizes, "label")
-                  .select(F.col("node").alias(node), F.col("label").alias("group_id"), "size"))
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    nodes = df.where(F.col(node).isNotNull()).select(F.col(node).alias("node"), F.col(link).alias("link"))
+    edges = saved(nodes.where(F.col("link").isNotNull()).distinct(), "group_edges")
+    hot_rows = hot_rows or max(MIN_HOT_ROWS, edges.count() // (HOT_KEYS_PER_PARTITION * n))
+    shared = saved(edges.groupBy("link").agg(F.min("node").alias("least"), F.count(F.lit(1)).alias("n"))
+                        .where("n > 1"), "shared_links")
+    links = saved(_joined(edges, shared, "link", hot_rows).where("node <> least")
+                  .select(F.col("least").alias("a"), F.col("node").alias("b")), "linked_nodes")
+    ends = _ends(links, hot_rows)
+    groups = ends.groupBy("end").agg(F.min("node").alias("group_id"), F.count(F.lit(1)).alias("size"))
+    return (nodes.select("node").distinct().join(ends.join(groups, "end"), "node", "left")
+                 .select(F.col("node").alias(node), F.coalesce("group_id", "node").alias("group_id"),
+                         F.coalesce("size", F.lit(1).cast("long")).alias("size")))
 
 
 def shared_address_groups(access: DataFrame, hot_rows: int | None = None) -> DataFrame:
