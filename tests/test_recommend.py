@@ -8,6 +8,7 @@ from collections import defaultdict
 
 import pytest
 
+from trafficlab.operators import recommend
 from trafficlab.operators.recommend import recommend_products
 
 CLICKS = "uid string, pid string, click_ts timestamp"
@@ -54,3 +55,19 @@ def test_no_clicks_no_suggestions(spark):
 def test_one_day_of_clicks_is_enough(spark):
     rows = [("u", "p1", dt.datetime(2026, 3, 1)), ("v", "p1", dt.datetime(2026, 3, 1)), ("v", "p2", dt.datetime(2026, 3, 1))]
     assert suggestions(spark, rows, ["p1", "p2"]) == {"u": ["p2"]}
+
+
+def test_few_users_are_scored_against_every_product(spark, clicks, monkeypatch):
+    products = [f"{taste}-{i}" for taste in "ab" for i in range(20)] + [f"never-clicked-{i}" for i in range(200)]
+    whole = suggestions(spark, clicks, products, n=5, regularizations=(3.0,))
+    against_all = []
+    score_all = recommend.ALSModel.recommendForUserSubset
+    monkeypatch.setattr(recommend.ALSModel, "recommendForUserSubset",
+                        lambda model, users, n: against_all.append(users.count()) or score_all(model, users, n))
+    # The crawler has one clicked product left, so only a look at all products gives it five.
+    monkeypatch.setattr(recommend, "LONGEST", 60)
+    found = suggestions(spark, clicks, products, n=5, regularizations=(3.0,))
+    assert sum(against_all) < 0.1 * len(found)
+    assert {uid: pids for uid, pids in found.items() if uid != "crawler"} == {
+        uid: pids for uid, pids in whole.items() if uid != "crawler"}
+    assert len(found["crawler"]) == 5 and found["crawler"][0] == "b-7"
