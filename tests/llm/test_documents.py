@@ -231,6 +231,17 @@ def test_documents_in_other_languages_go(spark, sf001):
     assert kept == {r.doc_id for r in docs.where(F.col("text").rlike(r"\p{L}")).select("doc_id").collect()}
 
 
+def test_a_text_is_judged_in_the_language_of_its_codeword(spark):
+    # Made-up languages that share their letters and differ in their numbers.
+    rows = [(i, ("lorem ipsum 1111 2222", "dolor amet 3333 4444")[i % 2], "xy"[i % 2]) for i in range(80)]
+    rows += [(100, "ipsum" + " 3333 4444" * 5, None), (101, "dolor" + " 1111 2222" * 5, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.train(docs)
+    given = {r.doc_id: r.lang_pred for r in language.identify(docs, model).collect()}
+    assert (given[100], given[101]) == ("y", "x")
+    assert {r.doc_id: model.languages[r.best] for r in language.surprises(docs, model).collect()} == given
+
+
 def test_a_wrong_label_does_not_admit_other_languages(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet")).select("doc_id", "text", "lang")
     # Polish and Russian sentences, one of them labelled as Spanish and kept out of training.

@@ -7,9 +7,9 @@ classifiers' outputs, where a bit counts by how well its classifier separated
 the training texts; one wrong bit is outvoted by the others.  When the two best
 codewords are nearly as good, the prediction is flagged as ambiguous.
 
-The codewords always name a learned language.  Whether a text is in one at all
-is told by its letter trigrams: a text that is far less likely in the language
-that fits it best than labelled texts kept out of training are is in another language.
+The codewords always name a learned language.  Whether a text is in it is told
+by its letter trigrams: a text that is far less likely in the language of its
+codeword than labelled texts kept out of training are is in another language.
 """
 
 from __future__ import annotations
@@ -33,8 +33,8 @@ TABLE_BITS = 16
 UNKNOWN = "und"
 # A text's surprise counts as if it had this many more letter trigrams of the usual kind, so that short texts vary less.
 USUAL_TRIGRAMS = 30
-# A foreign text is more surprising, by the margin, than this share of the kept-out texts in the language that fits it
-# best, so wrong labels do no harm while they are fewer than the rest.
+# A foreign text is more surprising, by the margin, than this share of the kept-out texts that are given the same
+# language, so wrong labels do no harm while they are fewer than the rest.
 USUAL_SHARE = 0.9
 # That share counts as at least this surprising (natural logarithms).
 LEAST_SURPRISE, MARGIN = 2.0, 1.0
@@ -119,24 +119,24 @@ class LanguageModel:
         return found
 
     def letter_sums(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The language that fits each text's letter trigrams best, their summed rarity in it, and their number."""
-        best = np.zeros(len(offsets) - 1, np.int32)
+        """The language of each text's codeword, the summed rarity in it of the text's letter trigrams, and their number."""
+        best, _, _ = self.decode(self.outputs(data, offsets))
         rarity, count = np.zeros(len(offsets) - 1), np.zeros(len(offsets) - 1)
         sizes = np.diff(offsets) - 2
         full = np.flatnonzero(sizes > 0)
         if len(full):
-            low, grams = _LOWER[data], trigrams(data)
+            low = _LOWER[data]
             letter = ((low >= 97) & (low <= 122)) | (low >= 128)
             inside = letter[:-2] & letter[1:-1] & letter[2:]
+            spoken = np.repeat(best, np.diff(offsets))[:-2]
             edges = np.stack([offsets[full], offsets[full] + sizes[full]], 1).ravel()
             per_text = lambda values: np.add.reduceat(np.append(values, np.float32(0)), edges, dtype=np.float64)[::2]
             count[full] = per_text(inside.astype(np.float32))
-            sums = np.array([per_text(table[grams] * inside) for table in self.rarity])
-            best[full], rarity[full] = sums.argmin(0), sums.min(0)
-        return best, rarity, count
+            rarity[full] = per_text(self.rarity[spoken, trigrams(data)] * inside)
+        return best.astype(np.int32), rarity, count
 
     def surprise(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The best fitting language, and how much rarer than usual a text's trigrams are in it (a mean of logarithms)."""
+        """The codeword's language, and how much rarer than usual a text's trigrams are in it (a mean of logarithms)."""
         best, rarity, count = self.letter_sums(data, offsets)
         return best, (rarity - self.usual * count) / (count + USUAL_TRIGRAMS)
 
@@ -243,7 +243,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def surprises(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, kept_out, best, surprise`` of every text with a letter.
 
-    ``kept_out`` texts are labelled but not trained on; ``best`` is the number of the language that fits best.
+    ``kept_out`` texts are labelled but not trained on; ``best`` is the number of the language that ``identify`` gives.
     """
     texts = (docs.where(F.col("doc_id").isNotNull() & F.col("text").rlike(r"\p{L}"))
                  .select("doc_id", "text", (F.col("lang").isNotNull() & held_out(F.col("doc_id"))).alias("kept_out")))
@@ -261,10 +261,11 @@ def surprises(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def in_known_languages(docs: DataFrame) -> DataFrame:
     """``docs`` without the documents in no learned language, and without rows that have no ``doc_id``.
 
-    A text without a letter is in no language.  Any other goes when it is more
-    surprising, by a margin, than ``USUAL_SHARE`` of the labelled texts kept out
-    of training that the same language fits best.  Without any label nothing is
-    known about languages: then every text with a letter stays, with a warning.
+    A text without a letter is in no language.  Any other is given a language by
+    its codeword, and goes when it is more surprising in it, by a margin, than
+    ``USUAL_SHARE`` of the labelled texts kept out of training that are given the
+    same.  Without any label nothing is known about languages: then every text
+    with a letter stays, with a warning.
     """
     model = train(docs)
     if not model.languages:
