@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 from collections import Counter
@@ -11,6 +12,7 @@ from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from trafficlab.operators import graph, layout, sampling, sketches
+from trafficlab.plans import layout as layout_jobs
 from trafficlab.sources import logfiles, synthetic
 from trafficlab.sources.tables import ACCESS_LOG, read_table
 
@@ -169,6 +171,48 @@ def test_partition_by_site_and_resize(spark, sf001):
     assert k == 4
 
 
+def shuffled_bytes(df):
+    """Bytes that the one shuffle of ``df`` writes."""
+    df.collect()
+    stage = df._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves().head()
+    return stage.shuffle().metrics().apply("shuffleBytesWritten").value()
+
+
+def test_partition_by_site_sends_compact_rows(spark, fresh_dir):
+    part = lambda seed: F.floor(F.rand(seed) * 256)
+    pick = lambda seed, *values: F.element_at(F.array(*map(F.lit, values)), (F.rand(seed) * len(values)).cast("int") + 1)
+    (spark.range(0, 40_000, 1, 2)
+          .select(F.concat_ws(".", part(1), part(2), part(3), part(4)).alias("ip"),
+                  pick(5, "North", "South", "East", "West").alias("region"),
+                  F.date_add(F.lit("2026-03-01"), (F.rand(6) * 10).cast("int")).alias("event_date"),
+                  (F.lit(1772323200000) + F.floor(F.rand(7) * 864000000)).alias("ts_ms"),
+                  F.xxhash64("id").alias("user_id"), F.lit("www.a.example").alias("site"),
+                  pick(8, "View", "Click", "Login").alias("action"))
+          .write.parquet(os.path.join(fresh_dir, "access_log.parquet")))
+    plain = read_table(spark, fresh_dir, "access_log").repartition(4, "site")
+    laid = layout_jobs.partition_by_site(spark, fresh_dir, 4)
+    assert shuffled_bytes(laid) < 0.55 * shuffled_bytes(plain)
+    assert Counter(laid.collect()) == Counter(plain.collect())
+
+
+def test_partition_by_site_keeps_every_address_and_its_partitioning(spark, fresh_dir):
+    addresses = ["1.2.3.4", "255.255.255.255", "0.0.0.0", "128.0.0.1", "01.2.3.4", "1.256.3.4", "300.1.1.1", "1.2.3",
+                 "1.2.3.4.5", " 1.2.3.4", "1.2.3.4 ", "1..3.4", "-1.2.3.4", "+1.2.3.4", "::1", "1.2.3.4\n", "x", "", None,
+                 "99999999999999999999.1.1.1"]
+    day = datetime.date(2026, 3, 1)
+    rows = [(ip, region, day, at, None, site, "View") for at, ip in enumerate(addresses)
+            for region in ("North", None) for site in ("a.example", "b.example", None)]
+    spark.createDataFrame(rows + rows[:5], ACCESS_LOG).write.parquet(os.path.join(fresh_dir, "access_log.parquet"))
+    laid = layout_jobs.partition_by_site(spark, fresh_dir, 5)
+    assert laid.columns == ACCESS_LOG.names and layout.partition_count(laid) == 5
+    assert Counter(map(tuple, laid.collect())) == Counter(rows + rows[:5])
+    spread = (laid.withColumn("part", F.spark_partition_id())
+                  .groupBy("site").agg(F.countDistinct("part").alias("parts")))
+    assert {r.parts for r in spread.collect()} == {1}
+    per_site = laid.groupBy("site").count()._jdf.queryExecution().executedPlan().toString()
+    assert per_site.count("Exchange") == 1
+
+
 def test_persist_release_checkpoint_and_observe(spark, sf001):
     access = read_table(spark, sf001, "access_log")
     cached = layout.persist_table(access, "disk")

@@ -7,7 +7,9 @@ they add is the choice of the right call and its side conditions.
   in one partition.  That is the point of the layout, so a hot key (a site
   with a quarter of the rows) makes one large partition; size ``n`` so that the
   hot key's partition still fits a task, or salt the key when co-location is
-  not required.
+  not required.  Naming columns in which many rows are ``alike`` makes the
+  partition smaller to send: Spark compresses shuffled rows in small blocks,
+  where a row that differs in few bytes from the one before takes little room.
 * ``resize_partitions`` raises with a round-robin ``repartition`` and lowers
   with ``coalesce``, which merges partitions without a shuffle.
 * ``persist_table`` takes a storage level by name.
@@ -19,6 +21,8 @@ they add is the choice of the right call and its side conditions.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -36,9 +40,18 @@ STORAGE_LEVELS = {
 }
 
 
-def partition_by_key(df: DataFrame, n: int, *keys: str) -> DataFrame:
-    """``n`` hash partitions with all rows of a key value in one of them."""
-    return df.repartition(n, *keys)
+def partition_by_key(df: DataFrame, n: int, *keys: str, alike: Sequence[str] = ()) -> DataFrame:
+    """``n`` hash partitions with all rows of a key value in one of them.
+
+    Rows with the same key and the same values in ``alike`` are sent side by
+    side, which changes no row.  Name columns with few values there.
+    """
+    if not alike:
+        return df.repartition(n, *keys)
+    same = [*alike, *keys]
+    # What neighbours share stands together at the end of the row.
+    columns = [name for name in df.columns if name not in same] + same
+    return df.select(*columns).sortWithinPartitions(F.xxhash64(*same)).repartition(n, *keys).select(*df.columns)
 
 
 def partition_count(df: DataFrame) -> int:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from trafficlab.functions.addresses import address_number, address_text
 from trafficlab.operators import layout, sampling
 from trafficlab.session import work_path
 from trafficlab.sources.tables import read_table
@@ -18,8 +20,18 @@ def _default_partitions(spark: SparkSession) -> int:
 
 
 def partition_by_site(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
-    """The access log in ``n`` partitions, each site's rows in one of them."""
-    return layout.partition_by_key(_access(spark, data_dir), n or _default_partitions(spark), "site")
+    """The access log in ``n`` partitions, each site's rows in one of them.
+
+    One task receives all rows of the busiest site, so rows are sent in a form
+    that compresses well: similar ones together, and addresses as numbers.
+    """
+    access = _access(spark, data_dir)
+    numbered = access.withColumn("ip_number", address_number(F.col("ip")))
+    compact = numbered.select(F.when(F.col("ip_number").isNull(), F.col("ip")).alias("ip"), "ip_number", "user_id",
+                              "ts_ms", "event_date", "region", "site", "action")
+    laid = layout.partition_by_key(compact, n or _default_partitions(spark), "site",
+                                   alike=["event_date", "region", "action"])
+    return laid.withColumn("ip", F.coalesce("ip", address_text(F.col("ip_number")))).select(*access.columns)
 
 
 def resize_partitions(spark: SparkSession, data_dir: str, n: int | None = None) -> DataFrame:
