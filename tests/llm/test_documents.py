@@ -290,6 +290,28 @@ def test_nearest_neighbours_recall(spark):
     assert hits / (20 * len(found)) > 0.9
 
 
+def test_few_vectors_of_a_block_are_multiplied_exactly(monkeypatch):
+    rng = np.random.default_rng(2)
+    vectors, ids = rng.integers(-3, 4, (4000, 24)).astype(float), rng.permutation(4000)     # many equal products
+    vectors[100:140] = vectors[100]
+    pairs, products = [], neighbours.exact_products
+    monkeypatch.setattr(neighbours, "exact_products", lambda *args: pairs.append(len(args[1])) or products(*args))
+    longest = float(np.sqrt((vectors**2).sum(1).max()))
+    found, scores = neighbours.search_block(ids, vectors, ids[:300], vectors[:300], longest, 20, 0.0)
+    every = vectors[:300] @ vectors.T
+    every[np.arange(300), np.arange(300)] = -np.inf
+    order = np.lexsort((np.broadcast_to(ids, every.shape), -every), axis=1)[:, :20]
+    assert (found == ids[order]).all() and (scores == np.take_along_axis(every, order, 1)).all()
+    assert sum(pairs) < every.size / 10
+
+
+def test_blocks_with_fewer_vectors_than_wanted():
+    vectors, ids = np.array([[1.0, 0], [0, 2], [1, 0]]), np.array([7, 5, 3])
+    found, scores = neighbours.search_block(ids, vectors, ids, vectors, 2.0, 3, 0.03)
+    assert found[:, :2].tolist() == [[3, 5], [3, 7], [7, 5]]
+    assert scores.tolist() == [[1, 0, -np.inf], [0, 0, -np.inf], [1, 0, -np.inf]]
+
+
 def test_personal_data_by_pattern_and_by_company(spark):
     digits = lambda v: re.sub("[^0-9]", "", v)
     luhn = lambda d: sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(d[::-1])) % 10 == 0

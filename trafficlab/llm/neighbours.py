op5_nearest_neighbours: compare a leaf with all its visitors in one matrix product

Symptom: The search spent most of its time in Python, 1,972 CPU seconds per GB of vectors, and its CPU time grew as the input to the power 1.39.
Evidence: Every query copied the vectors of each leaf that it visited, multiplied them one by one and sorted all products, although few of them could enter its best 20.
Fix: Queries that visit the same leaf are compared with it by one matrix product. Only vectors that may be among a query's best are multiplied again in a fixed order and merged, so the visits, ties and scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 324 -> 166 s, shuffle 0.13 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 30 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 14766 -> 1685 s, shuffle 4.89 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 280 -> 27 s, peak JVM execution memory of a task 190 -> 190 MB; with hot keys, at 0.6 GB of input CPU 200 -> 177 s, shuffle 0.11 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -28,6 +28,8 @@ DIMENSIONS = 8
 LEAF = 64
 INDEX_BLOCK = 16_000
 QUERY_BLOCK = 4_000
+# Pairs of vectors that are multiplied at a time.
+PAIRS = 8_000
 
 
 def chi_square_share(x: np.ndarray) -> np.ndarray:
@@ -51,25 +53,62 @@ def kd_leaves(points: np.ndarray) -> list[np.ndarray]:
     return leaves
 
 
+def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and how long it is."""
+    starts = np.flatnonzero(np.r_[True, values[1:] != values[:-1]][:len(values)])
+    return starts, np.diff(np.r_[starts, len(values)])
+
+
+def exact_products(queries: np.ndarray, query: np.ndarray, vectors: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Inner products of pairs of rows.  Sums along the last axis give equal vectors exactly equal products."""
+    products = np.empty(len(row))
+    for i in range(0, len(row), PAIRS):
+        products[i:i + PAIRS] = (vectors[row[i:i + PAIRS]] * queries[query[i:i + PAIRS]]).sum(-1)
+    return products
+
+
+def keep_best(best: np.ndarray, best_ids: np.ndarray, query: np.ndarray, found: np.ndarray, score: np.ndarray) -> None:
+    """Merge the ``found`` ids into the best of each ``query``, whose rows lie side by side."""
+    if not len(query):
+        return
+    k = best.shape[1]
+    starts, counts = runs(query)
+    changed = query[starts]
+    line, column = np.repeat(np.arange(len(starts)), counts), k + np.arange(len(query)) - np.repeat(starts, counts)
+    scores = np.pad(best[changed], ((0, 0), (0, counts.max())), constant_values=-np.inf)
+    ids = np.pad(best_ids[changed], ((0, 0), (0, counts.max())), constant_values=np.iinfo(np.int64).max)
+    scores[line, column], ids[line, column] = score, found
+    order = np.lexsort((ids, -scores), axis=1)[:, :k]
+    best[changed] = np.take_along_axis(scores, order, 1)
+    best_ids[changed] = np.take_along_axis(ids, order, 1)
+
+
 def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
                  longest: float, k: int, miss: float) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` best ids and inner products per query in one block; -inf where there are fewer."""
-    extra = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
+    squares = (vectors**2).sum(1)
+    extra = np.sqrt(np.maximum(longest**2 - squares, 0))
     matrix = np.random.default_rng(11).standard_normal((vectors.shape[1] + 1, DIMENSIONS))
     points = np.column_stack([vectors, extra]) @ matrix
     seeds = queries @ matrix[:-1]
     leaves = kd_leaves(points)
     low = np.array([points[rows].min(0) for rows in leaves])
     high = np.array([points[rows].max(0) for rows in leaves])
-    width = max(map(len, leaves))
-    members = np.array([np.r_[rows, np.full(width - len(rows), -1)] for rows in leaves])
     gaps = sum(np.maximum(np.maximum(low[:, j] - seeds[:, j:j + 1], seeds[:, j:j + 1] - high[:, j]), 0)**2
                for j in range(DIMENSIONS))
     visit = gaps.argsort(1)
     gaps = np.take_along_axis(gaps, visit, 1)
+    # The vectors of a leaf lie side by side.
+    sizes = np.array([len(rows) for rows in leaves])
+    places = np.arange(sizes.max())
+    starts = np.cumsum(sizes) - sizes
+    ids, vectors = ids[np.concatenate(leaves)], vectors[np.concatenate(leaves)]
     best = np.full((len(queries), k), -np.inf)
     best_ids = np.full((len(queries), k), np.iinfo(np.int64).max)
-    lengths = (queries**2).sum(1) + longest**2
+    query_squares = (queries**2).sum(1)
+    lengths = query_squares + longest**2
+    # More than the rounding error of a product, in whatever order it is summed.
+    slack = 4 * (vectors.shape[1] + 1) * np.finfo(float).eps * np.sqrt(query_squares * squares.max())
     active = np.arange(len(queries))
     for step in range(len(leaves)):
         if step:
@@ -78,17 +117,20 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
             active = active[chi_square_share(gaps[active, step] / reach) < 1 - miss]
         if not len(active):
             break
-        for part in np.array_split(active, -(-len(active) // 500)):
-            rows = members[visit[part, step]]
-            # A sum along the last axis gives equal vectors exactly equal products.
-            score = (vectors[rows] * queries[part][:, None, :]).sum(-1)
-            found = ids[rows]
-            score[(rows < 0) | (found == query_ids[part][:, None])] = -np.inf
-            score = np.concatenate([best[part], score], 1)
-            found = np.concatenate([best_ids[part], found], 1)
-            order = np.lexsort((found, -score), axis=1)[:, :k]
-            best[part] = np.take_along_axis(score, order, 1)
-            best_ids[part] = np.take_along_axis(found, order, 1)
+        # One matrix product compares a leaf with all queries that visit it now.
+        active = active[visit[active, step].argsort()]
+        leaf = visit[active, step]
+        score = np.zeros((len(active), len(places)))
+        for first, count in zip(*runs(leaf)):
+            start, size = starts[leaf[first]], sizes[leaf[first]]
+            score[first:first + count, :size] = queries[active[first:first + count]] @ vectors[start:start + size].T
+        # Only vectors that may be among the best are multiplied again, exactly.
+        far = score < (best[active, -1] - slack[active])[:, None]
+        at, place = np.nonzero(~far & (places < sizes[leaf][:, None]))
+        query, row = active[at], starts[leaf[at]] + place
+        other = ids[row] != query_ids[query]
+        query, row = query[other], row[other]
+        keep_best(best, best_ids, query, ids[row], exact_products(queries, query, vectors, row))
     return best_ids, best
 
 
