@@ -76,6 +76,18 @@ def test_suffix_intervals_are_maximal_repeats():
     assert found == {(b"abcd", 2), (b"bcd", 3)}
 
 
+def test_suffix_array_equals_sorted_suffixes():
+    rng = random.Random(5)
+    blocks = [bytes(rng.choice(b"ab\0\xff") for _ in range(rng.randint(1, 90))) * rng.randint(1, 3) for _ in range(12)]
+    blocks += blocks[:3]
+    for shortest in (0, 1, 40):
+        text, ends, order, common = repeats.suffix_array(blocks, shortest)
+        suffixes = [tuple(text[i:ends[i]]) for i in order]
+        assert suffixes == sorted(tuple(text[i:ends[i]]) for i in range(len(text)) if ends[i] - i >= shortest)
+        for a, b, shared in zip(suffixes, suffixes[1:], common[1:]):
+            assert a[:shared] == b[:shared] and (shared == min(len(a), len(b)) or a[shared] != b[shared])
+
+
 @pytest.mark.parametrize("chunk", [similar.CHUNK_SHINGLES, 500])
 def test_similar_documents_form_groups(spark, chunk):
     rng = random.Random(3)
