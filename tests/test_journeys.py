@@ -39,6 +39,34 @@ def test_a_busy_user_is_not_sorted_in_one_task(spark):
     assert got.where("site = 's'").count() == 20_000
 
 
+def test_only_busy_keys_are_cut_by_time(spark):
+    rng = random.Random(8)
+    user = lambda: rng.choice(["crawler", f"u{rng.randrange(400)}"])
+    hour = journeys.BUCKET_MS
+    states = [(user(), rng.randrange(6) * hour // 2, rng.choice([None, "x", "y", "z"])) for _ in range(1500)] * 2
+    events = [(user(), rng.randrange(-1, 7) * hour // 2) for _ in range(1500)] * 2
+    want = []
+    for key, time in events:
+        # The latest time counts, then a value before a null, then the smallest value.
+        known = [(-t, v is None, v or "") for k, t, v in states if k == key and t <= time]
+        want.append((key, time, (min(known)[2] or None) if known else None))
+    left, right = spark.createDataFrame(events, "who string, at long"), spark.createDataFrame(states, "who string, at long, site string")
+    assert [r[0] for r in journeys.busy_keys(right, "who").collect()] == [
+        spark.range(1).select(F.xxhash64(F.lit("crawler"))).first()[0]]
+    got = journeys.latest_before(left, right, "who", "at", "site")
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
+def test_click_sources_shuffle_all_rows_once(spark):
+    clicks = spark.createDataFrame([("1", dt.datetime(2026, 3, 1)), ("7", dt.datetime(2026, 3, 1))] * 2, "uid string, click_ts timestamp")
+    access = spark.createDataFrame([(1, 5, "b"), (1, 5, "a"), (1, 5, "a"), (None, 6, "c")], "user_id long, ts_ms long, site string")
+    got = journeys.click_source_sites(clicks, access)
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    # All rows once, three for the last states of busy users, and two for the report.
+    assert plan.count("Exchange hashpartitioning") == 6
+    assert {tuple(r) for r in got.collect()} == {("a", 2, 1), (None, 2, 1)}
+
+
 def test_steps_count_only_in_order(spark):
     rng = random.Random(3)
     actions = ["View", "Click", "Basket", "Buy"]

click_source_sites: shuffle requests once and cut only busy users by time

Symptom: Finding the site before each click wrote 590 MB of shuffle and read 689 MB for 0.09 GB of input.
Evidence: Every user was cut into hourly buckets, although most have a request or two in an hour. Requests were therefore merged, spread by bucket, summed up per bucket, ordered per user and joined back, each time in a shuffle of nearly all rows.
Fix: A small sketch finds the users with more than an eighth of an average partition. Only their rows are cut by time and carried from bucket to bucket; all others are settled in one shuffle. The broadcast list has at most eight users per partition, whatever the input's size.
Effect: at 1 GB of input CPU 682 -> 380 s, shuffle 6.03 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.78 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 570 -> 378 MB; at 6 GB of input CPU 3114 -> 1421 s, shuffle 36.81 -> 9.53 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 10.67 GB, longest task 26 -> 7 s, peak JVM execution memory of a task 570 -> 403 MB; with hot keys, at 1 GB of input CPU 826 -> 448 s, shuffle 6.02 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.78 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 570 -> 378 MB.

@@ -5,7 +5,7 @@
 * ``steps_reached`` counts how many steps of a sequence each visitor did in order.
 * ``visitor_retention`` follows each day's first-time visitors through later days.
 
-None of them gathers or sorts a visitor's whole history in one task, so a
+None of them gathers or sorts a busy visitor's whole history in one task, so a
 crawler with a third of all requests costs no more than its share.
 """
 
@@ -19,10 +19,27 @@ from trafficlab.operators.joins import join_to_few
 from trafficlab.operators.sets import id_text
 
 BUCKET_MS = 60 * 60 * 1000
+# A key is busy when it holds more than 1 / (this × partitions) of all rows.
+BUSY_PER_PARTITION = 8
+# Four times as many are counted, which is the most that Spark's sketch can hold.
+MAX_BUSY = 250_000
 
 
 # --- as-of join ----------------------------------------------------------------------
 
+def busy_keys(rows: DataFrame, key: str) -> DataFrame:
+    """``_busy``: hashes of the keys that hold more than an eighth of an average shuffle partition.
+
+    There are at most eight per partition.  A sketch counts them in one pass; a
+    key that it takes for busy or not by mistake is handled right either way.
+    """
+    most = min(BUSY_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_BUSY)
+    counts = rows.where(F.col(key).isNotNull()).select(F.xxhash64(key).alias("_busy")).agg(
+        F.expr(f"approx_top_k(_busy, {most}, {4 * most})").alias("top"), F.count("_busy").alias("total"))
+    return (counts.select("total", F.explode("top").alias("k")).where(F.col("k.count") * most > F.col("total"))
+                  .select(F.col("k.item").alias("_busy")))
+
+
 def latest_before(events: DataFrame, states: DataFrame, key: str, time: str, value: str,
                   bucket_ms: int = BUCKET_MS) -> DataFrame:
     """``events`` with ``value``: the one that ``states`` holds for the same ``key`` latest at or before ``time``.
@@ -31,33 +48,36 @@ def latest_before(events: DataFrame, states: DataFrame, key: str, time: str, val
     same key and time the smallest ``value`` counts.  Every event row is kept;
     one without an earlier state, a key or a time gets a null.
 
-    Time is cut into buckets.  Inside a bucket a running ``last`` finds the
-    state; the first events of a bucket take the last state of the buckets
-    before, which are one row each.  So what one task sorts is one key's rows of
-    one bucket, and a key's buckets grow with time, not with its traffic.
+    A running ``last`` over the rows of a key finds the state, after one shuffle.
+    Only the rows of busy keys are cut into time buckets as well.  The first
+    events of a bucket take the last state of the buckets before, which are one
+    row each.  So no task sorts all rows of a busy key, and its buckets grow with
+    time, not with its traffic.
     """
     kept, (k, t) = events.columns, (F.col(key), F.col(time))
-    bucket = t - F.pmod(t, F.lit(int(bucket_ms)))
+    # Ascending order puts the value that counts first, a null last.
+    state = F.struct(F.col(value).isNull().alias("none"), F.col(value).alias("value"))
+    points = states.where(k.isNotNull() & t.isNotNull()).select(k.alias("_key"), t.alias("_time"), state.alias("_state"))
+    asked = events.select(k.alias("_key"), t.alias("_time"), F.struct(*[c for c in kept if c != key]).alias("_event"))
+    rows = points.unionByName(asked, allowMissingColumns=True)
+    rows = rows.join(F.broadcast(busy_keys(rows, "_key")), F.xxhash64("_key") == F.col("_busy"), "left")
     # Events that can have no state are spread instead of meeting in one place.
-    stray = F.pmod(F.xxhash64(*kept), F.lit(1000)) - F.lit(2 ** 62)
-    points = states.where(k.isNotNull() & t.isNotNull()).groupBy(key, time).agg(F.min(value).alias("_value"))
-    points = points.select(k.alias("_key"), t.alias("_time"), bucket.alias("_bucket"),
-                           F.struct(t.alias("at"), F.col("_value").alias("value")).alias("_state"))
-    asked = events.select(k.alias("_key"), t.alias("_time"),
-                          F.when(k.isNull() | t.isNull(), stray).otherwise(bucket).alias("_bucket"),
-                          F.struct(*kept).alias("_event"))
-    together = points.unionByName(asked, allowMissingColumns=True)
-
-    # At equal times the state comes first, so it counts for the event.
-    running = (Window.partitionBy("_key", "_bucket").orderBy("_time", F.col("_event").isNotNull())
+    stray = F.pmod(F.xxhash64("_event"), F.lit(1000)) - F.lit(2 ** 62)
+    together = rows.withColumn("_bucket", F.when(F.col("_key").isNull() | F.col("_time").isNull(), stray)
+                               .when(F.col("_busy").isNotNull(), F.col("_time") - F.pmod("_time", F.lit(int(bucket_ms))))
+                               .otherwise(0))
+
+    # At equal times the states come before the event, and the one that counts is the last of them.
+    running = (Window.partitionBy("_key", "_bucket").orderBy("_time", F.desc_nulls_last("_state"))
                      .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    near = F.last("_state", ignorenulls=True).over(running).alias("_near")
-    within = together.select("_key", "_bucket", "_event", near)
+    within = together.select("_key", "_bucket", "_event", F.last("_state", ignorenulls=True).over(running).alias("_near"))
     earlier = Window.partitionBy("_key").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (together.where(F.col("_key").isNotNull()).groupBy("_key", "_bucket").agg(F.max("_state").alias("_last"))
+    latest = F.min(F.when(F.col("_state").isNotNull(), F.struct(F.bitwise_not("_time"), "_state")))["_state"]
+    carried = (together.where(F.col("_busy").isNotNull()).groupBy("_key", "_bucket").agg(latest.alias("_last"))
                        .select("_key", "_bucket", F.last("_last", ignorenulls=True).over(earlier).alias("_far")))
     found = within.where(F.col("_event").isNotNull()).join(carried, ["_key", "_bucket"], "left")
-    return found.select("_event.*", F.coalesce("_near", "_far")["value"].alias(value))
+    return found.select(*[(F.col("_key") if c == key else F.col("_event")[c]).alias(c) for c in kept],
+                        F.coalesce("_near", "_far")["value"].alias(value))
 
 
 def click_source_sites(clicks: DataFrame, access: DataFrame) -> DataFrame:
@@ -66,11 +86,10 @@ def click_source_sites(clicks: DataFrame, access: DataFrame) -> DataFrame:
     Clicks without an earlier request have the source null.  Repeated requests
     change nothing, repeated clicks count each.
     """
-    asked = (clicks.groupBy("uid", F.unix_millis("click_ts").alias("ts_ms"))
-                   .agg(F.count(F.lit(1)).alias("n")))
+    asked = clicks.select("uid", F.unix_millis("click_ts").alias("ts_ms"))
     requests = access.select(id_text().alias("uid"), "ts_ms", "site")
     return (latest_before(asked, requests, "uid", "ts_ms", "site").groupBy("site")
-            .agg(F.sum("n").alias("clicks"), F.count_distinct("uid").alias("users")))
+            .agg(F.count(F.lit(1)).alias("clicks"), F.count_distinct("uid").alias("users")))
 
 
 CLICK_SOURCE_SITES_SQL = """
@@ -90,9 +109,9 @@ def page_transitions(user_log: DataFrame, bucket_ms: int = BUCKET_MS) -> DataFra
     """Moves of identified users from a page to the next: ``from_page, to_page, moves, users, share``.
 
     Rows with the same user, time and page are one visit, and visits at the same
-    time go by page.  ``share`` is of all moves that start at ``from_page``.  As
-    in ``latest_before``, a visit finds the one before it inside its time bucket,
-    and a bucket's first visit in the last earlier bucket.
+    time go by page.  ``share`` is of all moves that start at ``from_page``.  A
+    visit finds the one before it inside its time bucket, and a bucket's first
+    visit in the last earlier bucket.
     """
     time = F.col("ts_ms")
     visits = (user_log.where(is_identified("user_id") & time.isNotNull() & F.col("page_id").isNotNull())
