@@ -10,6 +10,7 @@ from collections import Counter
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -76,6 +77,14 @@ def test_suffix_intervals_are_maximal_repeats():
     assert found == {(b"abcd", 2), (b"bcd", 3)}
 
 
+def test_texts_are_cut_in_small_slices_like_alone():
+    rng = random.Random(6)
+    texts = pa.record_batch({"doc_id": list(range(900)), "text": [" ".join(prose(rng, rng.randint(0, 120))) for _ in range(900)]})
+    assert max(len(part[1]) for part in repeats._pieces(iter([texts]), 200)) <= repeats.TEXT_BYTES < texts.nbytes
+    blocks = lambda batches: [row for batch in repeats._cut(200)(iter(batches)) for row in batch.to_pylist()]
+    assert blocks([texts]) == blocks(texts.slice(i, 1) for i in range(900)) != []
+
+
 def test_suffix_array_equals_sorted_suffixes():
     rng = random.Random(5)
     blocks = [bytes(rng.choice(b"ab\0\xff") for _ in range(rng.randint(1, 90))) * rng.randint(1, 3) for _ in range(12)]
