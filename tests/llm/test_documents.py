@@ -326,6 +326,13 @@ def test_few_vectors_of_a_block_are_multiplied_exactly(monkeypatch):
     assert sum(pairs) < every.size / 10
 
 
+def test_vectors_are_not_shuffled_to_measure_them(spark):
+    rows = [(1, [3.0, 4.0]), (1, [3.0, 4.0]), (2, [0.0, 1.0]), (4, [1.0])]
+    got = neighbours.extent(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") % 2 == 0)
+    assert tuple(got.first()) == (3, 5.0, 2)
+    assert "first(embedding" not in got._jdf.queryExecution().executedPlan().toString()
+
+
 def test_blocks_with_fewer_vectors_than_wanted():
     vectors, ids = np.array([[1.0, 0], [0, 2], [1, 0]]), np.array([7, 5, 3])
     found, scores = neighbours.search_block(ids, vectors, ids, vectors, 2.0, 3, 0.03)

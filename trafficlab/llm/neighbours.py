op5_nearest_neighbours: measure the vectors without shuffling them

Symptom: With the search itself cheaper, the JVM had the larger share of CPU time, 326 of 692 task seconds per GB.
Evidence: The first job only counts the vectors and finds the longest, yet it shuffled and sorted every whole vector to drop repeated ids.
Fix: Each vector's length is taken before repeated ids are dropped, so the shuffle moves an id and a number.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 324 -> 166 s, shuffle 0.13 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 30 -> 4 s, peak JVM execution memory of a task 103 -> 103 MB; at 6 GB of input CPU 14766 -> 1685 s, shuffle 4.89 -> 4.61 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 280 -> 27 s, peak JVM execution memory of a task 190 -> 190 MB; with hot keys, at 0.6 GB of input CPU 200 -> 177 s, shuffle 0.11 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 17 -> 5 s, peak JVM execution memory of a task 103 -> 103 MB.

@@ -134,6 +134,18 @@ def search_block(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, qu
     return best_ids, best
 
 
+def extent(vectors: DataFrame, is_query) -> DataFrame:
+    """``n, longest, queries``: how many vectors there are, the greatest length, and how many are queries.
+
+    A vector's length stands in for it when repeated ids are dropped, so that
+    the vectors themselves are not shuffled.
+    """
+    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
+    return (vectors.withColumns({"size": F.size("embedding"), "length": F.sqrt(square)}).dropDuplicates(["vec_id"])
+                   .agg(F.count(F.lit(1)).alias("n"), F.max("length").alias("longest"),
+                        F.count_if(is_query).alias("queries")))
+
+
 def nearest(vectors: DataFrame, is_query, k: int = 20, miss: float = 0.03) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` largest inner products found per query.
 
@@ -149,14 +161,12 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, miss: float = 0.03) -> Da
     smallest ids can ever be among the ``k`` nearest, so the index keeps those.
     """
     wide = F.col("embedding").cast("array<double>")
-    usable = (vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull())
+    filled = (vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull())
                      .select(F.col("vec_id").cast("long").alias("vec_id"), wide.alias("embedding"))
                      .where(F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-                            & F.exists("embedding", lambda x: x != 0))
-                     .dropDuplicates(["vec_id"]).withColumn("size", F.size("embedding")))
-    square = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-    facts = usable.agg(F.count(F.lit(1)).alias("n"), F.max(F.sqrt(square)).alias("longest"),
-                       F.count_if(is_query).alias("queries")).first()
+                            & F.exists("embedding", lambda x: x != 0)))
+    usable = filled.dropDuplicates(["vec_id"]).withColumn("size", F.size("embedding"))
+    facts = extent(filled, is_query).first()
     blocks = max(1, math.ceil(facts.n / INDEX_BLOCK))
     query_blocks = max(1, math.ceil(facts.queries / QUERY_BLOCK))
     longest = facts.longest or 1.0
